@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtrail.operators import cleaning, journeys, quality, touchpoints
+from adtrail.operators import (
+    analysis,
+    attribution,
+    cleaning,
+    eda,
+    journeys,
+    paths,
+    quality,
+    touchpoints,
+    user_analysis,
+)
 from adtrail.sources.layers import new_run_dir, read_table, write_layer, write_report
 
 
@@ -95,3 +105,93 @@ def low_volume_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_days(silver(spark, data_dir))
+
+
+# --- silver analyses ---------------------------------------------------------
+# Each job applies one operator to silver rows derived from bronze.
+
+
+def _on_silver(op):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return op(silver(spark, data_dir))
+
+    job.__name__ = op.__name__
+    job.__doc__ = op.__doc__
+    return job
+
+
+cpo_by_row_type = _on_silver(analysis.cpo_by_row_type)
+cpa_vs_cpo = _on_silver(analysis.cpa_vs_cpo)
+dataset_overview = _on_silver(analysis.dataset_overview)
+daily_volume = _on_silver(analysis.daily_volume)
+cpo_stats = _on_silver(analysis.cpo_stats)
+approx_cpo_quantiles = _on_silver(analysis.approx_cpo_quantiles)
+cpo_histogram = _on_silver(analysis.cpo_histogram)
+cpo_by_campaign = _on_silver(analysis.cpo_by_campaign)
+cpo_variability_verdict = _on_silver(analysis.cpo_variability_verdict)
+cpo_by_outcome = _on_silver(analysis.cpo_by_outcome)
+outcome_correlations = _on_silver(analysis.outcome_correlations)
+cpo_cpa_gap = _on_silver(analysis.cpo_cpa_gap)
+campaign_performance = _on_silver(analysis.campaign_performance)
+cost_efficiency = _on_silver(analysis.cost_efficiency)
+cpa_histogram = _on_silver(analysis.cpa_histogram)
+hourly_performance = _on_silver(analysis.hourly_performance)
+daily_performance = _on_silver(analysis.daily_performance)
+top_converting_campaigns = _on_silver(analysis.top_converting_campaigns)
+campaign_spend_outliers = _on_silver(analysis.campaign_spend_outliers)
+spend_elasticity = _on_silver(analysis.spend_elasticity)
+unit_costs = _on_silver(analysis.unit_costs)
+weekday_effect = _on_silver(analysis.weekday_effect)
+attribution_baseline = _on_silver(analysis.attribution_baseline)
+campaign_attribution = _on_silver(analysis.campaign_attribution)
+attribution_by_click_position = _on_silver(analysis.attribution_by_click_position)
+
+journey_length_stats = _on_silver(user_analysis.journey_length_stats)
+journey_length_by_conversion = _on_silver(user_analysis.journey_length_by_conversion)
+journey_length_histogram = _on_silver(user_analysis.journey_length_histogram)
+single_vs_multi_touch = _on_silver(user_analysis.single_vs_multi_touch)
+time_to_conversion = _on_silver(user_analysis.time_to_conversion)
+time_to_conversion_stats = _on_silver(user_analysis.time_to_conversion_stats)
+time_to_conversion_histogram = _on_silver(user_analysis.time_to_conversion_histogram)
+conversion_windows = _on_silver(user_analysis.conversion_windows)
+campaign_diversity_effect = _on_silver(user_analysis.campaign_diversity_effect)
+attribution_readiness = _on_silver(user_analysis.attribution_readiness)
+
+conversion_paths = _on_silver(paths.conversion_paths)
+conversion_path_stats = _on_silver(paths.conversion_path_stats)
+sample_conversion_paths = _on_silver(paths.sample_conversion_paths)
+attribution_by_path_length = _on_silver(paths.attribution_by_path_length)
+attribution_by_touch_position = _on_silver(paths.attribution_by_touch_position)
+attribution_style_verdict = _on_silver(paths.attribution_style_verdict)
+
+first_touch_attribution = _on_silver(attribution.first_touch_attribution)
+last_touch_attribution = _on_silver(attribution.last_touch_attribution)
+linear_attribution = _on_silver(attribution.linear_attribution)
+shapley_attribution = _on_silver(attribution.shapley_attribution)
+model_agreement = _on_silver(attribution.model_agreement)
+model_cpa = _on_silver(attribution.model_cpa)
+campaign_attribution_scorecard = _on_silver(attribution.campaign_attribution_scorecard)
+budget_allocation = _on_silver(attribution.budget_allocation)
+eda_summary = _on_silver(eda.eda_summary)
+
+
+def user_grain_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four models over each converting user's whole journey."""
+    return attribution.attributed_conversions(silver(spark, data_dir), grain="user")
+
+
+def attributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four-model credit table and return its rows."""
+    table = attribution.attributed_conversions(silver(spark, data_dir))
+    path = write_layer(table, new_run_dir(spark, "attributed_conversions"))
+    return spark.read.parquet(path)
+
+
+# Value of one conversion for the return-on-spend report; the log carries
+# no revenue, so the value is a parameter of the job.
+DEFAULT_VALUE_PER_CONVERSION = 1.0
+
+
+def roas(spark: SparkSession, data_dir: str, value_per_conversion: float = DEFAULT_VALUE_PER_CONVERSION) -> DataFrame:
+    """Return on ad spend under last-touch credit, per campaign and overall."""
+    return attribution.roas(silver(spark, data_dir), value_per_conversion)
