@@ -22,6 +22,7 @@ from adtrail.operators import (
     touchpoints,
     user_analysis,
 )
+from adtrail.plans import pipeline
 from adtrail.sources.layers import new_run_dir, read_table, write_layer, write_report
 
 
@@ -195,3 +196,35 @@ DEFAULT_VALUE_PER_CONVERSION = 1.0
 def roas(spark: SparkSession, data_dir: str, value_per_conversion: float = DEFAULT_VALUE_PER_CONVERSION) -> DataFrame:
     """Return on ad spend under last-touch credit, per campaign and overall."""
     return attribution.roas(silver(spark, data_dir), value_per_conversion)
+
+
+# --- landed text to bronze and the whole batch run -------------------------
+
+
+def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed lines (``log_lines``, ``log_files``) into bronze and
+    return the bronze rows; rejected lines are written beside it."""
+    run = new_run_dir(spark, "load_bronze")
+    path = pipeline.load_bronze(
+        read_table(spark, data_dir, "log_lines"),
+        read_table(spark, data_dir, "log_files"),
+        f"{run}/bronze",
+        f"{run}/rejected_lines",
+    )
+    return spark.read.parquet(path)
+
+
+def run_attribution_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch run over the landed lines; one row of locations and
+    quality metrics."""
+    return pipeline.run_pipeline_from_lines(
+        spark,
+        read_table(spark, data_dir, "log_lines"),
+        read_table(spark, data_dir, "log_files"),
+        new_run_dir(spark, "attribution_etl"),
+    )
+
+
+def export_eda(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the summary, campaign performance and up to 10,000 paths."""
+    return pipeline.export_eda(silver(spark, data_dir), new_run_dir(spark, "eda_export"))
