@@ -1,26 +1,37 @@
 """Gold table of user journeys: one row per ``uid`` (NULL uid is one journey).
 
-The whole table is one ``groupBy("uid").agg`` over silver: sums, counts and
-extremes combine map-side, and the ordered sequences come from one sorted
-list of (timestamp, impression_id, campaign, click) structs per user. Time
-gaps are differences of neighbours in that sorted list, so no window, no
-second pass and no join are needed: a single exchange on ``uid``.
-
-A user's sequence strings are single output values, so the touches of one
-user are necessarily assembled in one task; every other part of the plan
-is combined before the shuffle.
+For ordinary users the whole table is one ``groupBy`` over silver: sums,
+counts and extremes combine map-side, and the ordered sequences come from
+one sorted list of (timestamp, impression_id, campaign, click) structs per
+user. Time gaps are differences of neighbours in that sorted list, so no
+window, no second pass and no join are needed: a single exchange.
+
+Users with very many touches (see ``hot_keys``) are split into time
+chunks: each chunk sorts and joins only its own touches, and the user's
+strings are the chunk strings concatenated in chunk order, the first gap
+of a chunk measured from the last touch of the chunk before. A user's
+sequence strings are single output values, so their final assembly is
+necessarily one task per user; everything before it is spread out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions.columns import join_non_null, ordered_touch
+from adtrail.operators.hot_keys import (
+    DEFAULT_CHUNK_ROWS,
+    DEFAULT_HOT_ROWS,
+    hot_key_chunking,
+    with_chunks,
+)
 from adtrail.schemas import USER_JOURNEY_COLUMNS
 
+SEP = "|"
+
 
-def _journey_aggregates() -> list:
+def _scalar_aggregates() -> list:
     conv_ts = F.when(F.col("conversion"), F.col("conversion_timestamp"))
     return [
         F.min("day_number").alias("first_touch_day"),
@@ -35,65 +46,151 @@ def _journey_aggregates() -> list:
         F.sum("cost_per_order_actual").alias("actual_cpo_sum"),
         F.avg("cost_per_order_predicted").alias("avg_predicted_cpo"),
         F.max("click_nb").alias("total_clicks_before_conversion"),
-        F.sort_array(F.collect_list(ordered_touch("campaign", "click"))).alias("seq"),
         F.collect_set("conversion_id").alias("conv_ids"),
         F.collect_set("campaign").alias("campaigns"),
     ]
 
 
-def user_journeys(silver: DataFrame) -> DataFrame:
-    """The 25-column user journeys table from silver rows."""
-    seq = F.col("seq")
-    gaps = F.transform(
+def _clicks(seq: Column) -> Column:
+    return F.transform(seq, lambda x: x["click"].cast("int").cast("string"))
+
+
+def _gaps(seq: Column, first_gap: Column) -> Column:
+    """Seconds since the previous touch; ``first_gap`` for the first element."""
+    return F.transform(
         seq,
-        lambda x, i: F.when(i == 0, F.lit(0).cast("long")).otherwise(
-            x["ts"] - F.get(seq, i - 1)["ts"]
-        ),
-    )
-    clicks = F.transform(seq, lambda x: x["click"].cast("int").cast("string"))
+        lambda x, i: F.when(i == 0, first_gap).otherwise(x["ts"] - F.get(seq, i - 1)["ts"]),
+    ).cast("array<string>")
+
+
+def _sequence_strings(seq: Column) -> list:
+    """Sequence columns of a whole journey from its sorted touches."""
+    return [
+        join_non_null(seq["campaign"], SEP).alias("campaign_sequence"),
+        join_non_null(_clicks(seq), SEP).alias("click_sequence"),
+        join_non_null(_gaps(seq, F.lit(0).cast("long")), SEP).alias("gap_sequence"),
+        seq[0]["campaign"].alias("first_touch_campaign"),
+        F.element_at(seq, -1)["campaign"].alias("last_touch_campaign"),
+    ]
+
+
+def _finish(df: DataFrame) -> DataFrame:
+    """Final journey columns from scalar aggregates and sequence strings."""
     length_days = F.col("last_touch_day") - F.col("first_touch_day")
     unique_campaigns = F.size("campaigns").cast("long")
-    return (
-        silver.groupBy("uid")
-        .agg(*_journey_aggregates())
-        .select(
-            "uid",
-            "first_touch_day",
-            "last_touch_day",
-            length_days.alias("journey_length_days"),
-            "first_timestamp",
-            "conversion_timestamp",
-            (F.col("conversion_timestamp") - F.col("first_timestamp")).alias(
-                "time_to_conversion_seconds"
-            ),
-            "total_impressions",
-            "total_clicks",
-            "total_cost",
-            "converted",
-            "criteo_attributed",
-            "actual_cpo_sum",
-            "avg_predicted_cpo",
-            "total_clicks_before_conversion",
-            join_non_null(seq["campaign"], "|").alias("campaign_sequence"),
-            join_non_null(clicks, "|").alias("click_sequence"),
-            # NULL uid rows form one journey, but its gaps are left NULL.
-            F.when(F.col("uid").isNotNull(), join_non_null(gaps.cast("array<string>"), "|")).alias(
-                "time_gaps_seconds"
+    return df.select(
+        "uid",
+        "first_touch_day",
+        "last_touch_day",
+        length_days.alias("journey_length_days"),
+        "first_timestamp",
+        "conversion_timestamp",
+        (F.col("conversion_timestamp") - F.col("first_timestamp")).alias("time_to_conversion_seconds"),
+        "total_impressions",
+        "total_clicks",
+        "total_cost",
+        "converted",
+        "criteo_attributed",
+        "actual_cpo_sum",
+        "avg_predicted_cpo",
+        "total_clicks_before_conversion",
+        "campaign_sequence",
+        "click_sequence",
+        # NULL uid rows form one journey, but its gaps are left NULL.
+        F.when(F.col("uid").isNotNull(), F.col("gap_sequence")).alias("time_gaps_seconds"),
+        join_non_null(F.array_sort("conv_ids"), SEP).alias("conversion_ids"),
+        unique_campaigns.alias("unique_campaigns"),
+        "first_touch_campaign",
+        "last_touch_campaign",
+        (unique_campaigns > 1).alias("cross_channel_journey"),
+        F.when(
+            F.col("total_impressions") > 1,
+            length_days.cast("double") / (F.col("total_impressions") - 1).cast("double"),
+        )
+        .otherwise(F.lit(0.0))
+        .alias("avg_days_between_touches"),
+        F.when(F.col("criteo_attributed"), F.col("total_cost")).alias("user_acquisition_cost"),
+    ).select(*USER_JOURNEY_COLUMNS)
+
+
+def _ordinary_journeys(rows: DataFrame) -> DataFrame:
+    seq = F.col("seq")
+    agg = rows.groupBy("uid").agg(
+        *_scalar_aggregates(), F.sort_array(F.collect_list(ordered_touch("campaign", "click"))).alias("seq")
+    )
+    return agg.select("*", *_sequence_strings(seq)).drop("seq")
+
+
+def _chunked_journeys(rows: DataFrame) -> DataFrame:
+    """Journeys of hot users from per-chunk sequence pieces."""
+    seq = F.col("seq")
+    per_chunk = rows.groupBy("_key", "_chunk").agg(
+        F.sort_array(F.collect_list(ordered_touch("campaign", "click"))).alias("seq")
+    )
+    # Inner gaps of a chunk; its first gap needs the chunk before, below.
+    pieces = per_chunk.select(
+        "_key",
+        F.struct(
+            F.col("_chunk").alias("chunk"),
+            join_non_null(seq["campaign"], SEP).alias("campaigns"),
+            join_non_null(_clicks(seq), SEP).alias("clicks"),
+            join_non_null(F.slice(_gaps(seq, F.lit(None).cast("long")), 2, 1 << 30), SEP).alias(
+                "inner_gaps"
             ),
-            join_non_null(F.array_sort("conv_ids"), "|").alias("conversion_ids"),
-            unique_campaigns.alias("unique_campaigns"),
-            seq[0]["campaign"].alias("first_touch_campaign"),
-            F.element_at(seq, -1)["campaign"].alias("last_touch_campaign"),
-            (unique_campaigns > 1).alias("cross_channel_journey"),
-            F.when(
-                F.col("total_impressions") > 1,
-                length_days.cast("double") / (F.col("total_impressions") - 1).cast("double"),
-            )
-            .otherwise(F.lit(0.0))
-            .alias("avg_days_between_touches"),
-            F.when(F.col("criteo_attributed"), F.col("total_cost")).alias(
-                "user_acquisition_cost"
+            seq[0]["ts"].alias("first_ts"),
+            F.element_at(seq, -1)["ts"].alias("last_ts"),
+            seq[0]["campaign"].alias("first_campaign"),
+            F.element_at(seq, -1)["campaign"].alias("last_campaign"),
+        ).alias("p"),
+    )
+    parts = pieces.groupBy("_key").agg(F.sort_array(F.collect_list("p")).alias("ps"))
+    ps = F.col("ps")
+    lead_gaps = F.transform(
+        ps,
+        lambda p, i: F.concat_ws(
+            SEP,
+            F.when(i == 0, F.lit("0")).otherwise(
+                (p["first_ts"] - F.get(ps, i - 1)["last_ts"]).cast("string")
             ),
-        )
-        .select(*USER_JOURNEY_COLUMNS)
+            p["inner_gaps"],
+        ),
+    )
+    strings = parts.select(
+        "_key",
+        join_non_null(ps["campaigns"], SEP).alias("campaign_sequence"),
+        join_non_null(ps["clicks"], SEP).alias("click_sequence"),
+        join_non_null(lead_gaps, SEP).alias("gap_sequence"),
+        ps[0]["first_campaign"].alias("first_touch_campaign"),
+        F.element_at(ps, -1)["last_campaign"].alias("last_touch_campaign"),
     )
+    scalars = rows.groupBy("_key").agg(*_scalar_aggregates())
+    return scalars.join(strings, "_key").withColumn("uid", F.col("_key")["v"]).drop("_key")
+
+
+def user_journeys(
+    silver: DataFrame,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """The 25-column user journeys table from silver rows."""
+    cols = [
+        "uid",
+        "timestamp",
+        "impression_id",
+        "day_number",
+        "campaign",
+        "click",
+        "conversion",
+        "conversion_timestamp",
+        "attribution",
+        "cost",
+        "cost_per_order_actual",
+        "cost_per_order_predicted",
+        "click_nb",
+        "conversion_id",
+    ]
+    base = silver.select(*cols)
+    rows = with_chunks(base, "uid", hot_key_chunking(base, "uid", hot_rows, chunk_rows))
+    ordinary = _ordinary_journeys(rows.where(~F.col("_is_hot")).select(*cols))
+    hot = _chunked_journeys(rows.where(F.col("_is_hot")))
+    return _finish(ordinary).unionByName(_finish(hot))

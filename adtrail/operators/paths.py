@@ -1,8 +1,11 @@
 """Conversion paths: the touches sharing one ``conversion_id``, in time order.
 
-``conversion_paths`` is one ``groupBy("conversion_id")``; counts and sums
-combine map-side and the path string comes from a sorted list of
-(timestamp, impression_id, campaign) structs. The touch-position analysis
+``conversion_paths`` is one ``groupBy("conversion_id")`` for ordinary ids;
+counts and sums combine map-side and the path string comes from a sorted
+list of (timestamp, impression_id, campaign) structs. Ids with very many
+touches are chunked in time (see ``hot_keys``). Reports that need only
+lengths or flags never build path strings: Catalyst prunes the unused
+aggregate. The touch-position analysis
 uses per-user first/last keys from an aggregate joined back, instead of a
 window, so a very long journey never has to be sorted in one task.
 """
@@ -15,36 +18,81 @@ from pyspark.sql import functions as F
 from adtrail.functions.columns import count_true, join_non_null, ordered_touch, pct
 from adtrail.functions.stats import describe, ranked
 from adtrail.operators.analysis import _label_rank
+from adtrail.operators.hot_keys import (
+    DEFAULT_CHUNK_ROWS,
+    DEFAULT_HOT_ROWS,
+    hot_key_chunking,
+    with_chunks,
+)
 
 PATH_SEPARATOR = " -> "
 
 
-def conversion_paths(silver: DataFrame) -> DataFrame:
+def _path_scalars() -> list:
+    return [
+        F.count(F.lit(1)).alias("touchpoints_in_path"),
+        F.count_distinct("campaign").alias("unique_campaigns_in_path"),
+        count_true("click").alias("clicks_in_path"),
+        F.when(F.bool_or("attribution"), 1).otherwise(0).cast("int").alias("criteo_attributed"),
+        F.sum("cost").alias("total_path_cost"),
+        F.avg("cost_per_order_predicted").alias("avg_path_cpo"),
+    ]
+
+
+PATH_COLUMNS = [
+    "conversion_id",
+    "touchpoints_in_path",
+    "unique_campaigns_in_path",
+    "clicks_in_path",
+    "criteo_attributed",
+    "journey_path",
+    "total_path_cost",
+    "avg_path_cpo",
+]
+
+
+def conversion_paths(
+    silver: DataFrame,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
     """One row per non-NULL conversion id: touches, distinct campaigns,
-    clicks, platform credit (0/1), ordered campaign path, spend and mean cpo."""
-    return (
-        silver.where(F.col("conversion_id").isNotNull())
+    clicks, platform credit (0/1), ordered campaign path, spend and mean cpo.
+
+    Ordinary ids take one aggregate; ids with more than ``hot_rows`` touches
+    build their path from time chunks joined in order (see ``hot_keys``).
+    """
+    cols = ["conversion_id", "timestamp", "impression_id", "campaign", "click", "attribution",
+            "cost", "cost_per_order_predicted"]
+    base = silver.where(F.col("conversion_id").isNotNull()).select(*cols)
+    rows = with_chunks(
+        base, "conversion_id", hot_key_chunking(base, "conversion_id", hot_rows, chunk_rows)
+    )
+    seq = F.col("_seq")
+    ordinary = (
+        rows.where(~F.col("_is_hot"))
         .groupBy("conversion_id")
-        .agg(
-            F.count(F.lit(1)).alias("touchpoints_in_path"),
-            F.count_distinct("campaign").alias("unique_campaigns_in_path"),
-            count_true("click").alias("clicks_in_path"),
-            F.when(F.bool_or("attribution"), 1).otherwise(0).alias("criteo_attributed"),
-            F.sort_array(F.collect_list(ordered_touch("campaign"))).alias("_seq"),
-            F.sum("cost").alias("total_path_cost"),
-            F.avg("cost_per_order_predicted").alias("avg_path_cpo"),
-        )
-        .select(
-            "conversion_id",
-            "touchpoints_in_path",
-            "unique_campaigns_in_path",
-            "clicks_in_path",
-            F.col("criteo_attributed").cast("int").alias("criteo_attributed"),
-            join_non_null(F.col("_seq")["campaign"], PATH_SEPARATOR).alias("journey_path"),
-            "total_path_cost",
-            "avg_path_cpo",
-        )
+        .agg(*_path_scalars(), F.sort_array(F.collect_list(ordered_touch("campaign"))).alias("_seq"))
+        .withColumn("journey_path", join_non_null(seq["campaign"], PATH_SEPARATOR))
+        .select(*PATH_COLUMNS)
+    )
+    hot = rows.where(F.col("_is_hot"))
+    pieces = hot.groupBy("conversion_id", "_chunk").agg(
+        F.sort_array(F.collect_list(ordered_touch("campaign"))).alias("_seq")
+    ).select(
+        "conversion_id",
+        F.struct("_chunk", join_non_null(seq["campaign"], PATH_SEPARATOR).alias("s")).alias("p"),
+    )
+    strings = pieces.groupBy("conversion_id").agg(
+        join_non_null(F.sort_array(F.collect_list("p"))["s"], PATH_SEPARATOR).alias("journey_path")
+    )
+    chunked = (
+        hot.groupBy("conversion_id")
+        .agg(*_path_scalars())
+        .join(strings, "conversion_id")
+        .select(*PATH_COLUMNS)
     )
+    return ordinary.unionByName(chunked)
 
 
 def conversion_path_stats(silver: DataFrame) -> DataFrame:

@@ -1,9 +1,15 @@
 """Gold table of campaign touchpoints: every silver row with its journey context.
 
-A journey is the rows of one ``uid`` ordered by (timestamp, impression_id).
-All windows are partitioned by ``uid`` first, so Spark plans one exchange
-and shares it: the ``(uid, campaign)`` window reuses the ``uid`` partitioning
-and only adds a sort.
+A journey is the rows of one ``uid`` (NULL is one journey) ordered by
+(timestamp, impression_id). Ordinary journeys are handled by windows over
+``(struct(uid), chunk 0)`` that share one exchange: the per-campaign window
+and the join with the hot-chunk table reuse that partitioning.
+
+Very large journeys (see ``hot_keys``) are split into time chunks so no
+task sorts a whole journey. Each chunk is ranked on its own; a small table
+with one row per hot chunk then carries what a chunk needs from earlier
+ones (rows before it, the campaign of the touch just before it, earlier
+touches per campaign) and the journey-wide values, and is joined back.
 """
 
 from __future__ import annotations
@@ -11,6 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtrail.operators.hot_keys import (
+    DEFAULT_CHUNK_ROWS,
+    DEFAULT_HOT_ROWS,
+    hot_key_chunking,
+    touch_key,
+    with_chunks,
+)
 from adtrail.schemas import SECONDS_PER_DAY, TOUCHPOINT_BASE_COLUMNS, TOUCHPOINT_COLUMNS
 
 
@@ -19,43 +32,111 @@ def touch_order() -> list:
     return [F.col("timestamp").asc_nulls_last(), F.col("impression_id").asc_nulls_last()]
 
 
-def campaign_touchpoints(silver: DataFrame) -> DataFrame:
-    """The 30-column touchpoints table: 17 silver columns and 13 derived."""
-    by_user = Window.partitionBy("uid")
-    ordered = by_user.orderBy(*touch_order())
-    by_campaign = Window.partitionBy("uid", "campaign").orderBy(*touch_order())
-    conv_ts = F.when(F.col("conversion"), F.col("conversion_timestamp"))
-    ctx = silver.select(
-        *TOUCHPOINT_BASE_COLUMNS,
-        F.row_number().over(ordered).cast("long").alias("touchpoint_position"),
-        F.count(F.lit(1)).over(by_user).alias("total_journey_length"),
-        F.min("timestamp").over(by_user).alias("_first_ts"),
-        F.max(conv_ts).over(by_user).alias("_conv_ts"),
-        F.bool_or("attribution").over(by_user).alias("user_has_criteo_attribution"),
-        F.lag("campaign").over(ordered).alias("_prev_campaign"),
-        F.row_number().over(by_campaign).cast("long").alias("campaign_exposure_count"),
+def _conv_ts():
+    return F.when(F.col("conversion"), F.col("conversion_timestamp"))
+
+
+def _hot_chunk_context(rows: DataFrame) -> DataFrame:
+    """One row per chunk of a hot journey: offsets and journey-wide values."""
+    hot = rows.where(F.col("_is_hot"))
+    by_chunk = Window.partitionBy("_key").orderBy("_chunk")
+    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = hot.groupBy("_key", "_chunk").agg(
+        F.count(F.lit(1)).alias("_cn"),
+        F.max_by("campaign", touch_key()).alias("_clast"),
+    )
+    chunks = chunks.select(
+        "_key",
+        "_chunk",
+        F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_coff"),
+        F.lag("_clast").over(by_chunk).alias("_cprev"),
+    )
+    per_campaign = hot.groupBy("_key", "_chunk", "campaign").agg(F.count(F.lit(1)).alias("_m"))
+    camp_before = (
+        Window.partitionBy("_key", "campaign")
+        .orderBy("_chunk")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    per_campaign = per_campaign.withColumn(
+        "_mprev", F.coalesce(F.sum("_m").over(camp_before), F.lit(0))
+    )
+    maps = per_campaign.groupBy("_key", "_chunk").agg(
+        F.map_from_entries(
+            F.collect_list(F.struct(F.struct("campaign").alias("k"), F.col("_mprev").alias("v")))
+        ).alias("_cmap")
+    )
+    journey = hot.groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_un"),
+        F.min("timestamp").alias("_ufirst"),
+        F.max(_conv_ts()).alias("_uconv"),
+        F.bool_or("attribution").alias("_uattr"),
+    )
+    ctx = chunks.join(maps, ["_key", "_chunk"]).join(journey, "_key")
+    return ctx.select(
+        F.col("_key").alias("_kkey"),
+        F.col("_chunk").alias("_kchunk"),
+        "_coff",
+        "_cprev",
+        "_cmap",
+        "_un",
+        "_ufirst",
+        "_uconv",
+        "_uattr",
     )
-    return ctx.select(*_derived_columns()).select(*TOUCHPOINT_COLUMNS)
 
 
-def _derived_columns() -> list:
-    pos, length = F.col("touchpoint_position"), F.col("total_journey_length")
+def campaign_touchpoints(
+    silver: DataFrame,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """The 30-column touchpoints table: 17 silver columns and 13 derived."""
+    base = silver.select(*TOUCHPOINT_BASE_COLUMNS, "conversion_timestamp")
+    rows = with_chunks(base, "uid", hot_key_chunking(base, "uid", hot_rows, chunk_rows))
+    part = Window.partitionBy("_key", "_chunk")
+    ordered = part.orderBy(*touch_order())
+    by_campaign = Window.partitionBy("_key", "_chunk", "campaign").orderBy(*touch_order())
+    local = rows.select(
+        *TOUCHPOINT_BASE_COLUMNS,
+        "_key",
+        "_chunk",
+        "_is_hot",
+        F.row_number().over(ordered).alias("_lpos"),
+        F.count(F.lit(1)).over(part).alias("_ln"),
+        F.min("timestamp").over(part).alias("_lfirst"),
+        F.max(_conv_ts()).over(part).alias("_lconv"),
+        F.bool_or("attribution").over(part).alias("_lattr"),
+        F.lag("campaign").over(ordered).alias("_lprev"),
+        F.row_number().over(by_campaign).alias("_lexp"),
+    )
+    ctx = _hot_chunk_context(rows)
+    joined = local.join(
+        ctx,
+        (F.col("_key") == F.col("_kkey")) & (F.col("_chunk") == F.col("_kchunk")),
+        "left",
+    )
+    hot = F.col("_is_hot")
+    pos = (F.coalesce(F.col("_coff"), F.lit(0)) + F.col("_lpos")).cast("long")
+    length = F.when(hot, F.col("_un")).otherwise(F.col("_ln")).cast("long")
+    first_ts = F.when(hot, F.col("_ufirst")).otherwise(F.col("_lfirst"))
+    conv_ts = F.when(hot, F.col("_uconv")).otherwise(F.col("_lconv"))
+    prev = F.when(F.col("_lpos") == 1, F.col("_cprev")).otherwise(F.col("_lprev"))
+    earlier = F.coalesce(F.try_element_at("_cmap", F.struct("campaign")), F.lit(0))
+    exposure = (earlier + F.col("_lexp")).cast("long")
     day = float(SECONDS_PER_DAY)
-    return [
+    return joined.select(
         *TOUCHPOINT_BASE_COLUMNS,
-        "touchpoint_position",
+        pos.alias("touchpoint_position"),
         (pos == 1).alias("is_first_touch"),
         (pos == length).alias("is_last_touch"),
-        "total_journey_length",
-        ((F.col("timestamp") - F.col("_first_ts")) / day).alias("days_since_first_touch"),
-        ((F.col("_conv_ts") - F.col("timestamp")) / day).alias("days_until_conversion"),
+        length.alias("total_journey_length"),
+        ((F.col("timestamp") - first_ts) / day).alias("days_since_first_touch"),
+        ((conv_ts - F.col("timestamp")) / day).alias("days_until_conversion"),
         (pos.cast("double") / length.cast("double")).alias("position_normalized"),
-        (F.col("campaign_exposure_count") > 1).alias("is_repeat_campaign"),
-        "campaign_exposure_count",
-        (F.col("_prev_campaign").isNotNull() & (F.col("_prev_campaign") != F.col("campaign"))).alias(
-            "cross_channel_flag"
-        ),
-        "user_has_criteo_attribution",
+        (exposure > 1).alias("is_repeat_campaign"),
+        exposure.alias("campaign_exposure_count"),
+        (prev.isNotNull() & (prev != F.col("campaign"))).alias("cross_channel_flag"),
+        F.when(hot, F.col("_uattr")).otherwise(F.col("_lattr")).alias("user_has_criteo_attribution"),
         (F.col("click") & F.col("conversion")).alias("is_converting_click"),
         (F.col("click_pos") == 0).alias("is_first_click_in_sequence"),
-    ]
+    ).select(*TOUCHPOINT_COLUMNS)
