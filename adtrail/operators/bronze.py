@@ -22,7 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
-from adtrail.schemas import BRONZE_COLUMNS, RAW_FIELDS, RAW_HEADER
+import re
+
+from adtrail.schemas import BRONZE_COLUMNS, RAW_COLUMNS, RAW_FIELDS
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -50,21 +52,28 @@ def data_file_paths(files: DataFrame) -> DataFrame:
     the file listing only, which is one row per file.
     """
     path = F.col("file_path")
+    found = files.agg(
+        F.count_if(path.endswith(".tsv")).alias("tsv"), F.count_if(path.endswith(".csv")).alias("csv")
+    ).first()
     for ext in (".tsv", ".csv"):
-        chosen = files.where(path.endswith(ext)).select("file_path")
-        if chosen.limit(1).count() > 0:
-            return chosen.distinct()
+        if found[ext[1:]] > 0:
+            return files.where(path.endswith(ext)).select("file_path").distinct()
     raise NoDataFilesError("no landed file ends in '.tsv' or '.csv'")
 
 
-def check_headers(data_lines: DataFrame) -> None:
+def header_line(sep: str = "\t") -> str:
+    """The header line naming the 22 raw columns, joined by ``sep``."""
+    return sep.join(RAW_COLUMNS)
+
+
+def check_headers(data_lines: DataFrame, sep: str = "\t") -> None:
     """Fail when any data file's first line is not the raw header.
 
     One aggregate per file (combined map-side); only a handful of offending
     paths ever reach the driver, for the error message.
     """
     first_ok = F.max(
-        F.when(F.col("line_no") == 1, strip_one_cr(F.col("line")) == F.lit(RAW_HEADER))
+        F.when(F.col("line_no") == 1, strip_one_cr(F.col("line")) == F.lit(header_line(sep)))
     )
     per_file = data_lines.groupBy("file_path").agg(F.coalesce(first_ok, F.lit(False)).alias("ok"))
     bad = per_file.where(~F.col("ok")).select("file_path").limit(5).collect()
@@ -92,8 +101,9 @@ def _field_checks(fields: Column) -> tuple[list[Column], Column]:
     return values, F.coalesce(*problems)
 
 
-def parse_lines(data_lines: DataFrame) -> DataFrame:
-    """Split and type every non-header line; adds ``reason`` (NULL when accepted).
+def parse_lines(data_lines: DataFrame, sep: str = "\t") -> DataFrame:
+    """Split on ``sep`` and type every non-header line; adds ``reason`` (NULL
+    when accepted).
 
     Columns: file_path, line_no, reason, then the 22 raw columns.
     """
@@ -101,7 +111,7 @@ def parse_lines(data_lines: DataFrame) -> DataFrame:
     body = data_lines.where(F.col("line_no") != 1).select(
         "file_path", "line_no", text.alias("text")
     )
-    fields = F.split(F.col("text"), "\t", -1)
+    fields = F.split(F.col("text"), re.escape(sep), -1)
     split = body.select("file_path", "line_no", "text", fields.alias("f"))
     values, problem = _field_checks(F.col("f"))
     reason = (
@@ -145,19 +155,23 @@ def assign_impression_ids(
 
 
 def bronze_from_lines(
-    lines: DataFrame, files: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES
+    lines: DataFrame,
+    files: DataFrame,
+    block_lines: int = DEFAULT_BLOCK_LINES,
+    sep: str = "\t",
 ) -> tuple[DataFrame, DataFrame]:
     """Bronze rows and rejected lines from landed lines and the file listing.
 
     Runs the data-file choice and the header check eagerly (they must stop
     the load); parsing and numbering stay lazy. Returns ``(bronze,
     rejects)``: bronze has the 23 bronze columns, rejects has
-    ``file_path, line_no, reason``.
+    ``file_path, line_no, reason``. ``sep`` is the field delimiter (tab
+    for delivered logs; ``","`` reads comma-separated exports).
     """
     chosen = data_file_paths(files)
     data_lines = lines.join(chosen, "file_path", "left_semi")
-    check_headers(data_lines)
-    parsed = parse_lines(data_lines)
+    check_headers(data_lines, sep)
+    parsed = parse_lines(data_lines, sep)
     accepted = parsed.where(F.col("reason").isNull()).drop("reason")
     bronze = assign_impression_ids(accepted, block_lines).select(*BRONZE_COLUMNS)
     rejects = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason")

@@ -194,3 +194,67 @@ def user_journeys(
     ordinary = _ordinary_journeys(rows.where(~F.col("_is_hot")).select(*cols))
     hot = _chunked_journeys(rows.where(F.col("_is_hot")))
     return _finish(ordinary).unionByName(_finish(hot))
+
+
+# Column groups of the journey table. Each selects from ``user_journeys``;
+# Catalyst prunes the aggregates a group does not use, so a group costs no
+# more than its own columns.
+
+
+def _group(silver: DataFrame, cols: list[str]) -> DataFrame:
+    return user_journeys(silver).select("uid", *cols)
+
+
+def journey_span(silver: DataFrame) -> DataFrame:
+    """First and last touch day, their difference, first timestamp and
+    mean days between touches."""
+    return _group(
+        silver,
+        ["first_touch_day", "last_touch_day", "journey_length_days", "first_timestamp",
+         "avg_days_between_touches"],
+    )
+
+
+def journey_totals(silver: DataFrame) -> DataFrame:
+    """Impressions, clicks, cost and clicks before conversion per user."""
+    return _group(
+        silver, ["total_impressions", "total_clicks", "total_cost", "total_clicks_before_conversion"]
+    )
+
+
+def journey_outcome(silver: DataFrame) -> DataFrame:
+    """Converted, platform-attributed, latest conversion time and time to it."""
+    return _group(
+        silver,
+        ["converted", "criteo_attributed", "conversion_timestamp", "time_to_conversion_seconds"],
+    )
+
+
+def journey_costs(silver: DataFrame) -> DataFrame:
+    """Actual cpo sum, mean predicted cpo and acquisition cost per user."""
+    return _group(silver, ["actual_cpo_sum", "avg_predicted_cpo", "user_acquisition_cost"])
+
+
+def journey_sequences(silver: DataFrame) -> DataFrame:
+    """Campaign and click sequences in journey order."""
+    return _group(silver, ["campaign_sequence", "click_sequence"])
+
+
+def journey_time_gaps(silver: DataFrame) -> DataFrame:
+    """Seconds since the previous touch, in journey order."""
+    return _group(silver, ["time_gaps_seconds"])
+
+
+def journey_conversion_ids(silver: DataFrame) -> DataFrame:
+    """Distinct conversion ids of the user, sorted as text."""
+    return _group(silver, ["conversion_ids"])
+
+
+def journey_endpoints(silver: DataFrame) -> DataFrame:
+    """Campaigns of the first and last touch."""
+    return _group(silver, ["first_touch_campaign", "last_touch_campaign"])
+
+
+def journey_diversity(silver: DataFrame) -> DataFrame:
+    """Distinct campaigns seen and whether the journey crossed campaigns."""
+    return _group(silver, ["unique_campaigns", "cross_channel_journey"])

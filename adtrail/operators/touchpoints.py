@@ -140,3 +140,44 @@ def campaign_touchpoints(
         (F.col("click") & F.col("conversion")).alias("is_converting_click"),
         (F.col("click_pos") == 0).alias("is_first_click_in_sequence"),
     ).select(*TOUCHPOINT_COLUMNS)
+
+
+# Column groups of the touchpoints table; unused windows are pruned.
+
+
+def _group(silver: DataFrame, cols: list[str]) -> DataFrame:
+    return campaign_touchpoints(silver).select("impression_id", "uid", *cols)
+
+
+def touch_position(silver: DataFrame) -> DataFrame:
+    """Place in the journey, journey length, first/last flags, normalised place."""
+    return _group(
+        silver,
+        ["touchpoint_position", "total_journey_length", "is_first_touch", "is_last_touch",
+         "position_normalized"],
+    )
+
+
+def touch_timing(silver: DataFrame) -> DataFrame:
+    """Days since the journey's first touch and until its latest conversion."""
+    return _group(silver, ["days_since_first_touch", "days_until_conversion"])
+
+
+def campaign_exposure(silver: DataFrame) -> DataFrame:
+    """Running count of the user's touches of this campaign, and repeat flag."""
+    return _group(silver, ["campaign_exposure_count", "is_repeat_campaign"])
+
+
+def campaign_switch(silver: DataFrame) -> DataFrame:
+    """Whether the previous touch was of another campaign."""
+    return _group(silver, ["cross_channel_flag"])
+
+
+def user_attribution_flag(silver: DataFrame) -> DataFrame:
+    """Whether any touch of the user's journey was attributed."""
+    return _group(silver, ["user_has_criteo_attribution"])
+
+
+def click_flags(silver: DataFrame) -> DataFrame:
+    """Converting click, and first click before the conversion."""
+    return _group(silver, ["is_converting_click", "is_first_click_in_sequence"])

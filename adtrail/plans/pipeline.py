@@ -27,20 +27,34 @@ def load_bronze(
     bronze_path: str,
     rejects_path: str,
     block_lines: int = bronze_ops.DEFAULT_BLOCK_LINES,
+    sep: str = "\t",
 ) -> str:
     """Landed lines to bronze at ``bronze_path``; rejected lines go to
     ``rejects_path`` with file, line number and reason. Returns the bronze path.
 
     Raises when no data file is listed or a header is wrong.
     """
-    table, rejects = bronze_ops.bronze_from_lines(lines, files, block_lines)
+    table, rejects = bronze_ops.bronze_from_lines(lines, files, block_lines, sep)
     write_layer(table, bronze_path)
     write_layer(rejects, rejects_path)
     return bronze_path
 
 
+def read_raw_impressions(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """Typed impressions (bronze, with file-order ids) from delimited text.
+
+    ``path`` is one file or a folder searched recursively; ``.tsv`` files are
+    preferred to ``.csv`` ones and the call fails when there are neither.
+    Damaged lines are left out (``load_bronze`` keeps them aside).
+    """
+    table, _ = bronze_ops.bronze_from_lines(
+        read_landed_lines(spark, path), list_landed_files(spark, path), sep=sep
+    )
+    return table
+
+
 def run_pipeline_from_lines(
-    spark: SparkSession, lines: DataFrame, files: DataFrame, out_dir: str
+    spark: SparkSession, lines: DataFrame, files: DataFrame, out_dir: str, sep: str = "\t"
 ) -> DataFrame:
     """Bronze, quality report, silver, user journeys and touchpoints.
 
@@ -56,7 +70,7 @@ def run_pipeline_from_lines(
         "user_journeys_path": f"{out}/gold/user_journeys",
         "campaign_touchpoints_path": f"{out}/gold/campaign_touchpoints",
     }
-    load_bronze(lines, files, locations["bronze_path"], f"{out}/rejected_lines")
+    load_bronze(lines, files, locations["bronze_path"], f"{out}/rejected_lines", sep=sep)
     bronze = spark.read.parquet(locations["bronze_path"])
     report = quality.quality_report(bronze)
     write_report(report, locations["report_path"])
@@ -75,10 +89,14 @@ def run_pipeline_from_lines(
     return paths_row.crossJoin(saved)
 
 
-def run_pipeline(spark: SparkSession, landing_root: str, out_dir: str) -> DataFrame:
+def run_pipeline(spark: SparkSession, landing_root: str, out_dir: str, sep: str = "\t") -> DataFrame:
     """The whole batch run from a landing folder of delivered text files."""
     return run_pipeline_from_lines(
-        spark, read_landed_lines(spark, landing_root), list_landed_files(spark, landing_root), out_dir
+        spark,
+        read_landed_lines(spark, landing_root),
+        list_landed_files(spark, landing_root),
+        out_dir,
+        sep,
     )
 
 

@@ -140,3 +140,22 @@ def test_pipeline_from_files_matches_lines(spark, mid_dir):
     assert journeys.agg(F.sum("total_impressions")).first()[0] == silver.count()
     for p in ["bronze_path", "report_path", "silver_path"]:
         assert os.path.exists(row[p])
+
+
+def test_comma_separated_export(spark):
+    comma = ",".join(GOOD_ROW.split("\t"))
+    rows = [("e/x.csv", 1, bronze_ops.header_line(",")), ("e/x.csv", 2, comma)]
+    table, rejects = bronze_ops.bronze_from_lines(_lines(spark, rows), _files(spark, ["e/x.csv"]), sep=",")
+    assert table.count() == 1 and rejects.count() == 0
+    assert table.first()["cpo"] == 0.25
+
+
+def test_read_raw_impressions_single_file(spark, mid_dir):
+    root = tempfile.mkdtemp(prefix="adtrail-landing-")
+    lines = read_table(spark, mid_dir, "log_lines")
+    paths = write_landing(lines, root)
+    tsv = sorted(p for p in paths if p.endswith(".tsv"))[0]
+    got = pipeline.read_raw_impressions(spark, os.path.join(root, tsv))
+    body = lines.where((F.col("file_path") == tsv) & (F.col("line_no") > 1))
+    assert 0 < got.count() <= body.count()
+    assert sorted(r[0] for r in got.select("impression_id").collect()) == list(range(1, got.count() + 1))

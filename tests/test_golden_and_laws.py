@@ -198,3 +198,19 @@ def test_budget_plan_keeps_total_spend(spark):
     diff = still.agg(F.max(F.abs(F.col("proposed_budget") - F.col("spend")))).first()[0]
     assert diff < 1e-12
     assert {r[0] for r in plan.select("action").distinct().collect()} <= {"increase", "decrease", "hold"}
+
+
+def test_column_groups_match_full_tables(silver):
+    full = {r["uid"]: r for r in journeys.user_journeys(silver).collect()}
+    for fn in [journeys.journey_span, journeys.journey_totals, journeys.journey_outcome,
+               journeys.journey_costs, journeys.journey_sequences, journeys.journey_time_gaps,
+               journeys.journey_conversion_ids, journeys.journey_endpoints, journeys.journey_diversity]:
+        for r in fn(silver).collect():
+            for c in r.asDict():
+                assert r[c] == full[r["uid"]][c], (fn.__name__, c)
+    tfull = {r["impression_id"]: r for r in touchpoints.campaign_touchpoints(silver).collect()}
+    for fn in [touchpoints.touch_position, touchpoints.touch_timing, touchpoints.campaign_exposure,
+               touchpoints.campaign_switch, touchpoints.user_attribution_flag, touchpoints.click_flags]:
+        for r in fn(silver).collect():
+            for c in r.asDict():
+                assert r[c] == tfull[r["impression_id"]][c], (fn.__name__, c)
