@@ -8,6 +8,9 @@ combines map-side and its result has one row per key; only keys above
 hot key's time span is cut into equal-width chunks meant to hold about
 ``chunk_rows`` rows; every other key is one chunk (number 0).
 
+``find_hot_keys`` checks first whether any key is hot; when none is, the
+operators run their plain plan with no chunking at all.
+
 Chunks follow the journey order (timestamp, then impression_id): all rows
 of chunk c come before those of chunk c + 1, so per-chunk results combine
 with running sums over the chunk table, which has a bounded number of rows
@@ -46,6 +49,21 @@ def hot_key_chunking(
     return stats.where(F.col("_n") > hot_rows).select(key, "_hot_ts0", width.alias("_hot_width"))
 
 
+def find_hot_keys(
+    df: DataFrame,
+    key: str,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame | None:
+    """The hot-key table, or None when no key has more than ``hot_rows`` rows.
+
+    Runs one small job (the per-key count) so callers can keep the plain,
+    single-exchange plan when nothing needs splitting.
+    """
+    hot = hot_key_chunking(df, key, hot_rows, chunk_rows)
+    return None if hot.isEmpty() else hot
+
+
 def with_chunks(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     """Add ``_key``, ``_chunk`` (0 for ordinary keys) and ``_is_hot`` to every row.
 

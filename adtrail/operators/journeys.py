@@ -23,7 +23,7 @@ from adtrail.functions.columns import join_non_null, ordered_touch
 from adtrail.operators.hot_keys import (
     DEFAULT_CHUNK_ROWS,
     DEFAULT_HOT_ROWS,
-    hot_key_chunking,
+    find_hot_keys,
     with_chunks,
 )
 from adtrail.schemas import USER_JOURNEY_COLUMNS
@@ -190,7 +190,10 @@ def user_journeys(
         "conversion_id",
     ]
     base = silver.select(*cols)
-    rows = with_chunks(base, "uid", hot_key_chunking(base, "uid", hot_rows, chunk_rows))
+    hot_keys = find_hot_keys(base, "uid", hot_rows, chunk_rows)
+    if hot_keys is None:
+        return _finish(_ordinary_journeys(base))
+    rows = with_chunks(base, "uid", hot_keys)
     ordinary = _ordinary_journeys(rows.where(~F.col("_is_hot")).select(*cols))
     hot = _chunked_journeys(rows.where(F.col("_is_hot")))
     return _finish(ordinary).unionByName(_finish(hot))

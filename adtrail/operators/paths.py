@@ -21,7 +21,7 @@ from adtrail.operators.analysis import _label_rank
 from adtrail.operators.hot_keys import (
     DEFAULT_CHUNK_ROWS,
     DEFAULT_HOT_ROWS,
-    hot_key_chunking,
+    find_hot_keys,
     with_chunks,
 )
 
@@ -65,17 +65,21 @@ def conversion_paths(
     cols = ["conversion_id", "timestamp", "impression_id", "campaign", "click", "attribution",
             "cost", "cost_per_order_predicted"]
     base = silver.where(F.col("conversion_id").isNotNull()).select(*cols)
-    rows = with_chunks(
-        base, "conversion_id", hot_key_chunking(base, "conversion_id", hot_rows, chunk_rows)
-    )
     seq = F.col("_seq")
-    ordinary = (
-        rows.where(~F.col("_is_hot"))
-        .groupBy("conversion_id")
-        .agg(*_path_scalars(), F.sort_array(F.collect_list(ordered_touch("campaign"))).alias("_seq"))
-        .withColumn("journey_path", join_non_null(seq["campaign"], PATH_SEPARATOR))
-        .select(*PATH_COLUMNS)
-    )
+
+    def ordinary(df: DataFrame) -> DataFrame:
+        return (
+            df.groupBy("conversion_id")
+            .agg(*_path_scalars(), F.sort_array(F.collect_list(ordered_touch("campaign"))).alias("_seq"))
+            .withColumn("journey_path", join_non_null(seq["campaign"], PATH_SEPARATOR))
+            .select(*PATH_COLUMNS)
+        )
+
+    hot_keys = find_hot_keys(base, "conversion_id", hot_rows, chunk_rows)
+    if hot_keys is None:
+        return ordinary(base)
+    rows = with_chunks(base, "conversion_id", hot_keys)
+    plain = ordinary(rows.where(~F.col("_is_hot")).select(*cols))
     hot = rows.where(F.col("_is_hot"))
     pieces = hot.groupBy("conversion_id", "_chunk").agg(
         F.sort_array(F.collect_list(ordered_touch("campaign"))).alias("_seq")
@@ -92,7 +96,7 @@ def conversion_paths(
         .join(strings, "conversion_id")
         .select(*PATH_COLUMNS)
     )
-    return ordinary.unionByName(chunked)
+    return plain.unionByName(chunked)
 
 
 def conversion_path_stats(silver: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from adtrail.operators.hot_keys import (
     DEFAULT_CHUNK_ROWS,
     DEFAULT_HOT_ROWS,
-    hot_key_chunking,
+    find_hot_keys,
     touch_key,
     with_chunks,
 )
@@ -92,7 +92,16 @@ def campaign_touchpoints(
 ) -> DataFrame:
     """The 30-column touchpoints table: 17 silver columns and 13 derived."""
     base = silver.select(*TOUCHPOINT_BASE_COLUMNS, "conversion_timestamp")
-    rows = with_chunks(base, "uid", hot_key_chunking(base, "uid", hot_rows, chunk_rows))
+    hot_keys = find_hot_keys(base, "uid", hot_rows, chunk_rows)
+    if hot_keys is None:
+        rows = base.select(
+            "*",
+            F.struct(F.col("uid").alias("v")).alias("_key"),
+            F.lit(0).cast("long").alias("_chunk"),
+            F.lit(False).alias("_is_hot"),
+        )
+    else:
+        rows = with_chunks(base, "uid", hot_keys)
     part = Window.partitionBy("_key", "_chunk")
     ordered = part.orderBy(*touch_order())
     by_campaign = Window.partitionBy("_key", "_chunk", "campaign").orderBy(*touch_order())
@@ -109,12 +118,19 @@ def campaign_touchpoints(
         F.lag("campaign").over(ordered).alias("_lprev"),
         F.row_number().over(by_campaign).alias("_lexp"),
     )
-    ctx = _hot_chunk_context(rows)
-    joined = local.join(
-        ctx,
-        (F.col("_key") == F.col("_kkey")) & (F.col("_chunk") == F.col("_kchunk")),
-        "left",
-    )
+    if hot_keys is None:
+        ctx_cols = {
+            "_coff": "long", "_cprev": "string", "_cmap": "map<struct<campaign:string>,bigint>",
+            "_un": "long", "_ufirst": "long", "_uconv": "long", "_uattr": "boolean",
+        }
+        joined = local.select("*", *[F.lit(None).cast(t).alias(c) for c, t in ctx_cols.items()])
+    else:
+        ctx = _hot_chunk_context(rows)
+        joined = local.join(
+            ctx,
+            (F.col("_key") == F.col("_kkey")) & (F.col("_chunk") == F.col("_kchunk")),
+            "left",
+        )
     hot = F.col("_is_hot")
     pos = (F.coalesce(F.col("_coff"), F.lit(0)) + F.col("_lpos")).cast("long")
     length = F.when(hot, F.col("_un")).otherwise(F.col("_ln")).cast("long")
