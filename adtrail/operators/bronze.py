@@ -69,14 +69,24 @@ def header_line(sep: str = "\t") -> str:
 def check_headers(data_lines: DataFrame, sep: str = "\t") -> None:
     """Fail when any data file's first line is not the raw header.
 
-    One aggregate per file (combined map-side); only a handful of offending
-    paths ever reach the driver, for the error message.
+    Only line 1 of each file is compared (a filter the Parquet scan can
+    push down); which files have lines at all comes from the ``file_path``
+    column alone. Only a handful of offending paths reach the driver, for
+    the error message.
     """
-    first_ok = F.max(
-        F.when(F.col("line_no") == 1, strip_one_cr(F.col("line")) == F.lit(header_line(sep)))
+    firsts = data_lines.where(F.col("line_no") == 1).select(
+        "file_path", (strip_one_cr(F.col("line")) == F.lit(header_line(sep))).alias("ok")
+    )
+    present = data_lines.select("file_path").distinct()
+    bad = (
+        present.join(firsts, "file_path", "left")
+        .groupBy("file_path")
+        .agg(F.coalesce(F.bool_and("ok"), F.lit(False)).alias("ok"))
+        .where(~F.col("ok"))
+        .select("file_path")
+        .limit(5)
+        .collect()
     )
-    per_file = data_lines.groupBy("file_path").agg(F.coalesce(first_ok, F.lit(False)).alias("ok"))
-    bad = per_file.where(~F.col("ok")).select("file_path").limit(5).collect()
     if bad:
         paths = ", ".join(r["file_path"] for r in bad)
         raise HeaderError(f"data files without the expected header line: {paths}")

@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the silver layer holds, over a table ``impressions``.
 
-Used by the test-suite to check the Spark code; every other reference query
-builds on ``SILVER_SQL`` as a common table expression.
+Used by the test-suite to check the Spark code; every other SQL statement
+in the package builds on ``SILVER_SQL`` as a common table expression.
 """
 
 HOUR_SQL = 'CAST(("timestamp" % 86400) / 3600 AS INTEGER)'

@@ -49,7 +49,7 @@ def shared_work_dir(spark: SparkSession) -> str:
     """Folder for intermediate and job outputs that every executor can reach.
 
     Taken from ``adtrail.work.dir`` if set, else the cluster's
-    ``spark.checkpoint.dir`` (a shared folder by contract), else the
+    ``spark.checkpoint.dir`` (a folder every executor can reach), else the
     SparkContext's checkpoint directory, else the SQL warehouse directory.
     """
     conf = spark.conf
