@@ -111,17 +111,23 @@ def credit_context(touches: DataFrame) -> DataFrame:
     )
 
 
-def _credits(ctx: DataFrame) -> Column:
-    """Array of (model, credit) structs for one touch, in model order."""
+def credit_columns() -> dict[str, Column]:
+    """Each model's credit for one touch of ``credit_context``, by model name."""
     one, zero = F.lit(1.0), F.lit(0.0)
-    first = F.when(F.col("_key") == F.col("_first"), one).otherwise(zero)
-    last = F.when(F.col("_key") == F.col("_last"), one).otherwise(zero)
-    linear = F.lit(1.0) / F.col("n").cast("double")
-    shapley = F.lit(1.0) / (F.col("k") * F.col("m")).cast("double")
+    return {
+        "first_touch": F.when(F.col("_key") == F.col("_first"), one).otherwise(zero),
+        "last_touch": F.when(F.col("_key") == F.col("_last"), one).otherwise(zero),
+        "linear": F.lit(1.0) / F.col("n").cast("double"),
+        "shapley": F.lit(1.0) / (F.col("k") * F.col("m")).cast("double"),
+    }
+
+
+def _credits() -> Column:
+    """Array of (model, credit) structs for one touch, in model order."""
     return F.array(
         *[
             F.struct(F.lit(name).alias("model"), c.alias("credit"))
-            for name, c in zip(MODELS, [first, last, linear, shapley])
+            for name, c in credit_columns().items()
         ]
     )
 
@@ -131,7 +137,7 @@ def all_model_credit(silver: DataFrame, grain: str = "conversion", extra: list[s
     ctx = credit_context(journey_touches(silver, grain))
     keep = extra or []
     return ctx.select(
-        "journey_id", "impression_id", "campaign", *keep, F.explode(_credits(ctx)).alias("mc")
+        "journey_id", "impression_id", "campaign", *keep, F.explode(_credits()).alias("mc")
     ).select(
         F.col("mc.model").alias("model"),
         "journey_id",
@@ -142,14 +148,31 @@ def all_model_credit(silver: DataFrame, grain: str = "conversion", extra: list[s
     )
 
 
+def wide_credit(silver: DataFrame, grain: str = "conversion") -> DataFrame:
+    """One row per touch with each model's credit as its own column
+    (``first_touch_credit`` .. ``shapley_credit``)."""
+    ctx = credit_context(journey_touches(silver, grain))
+    return ctx.select(
+        "journey_id",
+        "impression_id",
+        "campaign",
+        "click",
+        "attribution",
+        *[c.alias(f"{m}_credit") for m, c in credit_columns().items()],
+    )
+
+
 def model_credit(silver: DataFrame, model: str, grain: str = "conversion") -> DataFrame:
     """Credit rows of one model."""
     if model not in MODELS:
         raise ValueError(f"unknown model {model!r}; use one of {MODELS}")
     ctx = credit_context(journey_touches(silver, grain))
-    credit = F.filter(_credits(ctx), lambda mc: mc["model"] == model)[0]["credit"]
     return ctx.select(
-        F.lit(model).alias("model"), "journey_id", "impression_id", "campaign", credit.alias("credit")
+        F.lit(model).alias("model"),
+        "journey_id",
+        "impression_id",
+        "campaign",
+        credit_columns()[model].alias("credit"),
     )
 
 
@@ -178,13 +201,25 @@ def model_agreement(silver: DataFrame, threshold: float = 0.5, grain: str = "con
     """Agreement of each model with the platform's own credit label.
 
     A journey is predicted attributed when its clicked touches hold at least
-    ``threshold`` of the credit; its label is any attributed touch.
+    ``threshold`` of the credit; its label is any attributed touch. Credit
+    is summed per journey for all four models at once; only the per-journey
+    table is unpivoted to one row per model.
     """
-    credit = all_model_credit(silver, grain, extra=["click", "attribution"])
-    per = credit.groupBy("model", "journey_id").agg(
-        F.coalesce(F.sum(F.when(F.col("click"), F.col("credit"))), F.lit(0.0)).alias("clicked_credit"),
+    wide = wide_credit(silver, grain)
+    clicked = F.col("click")
+    per_journey = wide.groupBy("journey_id").agg(
         F.coalesce(F.bool_or("attribution"), F.lit(False)).alias("label"),
+        *[
+            F.coalesce(F.sum(F.when(clicked, F.col(f"{m}_credit"))), F.lit(0.0)).alias(m)
+            for m in MODELS
+        ],
     )
+    per = per_journey.select(
+        "label",
+        F.explode(
+            F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("clicked_credit")) for m in MODELS])
+        ).alias("mc"),
+    ).select("label", "mc.model", "mc.clicked_credit")
     pred = F.col("clicked_credit") >= F.lit(threshold - FRACTION_MARGIN)
     lab = F.col("label")
     counts = per.groupBy("model").agg(
@@ -223,12 +258,9 @@ def campaign_spend(silver: DataFrame) -> DataFrame:
 
 def campaign_credit(silver: DataFrame, grain: str = "conversion") -> DataFrame:
     """Per campaign, the credited conversions of each model as columns."""
-    credit = all_model_credit(silver, grain)
-    return credit.groupBy("campaign").agg(
-        *[
-            F.sum(F.when(F.col("model") == m, F.col("credit"))).alias(f"{m}_credit")
-            for m in MODELS
-        ]
+    wide = wide_credit(silver, grain)
+    return wide.groupBy("campaign").agg(
+        *[F.sum(f"{m}_credit").alias(f"{m}_credit") for m in MODELS]
     )
 
 

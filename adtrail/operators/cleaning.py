@@ -28,13 +28,18 @@ def filter_paid(df: DataFrame) -> DataFrame:
     return df.where(F.col("cost") > 0)
 
 
-def deduplicate(df: DataFrame) -> DataFrame:
-    """Collapse rows equal in all 22 raw columns to the lowest ``impression_id``.
-
-    NULL equals NULL in the grouping and text compares exactly. The group
-    aggregate combines map-side, so even a group of copies holding a large
-    share of the log is reduced before the shuffle.
+def deduplicate(df: DataFrame, ignore_id: bool = True) -> DataFrame:
+    """Collapse repeated impressions.
+
+    ``ignore_id=True`` (the default): rows equal in all 22 raw columns
+    collapse to the one with the lowest ``impression_id``; NULL equals NULL
+    and text compares exactly. The group aggregate combines map-side, so
+    even a group of copies holding a large share of the log is reduced
+    before the shuffle. ``ignore_id=False`` is a whole-row distinct, which
+    removes nothing while ids are unique.
     """
+    if not ignore_id:
+        return df.distinct()
     return (
         df.groupBy(*RAW_COLUMNS)
         .agg(F.min("impression_id").alias("impression_id"))
