@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.schemas import (
-    CAT_COLUMNS,
     RAW_COLUMNS,
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
@@ -116,7 +115,7 @@ def clean_impressions(bronze: DataFrame, bucketing: str = "round") -> DataFrame:
     """
     return (
         bronze.transform(filter_paid)
-        .transform(lambda d: split_cpo(d))
+        .transform(split_cpo)
         .transform(null_sentinels)
         .transform(cast_flags)
         .transform(lambda d: add_time_buckets(d, bucketing))
@@ -138,7 +137,6 @@ def floor_time_buckets(silver: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "CAT_COLUMNS",
     "add_time_buckets",
     "add_time_period",
     "cast_flags",
