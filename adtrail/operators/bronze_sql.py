@@ -1,6 +1,6 @@
 """DuckDB SQL stating the bronze load over tables ``log_lines`` and ``log_files``."""
 
-from adtrail.schemas import RAW_FIELDS, RAW_HEADER
+from adtrail.schemas import RAW_FIELDS
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 _WHOLE = "'[+-]?[0-9]+'"
@@ -23,6 +23,13 @@ def _typed_and_ok(i: int, name: str, dtype) -> tuple[str, str]:
 
 _COLS = [_typed_and_ok(i, n, t) for i, (n, t) in enumerate(RAW_FIELDS)]
 
+# The first field, in column order, that does not parse.
+_FIRST_PROBLEM = "\n             ".join(
+    f"WHEN NOT {ok} THEN 'unparsable {name}'"
+    for (name, _), (_, ok) in zip(RAW_FIELDS, _COLS)
+    if ok != "TRUE"
+)
+
 _PARSED = f"""
 WITH chosen AS (
     SELECT DISTINCT file_path FROM log_files WHERE file_path LIKE '%.tsv'
@@ -38,8 +45,9 @@ WITH chosen AS (
 ), parsed AS (
     SELECT file_path, line_no,
         CASE WHEN text = '' THEN 'empty line'
-             WHEN len(f) <> {len(RAW_FIELDS)} THEN 'bad field count'
-             WHEN NOT ({" AND ".join(ok for _, ok in _COLS)}) THEN 'unparsable'
+             WHEN len(f) <> {len(RAW_FIELDS)}
+                 THEN 'expected {len(RAW_FIELDS)} fields, got ' || CAST(len(f) AS VARCHAR)
+             {_FIRST_PROBLEM}
         END AS reason,
         {",".join(chr(10) + "        " + typed for typed, _ in _COLS)}
     FROM split
@@ -55,6 +63,4 @@ FROM parsed WHERE reason IS NULL
 """
 )
 
-REJECTED_LINES_SQL = _PARSED + "SELECT file_path, line_no FROM parsed WHERE reason IS NOT NULL"
-
-HEADER_LINE = RAW_HEADER
+REJECTED_LINES_SQL = _PARSED + "SELECT file_path, line_no, reason FROM parsed WHERE reason IS NOT NULL"

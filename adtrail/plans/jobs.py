@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtrail.operators import (
     analysis,
     attribution,
+    bronze,
     cleaning,
     eda,
     journeys,
@@ -214,6 +215,16 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the landed data files that the bronze load sets aside, with
+    file, line number and the reason (empty, wrong field count, or the first
+    field that does not parse)."""
+    _, rejects = bronze.bronze_from_lines(
+        read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "log_files")
+    )
+    return rejects
+
+
 def run_attribution_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch run over the landed lines; one row of locations and
     quality metrics."""

@@ -28,10 +28,7 @@ def test_load_bronze_matches_sql(spark, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_rejected_lines_match_sql(spark, folder):
     d = data_dir(folder)
-    _, rejects = bronze_ops.bronze_from_lines(
-        read_table(spark, d, "log_lines"), read_table(spark, d, "log_files")
-    )
-    assert_same_rows(rejects.select("file_path", "line_no"), REJECTED_LINES_SQL, d)
+    assert_same_rows(jobs.rejected_lines(spark, d), REJECTED_LINES_SQL, d)
 
 
 def test_ids_do_not_depend_on_block_size(spark, mid_dir):
