@@ -13,16 +13,17 @@ A *journey* is either the touches sharing one ``conversion_id``
   campaigns all lie in it, each of a journey's k distinct campaigns is worth
   1/k (Zhao, Mahboobi and Bagheri, 2018), split evenly over its m touches.
 
-All four come from one pass: per-journey and per-(journey, campaign)
-aggregates (combined map-side, so even a huge journey is reduced before
-the shuffle) joined back to the touches once on (journey, campaign). No
+All four come from one pass: a per-(journey, campaign) aggregate (combined
+map-side, so even a huge journey is reduced before the shuffle), journey
+totals from a window over that small table, and one join back to the
+touches on (journey, campaign). No
 window sorts a whole journey in one task, and adaptive execution can split
 a skewed join partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.columns import count_true, pct, ratio
@@ -74,23 +75,19 @@ def credit_context(touches: DataFrame) -> DataFrame:
         F.min("_key").alias("_first_c"),
         F.max("_key").alias("_last_c"),
     )
-    per_journey = per_campaign.groupBy("journey_id").agg(
-        F.sum("m").alias("n"),
-        # NULL campaign counts as one more campaign, so credit still sums to 1.
-        F.count(F.lit(1)).alias("k"),
-        F.min("_first_c").alias("_first"),
-        F.max("_last_c").alias("_last"),
-    )
-    ctx = per_campaign.alias("pc").join(
-        per_journey.alias("pj"), F.col("pc.journey_id").eqNullSafe(F.col("pj.journey_id"))
-    ).select(
-        F.col("pc.journey_id").alias("journey_id"),
-        F.col("pc.campaign").alias("campaign"),
+    # Journey totals over the per-campaign table: a journey has at most one
+    # row per campaign there, so this window stays small however long the
+    # journey is.
+    journey = Window.partitionBy("journey_id")
+    ctx = per_campaign.select(
+        "journey_id",
+        "campaign",
         "m",
-        "n",
-        "k",
-        "_first",
-        "_last",
+        F.sum("m").over(journey).alias("n"),
+        # NULL campaign counts as one more campaign, so credit still sums to 1.
+        F.count(F.lit(1)).over(journey).alias("k"),
+        F.min("_first_c").over(journey).alias("_first"),
+        F.max("_last_c").over(journey).alias("_last"),
     )
     return t.alias("t").join(
         ctx.alias("x"),
