@@ -11,7 +11,7 @@ kept as values, as the log delivers them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.columns import count_true, pct, ratio, safe_corr
@@ -418,20 +418,22 @@ def campaign_spend_outliers(silver: DataFrame) -> DataFrame:
     """Spend and CPM per campaign, high/low against the median spend, and an
     upper-outlier flag for CPM above Q3 + 1.5 IQR (over campaigns).
 
-    The campaign thresholds are one aggregate row, broadcast to the
-    per-campaign table.
+    The thresholds are window aggregates over the per-campaign table (one
+    row per campaign), so that table is computed once.
     """
     per = silver.groupBy("campaign").agg(
         F.count(F.lit(1)).alias("impressions"),
         F.sum("cost").alias("total_spend"),
     )
     per = per.withColumn("cpm", F.try_divide(F.col("total_spend") * 1000.0, F.col("impressions")))
-    limits = per.agg(
-        F.percentile("total_spend", 0.5).alias("median_spend"),
-        F.percentile("cpm", [0.25, 0.75]).alias("q"),
+    over_campaigns = Window.partitionBy()
+    per = per.select(
+        "*",
+        F.percentile("total_spend", 0.5).over(over_campaigns).alias("median_spend"),
+        F.percentile("cpm", [0.25, 0.75]).over(over_campaigns).alias("q"),
     )
     q1, q3 = F.col("q")[0], F.col("q")[1]
-    return per.crossJoin(F.broadcast(limits)).select(
+    return per.select(
         "campaign",
         "impressions",
         "total_spend",

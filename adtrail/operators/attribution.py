@@ -324,26 +324,19 @@ def roas(silver: DataFrame, value_per_conversion: float) -> DataFrame:
     (campaign NULL); the caller supplies the value of one conversion."""
     if value_per_conversion <= 0:
         raise ValueError("value_per_conversion must be positive")
-    spend = silver.groupBy("campaign").agg(F.sum("cost").alias("spend"))
-    credited = (
+    # Spend rows and credited-conversion rows in one tall table, so one
+    # rollup gives every campaign and the whole in a single aggregation.
+    spend_rows = silver.select("campaign", F.col("cost").alias("spend"), F.lit(0).alias("credit"))
+    credit_rows = (
         last_touch_attribution(silver)
         .where(F.col("credit") > 0)
-        .groupBy("campaign")
-        .agg(F.count(F.lit(1)).alias("credited_conversions"))
+        .select("campaign", F.lit(None).cast("double").alias("spend"), F.lit(1).alias("credit"))
     )
-    per = spend.alias("s").join(
-        credited.alias("c"), F.col("s.campaign").eqNullSafe(F.col("c.campaign")), "left"
-    ).select(
-        F.col("s.campaign").alias("campaign"),
-        "spend",
-        F.coalesce(F.col("credited_conversions"), F.lit(0)).cast("long").alias("credited_conversions"),
-    )
-    whole = per.agg(
-        F.lit(None).cast("string").alias("campaign"),
-        F.sum("spend").alias("spend"),
-        F.sum("credited_conversions").cast("long").alias("credited_conversions"),
+    both = (
+        spend_rows.unionByName(credit_rows)
+        .rollup("campaign")
+        .agg(F.sum("spend").alias("spend"), F.sum("credit").cast("long").alias("credited_conversions"))
     )
-    both = per.unionByName(whole)
     revenue = F.col("credited_conversions") * float(value_per_conversion)
     r = ratio(revenue, "spend")
     return both.select(
@@ -375,13 +368,18 @@ def budget_allocation(
     card = campaign_attribution_scorecard(silver, grain).select(
         "campaign", "spend", F.col(f"{model}_credit").alias("credited_conversions")
     )
-    totals = card.agg(
-        F.sum("spend").alias("total_spend"), F.sum("credited_conversions").alias("total_credit")
+    # Totals over the campaign table (one row per campaign) by a window,
+    # so the per-campaign plan is not computed a second time.
+    everything = Window.partitionBy()
+    card = card.select(
+        "*",
+        F.sum("spend").over(everything).alias("total_spend"),
+        F.sum("credited_conversions").over(everything).alias("total_credit"),
     )
     spend_share = ratio("spend", "total_spend")
     credit_share = F.coalesce(ratio("credited_conversions", "total_credit"), spend_share)
     proposed = F.col("total_spend") * ((1.0 - step) * spend_share + step * credit_share)
-    out = card.crossJoin(F.broadcast(totals)).select(
+    out = card.select(
         "campaign",
         "spend",
         F.lit(model).alias("model"),

@@ -8,7 +8,7 @@ group it again into a handful of buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.columns import count_true, pct
@@ -145,10 +145,10 @@ def conversion_windows(silver: DataFrame) -> DataFrame:
     per = time_to_conversion(silver).groupBy(label.alias("time_window")).agg(
         F.count(F.lit(1)).alias("conversions")
     )
-    total = per.agg(F.sum("conversions").alias("all"))
+    # At most six rows: the grand total is a window over them.
+    per = per.withColumn("all", F.sum("conversions").over(Window.partitionBy()))
     return (
-        per.crossJoin(F.broadcast(total))
-        .select(
+        per.select(
             _label_rank(F.col("time_window"), TIME_WINDOWS).alias("rank"),
             "time_window",
             "conversions",
@@ -167,8 +167,9 @@ def campaign_diversity_effect(silver: DataFrame) -> DataFrame:
         .groupBy(bucket.alias("campaigns_seen"))
         .agg(F.count(F.lit(1)).alias("users"), count_true("converted").alias("converters"))
     )
-    total = per.agg(F.sum("converters").alias("all_converters"))
-    return per.crossJoin(F.broadcast(total)).select(
+    # At most four rows: the grand total is a window over them.
+    per = per.withColumn("all_converters", F.sum("converters").over(Window.partitionBy()))
+    return per.select(
         "campaigns_seen",
         "users",
         "converters",
