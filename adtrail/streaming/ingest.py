@@ -17,6 +17,7 @@ the whole table and stable when a batch is replayed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,21 +49,29 @@ def landed_line_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, bronze_dir: str, rejects_dir: str) -> None:
-    """Parse one micro-batch of landed lines and write it under its batch id."""
+    """Parse one micro-batch of landed lines and write it under its batch id.
+
+    The numbered lines are kept for the length of the batch (memory, then
+    disk), so the header check and the two writes read the new files once.
+    A lost cached block is recomputed from the batch's files.
+    """
     raw = batch.withColumn("row_id", F.monotonically_increasing_id())
-    lines = number_lines(raw)
-    check_headers(lines)
-    parsed = parse_lines(lines)
-    accepted = parsed.where(F.col("reason").isNull()).drop("reason")
-    numbered = assign_impression_ids(accepted).select(
-        F.col("file_path").alias("source_file"),
-        F.col("line_no").alias("source_line"),
-        (F.lit(batch_id * BATCH_ID_SHIFT) + F.col("impression_id")).alias("impression_id"),
-        *RAW_COLUMNS,
-    )
-    write_layer(numbered, f"{bronze_dir.rstrip('/')}/batch_id={batch_id}")
-    rejects = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason")
-    write_layer(rejects, f"{rejects_dir.rstrip('/')}/batch_id={batch_id}")
+    lines = number_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check_headers(lines)
+        parsed = parse_lines(lines)
+        accepted = parsed.where(F.col("reason").isNull()).drop("reason")
+        numbered = assign_impression_ids(accepted).select(
+            F.col("file_path").alias("source_file"),
+            F.col("line_no").alias("source_line"),
+            (F.lit(batch_id * BATCH_ID_SHIFT) + F.col("impression_id")).alias("impression_id"),
+            *RAW_COLUMNS,
+        )
+        write_layer(numbered, f"{bronze_dir.rstrip('/')}/batch_id={batch_id}")
+        rejects = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason")
+        write_layer(rejects, f"{rejects_dir.rstrip('/')}/batch_id={batch_id}")
+    finally:
+        lines.unpersist()
 
 
 def start_bronze_ingest(
