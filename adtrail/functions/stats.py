@@ -1,8 +1,9 @@
 """Distribution summaries, equal-width histograms and top-k ranking.
 
 All of them reduce data with distributed aggregates first; the only
-unpartitioned steps run on a handful of rows (one summary row, ``bins``
-bin rows or ``k`` ranked rows), never on the input.
+unpartitioned steps run on a handful of rows (one summary row used as a
+scalar subquery, ``bins`` bin rows or ``k`` ranked rows), never on the
+input.
 """
 
 from __future__ import annotations
@@ -71,34 +72,25 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     gives one bin with start = end; no values give no rows.
     """
     vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    # One summary row: bounded, so it is safe to broadcast.
-    rng = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).where(F.col("lo").isNotNull())
-    rng = rng.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
+    # The range is one aggregate row, used as scalar subqueries.
+    rng = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    lo = rng.select("lo").scalar()
+    w = rng.select(((F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("w")).scalar()
     counted = (
-        vals.crossJoin(F.broadcast(rng))
-        .select(
-            F.when(F.col("w") > 0, _bin_of(F.col("v"), F.col("lo"), F.col("w"), bins))
-            .otherwise(F.lit(1))
-            .alias("bin")
-        )
+        vals.select(F.when(w > 0, _bin_of(F.col("v"), lo, w, bins)).otherwise(F.lit(1)).alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    grid = rng.select(
-        "lo",
-        "w",
-        F.explode(
-            F.when(F.col("w") > 0, F.sequence(F.lit(1), F.lit(bins))).otherwise(F.array(F.lit(1)))
-        ).alias("bin"),
+    grid = (
+        df.sparkSession.range(1, bins + 1)
+        .select(F.col("id").cast("int").alias("bin"))
+        .where(lo.isNotNull() & ((w > 0) | (F.col("bin") == 1)))
     )
-    return (
-        grid.join(F.broadcast(counted), "bin", "left")
-        .select(
-            F.col("bin").cast("int").alias("bin"),
-            (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("bin_start"),
-            (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_end"),
-            F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-        )
+    return grid.join(F.broadcast(counted), "bin", "left").select(
+        "bin",
+        (lo + (F.col("bin") - 1) * w).alias("bin_start"),
+        (lo + F.col("bin") * w).alias("bin_end"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
     )
 
 

@@ -196,8 +196,12 @@ def attribution_readiness(silver: DataFrame, limit: float = 5.0) -> DataFrame:
         count_true("converted").alias("converters"),
         count_true(F.col("converted") & (F.col("touchpoints") == 1)).alias("single_converters"),
     )
-    clickless_pct = pct("clickless", "conversions")
-    return per_conv.crossJoin(per_user).select(
+    # Both sides are single aggregate rows; the conversion figures join the
+    # user figures as scalar subqueries.
+    clickless_pct = pct(
+        per_conv.select("clickless").scalar(), per_conv.select("conversions").scalar()
+    )
+    return per_user.select(
         clickless_pct.alias("pct_conversions_without_click"),
         (clickless_pct > limit).alias("many_clickless"),
         pct("single_users", "users").alias("pct_single_touch_users"),

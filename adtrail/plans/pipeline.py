@@ -84,9 +84,8 @@ def run_pipeline_from_lines(
     print(message)
     log.info(message)
 
-    paths_row = spark.createDataFrame([tuple(locations.values())], list(locations.keys()))
     saved = spark.read.schema(report.schema).json(locations["report_path"])
-    return paths_row.crossJoin(saved)
+    return saved.select(*[F.lit(v).alias(k) for k, v in locations.items()], *report.columns)
 
 
 def run_pipeline(spark: SparkSession, landing_root: str, out_dir: str, sep: str = "\t") -> DataFrame:
