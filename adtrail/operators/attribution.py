@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.columns import count_true, pct, ratio
+from adtrail.operators.hot_keys import touch_key
 from adtrail.schemas import CREDIT_COLUMNS
 
 MODELS = ["first_touch", "last_touch", "linear", "shapley"]
@@ -58,18 +59,10 @@ def journey_touches(silver: DataFrame, grain: str = "conversion") -> DataFrame:
     raise ValueError(f"unknown grain {grain!r}; use 'conversion' or 'user'")
 
 
-def _touch_key() -> Column:
-    return F.struct(
-        F.col("timestamp").isNull().alias("a"),
-        F.col("timestamp").alias("b"),
-        F.col("impression_id").alias("c"),
-    )
-
-
 def credit_context(touches: DataFrame) -> DataFrame:
     """Each touch with its journey's n, k, first and last touch keys and the
     number m of its campaign's touches in the journey."""
-    t = touches.withColumn("_key", _touch_key())
+    t = touches.withColumn("_key", touch_key())
     per_campaign = t.groupBy("journey_id", "campaign").agg(
         F.count(F.lit(1)).alias("m"),
         F.min("_key").alias("_first_c"),

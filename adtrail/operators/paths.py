@@ -22,6 +22,7 @@ from adtrail.operators.hot_keys import (
     DEFAULT_CHUNK_ROWS,
     DEFAULT_HOT_ROWS,
     find_hot_keys,
+    touch_key,
     with_chunks,
 )
 
@@ -166,14 +167,6 @@ def attribution_by_path_length(silver: DataFrame) -> DataFrame:
     )
 
 
-def _touch_key():
-    return F.struct(
-        F.col("timestamp").isNull().alias("a"),
-        F.col("timestamp").alias("b"),
-        F.col("impression_id").alias("c"),
-    )
-
-
 def attribution_by_touch_position(silver: DataFrame) -> DataFrame:
     """Platform credit rate of the first, middle and last converting touches
     of users with more than one such touch.
@@ -183,7 +176,7 @@ def attribution_by_touch_position(silver: DataFrame) -> DataFrame:
     NULL-safe key so the NULL uid is one user.
     """
     rows = silver.where(F.col("conversion_id").isNotNull()).select(
-        "uid", "attribution", _touch_key().alias("k")
+        "uid", "attribution", touch_key().alias("k")
     )
     ends = (
         rows.groupBy("uid")
