@@ -94,9 +94,11 @@ def campaign_touchpoints(
     base = silver.select(*TOUCHPOINT_BASE_COLUMNS, "conversion_timestamp")
     hot_keys = find_hot_keys(base, "uid", hot_rows, chunk_rows)
     if hot_keys is None:
+        # Nothing is joined back, so the plain uid column (NULL uid one
+        # partition) can key the windows.
         rows = base.select(
             "*",
-            F.struct(F.col("uid").alias("v")).alias("_key"),
+            F.col("uid").alias("_key"),
             F.lit(0).cast("long").alias("_chunk"),
             F.lit(False).alias("_is_hot"),
         )

@@ -41,6 +41,7 @@ def test_touchpoints_take_one_shuffle(spark, mid_dir):
     plan = plan_text(touchpoints.campaign_touchpoints(jobs.silver(spark, mid_dir)))
     shuffles = exchanges(plan)
     assert len(shuffles) == 1 and shuffles[0].startswith("hashpartitioning(_key")
+    assert "struct(" not in shuffles[0]
 
 
 def test_silver_is_one_pass_with_pushed_filter(spark, mid_dir):
