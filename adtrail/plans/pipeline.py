@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators import analysis, bronze as bronze_ops, cleaning, eda, journeys, paths, quality, touchpoints
+from adtrail.operators.hot_keys import find_hot_keys
 from adtrail.sources.landed import list_landed_files, read_landed_lines
-from adtrail.sources.layers import write_layer, write_report
+from adtrail.sources.layers import write_bucketed_layer, write_layer, write_report
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +54,25 @@ def read_raw_impressions(spark: SparkSession, path: str, sep: str = "\t") -> Dat
     return table
 
 
+def write_silver(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame:
+    """Write silver at ``path`` and return it for the gold builds.
+
+    Both gold tables group or window silver by ``uid``. When no user is hot
+    (see ``hot_keys``), silver is written bucketed on ``uid`` so the two
+    builds read that partitioning from the files instead of shuffling
+    silver twice. With a hot user, bucketing would send all its rows to one
+    writer, so silver is written plain and the gold builds split the user.
+    """
+    silver = cleaning.clean_impressions(bronze)
+    if find_hot_keys(silver, "uid") is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return write_bucketed_layer(
+            silver, path, "uid", buckets, sort_by=["uid", "timestamp", "impression_id"]
+        )
+    write_layer(silver, path)
+    return spark.read.parquet(path)
+
+
 def run_pipeline_from_lines(
     spark: SparkSession, lines: DataFrame, files: DataFrame, out_dir: str, sep: str = "\t"
 ) -> DataFrame:
@@ -74,8 +94,7 @@ def run_pipeline_from_lines(
     bronze = spark.read.parquet(locations["bronze_path"])
     report = quality.quality_report(bronze)
     write_report(report, locations["report_path"])
-    write_layer(cleaning.clean_impressions(bronze), locations["silver_path"])
-    silver = spark.read.parquet(locations["silver_path"])
+    silver = write_silver(spark, bronze, locations["silver_path"])
     write_layer(journeys.user_journeys(silver), locations["user_journeys_path"])
     write_layer(touchpoints.campaign_touchpoints(silver), locations["campaign_touchpoints_path"])
 
