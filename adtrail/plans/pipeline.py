@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators import analysis, bronze as bronze_ops, cleaning, eda, journeys, paths, quality, touchpoints
-from adtrail.operators.hot_keys import find_hot_keys
+from adtrail.operators.hot_keys import DEFAULT_HOT_ROWS, find_hot_keys
 from adtrail.sources.landed import list_landed_files, read_landed_lines
 from adtrail.sources.layers import write_bucketed_layer, write_layer, write_report
 
@@ -54,7 +54,9 @@ def read_raw_impressions(spark: SparkSession, path: str, sep: str = "\t") -> Dat
     return table
 
 
-def write_silver(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame:
+def write_silver(
+    spark: SparkSession, bronze: DataFrame, path: str, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
     """Write silver at ``path`` and return it for the gold builds.
 
     Both gold tables group or window silver by ``uid``. When no user is hot
@@ -64,7 +66,7 @@ def write_silver(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame
     writer, so silver is written plain and the gold builds split the user.
     """
     silver = cleaning.clean_impressions(bronze)
-    if find_hot_keys(silver, "uid") is None:
+    if find_hot_keys(silver, "uid", hot_rows) is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         return write_bucketed_layer(
             silver, path, "uid", buckets, sort_by=["uid", "timestamp", "impression_id"]
@@ -74,13 +76,20 @@ def write_silver(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame
 
 
 def run_pipeline_from_lines(
-    spark: SparkSession, lines: DataFrame, files: DataFrame, out_dir: str, sep: str = "\t"
+    spark: SparkSession,
+    lines: DataFrame,
+    files: DataFrame,
+    out_dir: str,
+    sep: str = "\t",
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Bronze, quality report, silver, user journeys and touchpoints.
 
     Returns one row: the five written locations and the twelve report
     metrics. A report showing problems does not stop the run; a failed
     load or header check does. The attributed share is printed at the end.
+    ``hot_rows`` is the journey size above which a user is split (see
+    ``hot_keys``).
     """
     out = out_dir.rstrip("/")
     locations = {
@@ -94,9 +103,11 @@ def run_pipeline_from_lines(
     bronze = spark.read.parquet(locations["bronze_path"])
     report = quality.quality_report(bronze)
     write_report(report, locations["report_path"])
-    silver = write_silver(spark, bronze, locations["silver_path"])
-    write_layer(journeys.user_journeys(silver), locations["user_journeys_path"])
-    write_layer(touchpoints.campaign_touchpoints(silver), locations["campaign_touchpoints_path"])
+    silver = write_silver(spark, bronze, locations["silver_path"], hot_rows)
+    write_layer(journeys.user_journeys(silver, hot_rows), locations["user_journeys_path"])
+    write_layer(
+        touchpoints.campaign_touchpoints(silver, hot_rows), locations["campaign_touchpoints_path"]
+    )
 
     share = quality.attributed_share(bronze).first()
     message = f"attributed share of conversions: {share['attributed_share']}"

@@ -58,13 +58,15 @@ def _same(rows_a, rows_b, key_index: int) -> None:
         assert all(_close(p, q) for p, q in zip(x, y)), (x, y)
 
 
-def test_batch_run_layers_equal_their_definitions(spark, mid_dir):
+@pytest.mark.parametrize("hot_rows", [1_000_000, 10])
+def test_batch_run_layers_equal_their_definitions(spark, mid_dir, hot_rows):
     out = tempfile.mkdtemp(prefix="adtrail-run-")
     row = pipeline.run_pipeline_from_lines(
         spark,
         read_table(spark, mid_dir, "log_lines"),
         read_table(spark, mid_dir, "log_files"),
         out,
+        hot_rows=hot_rows,
     ).first()
     bronze = row["bronze_path"]
     assert len({row[c] for c in row.asDict() if c.endswith("_path")}) == 5
