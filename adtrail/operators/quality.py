@@ -97,12 +97,13 @@ def quality_report_extended(bronze: DataFrame) -> DataFrame:
     )
 
 
-def approx_quality_report(bronze: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_quality_report(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
     """The report's distinct counts as HyperLogLog++ estimates.
 
-    ``approx_count_distinct`` keeps a fixed-size sketch per task and merges
-    sketches, so memory does not grow with the data. The default relative
-    standard deviation of 2% keeps estimates well inside a 5% error band.
+    ``approx_count_distinct`` keeps a fixed-size sketch per task (16k
+    registers at the default) and merges sketches, so memory does not grow
+    with the data. A relative standard deviation of 1% puts a 5% error at
+    five standard deviations; small counts are exact (sparse mode).
     """
     return bronze.agg(
         F.count(F.lit(1)).alias("total_rows"),

@@ -32,14 +32,21 @@ BATCH_ID_SHIFT = 1 << 40
 INGEST_COLUMNS = ["source_file", "source_line", "impression_id"] + RAW_COLUMNS
 
 
-def landed_line_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Streaming lines of the ``.tsv`` files under ``landing_dir``."""
-    return (
+def landed_line_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streaming lines of the ``.tsv`` files under ``landing_dir``, oldest
+    first; ``max_files_per_trigger`` bounds one micro-batch after a backlog."""
+    reader = (
         spark.readStream.format("text")
         .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.tsv")
-        .load(landing_dir)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    return (
+        reader.load(landing_dir)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -82,10 +89,12 @@ def start_bronze_ingest(
     checkpoint_dir: str,
     available_now: bool = False,
     processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
-    """Start the ingest stream; ``available_now`` processes what has landed and stops."""
+    """Start the ingest stream; ``available_now`` processes what has landed
+    (in batches of at most ``max_files_per_trigger`` files) and stops."""
     writer = (
-        landed_line_stream(spark, landing_dir)
+        landed_line_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(
             lambda df, bid: ingest_batch(df, bid, bronze_dir, rejects_dir)
         )
