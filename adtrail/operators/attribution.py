@@ -167,18 +167,23 @@ def model_credit(silver: DataFrame, model: str, grain: str = "conversion") -> Da
 
 
 def first_touch_attribution(silver: DataFrame, grain: str = "conversion") -> DataFrame:
+    """First-touch model: each journey's whole credit goes to its earliest touch."""
     return model_credit(silver, "first_touch", grain)
 
 
 def last_touch_attribution(silver: DataFrame, grain: str = "conversion") -> DataFrame:
+    """Last-touch model: each journey's whole credit goes to its latest touch."""
     return model_credit(silver, "last_touch", grain)
 
 
 def linear_attribution(silver: DataFrame, grain: str = "conversion") -> DataFrame:
+    """Linear model: 1/n of the credit to each of a journey's n touches."""
     return model_credit(silver, "linear", grain)
 
 
 def shapley_attribution(silver: DataFrame, grain: str = "conversion") -> DataFrame:
+    """Shapley model: each of a journey's k distinct campaigns gets 1/k,
+    split evenly over that campaign's m touches (1/(k*m) per touch)."""
     return model_credit(silver, "shapley", grain)
 
 

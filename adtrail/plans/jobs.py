@@ -47,24 +47,20 @@ def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(report.schema).json(path)
 
 
-def attributed_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.attributed_share(impressions(spark, data_dir))
-
-
-def quality_report_extended(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_report_extended(impressions(spark, data_dir))
-
-
-def approx_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.approx_quality_report(impressions(spark, data_dir))
-
+def _on_bronze(op):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return op(impressions(spark, data_dir))
 
-def conversion_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.conversion_integrity(impressions(spark, data_dir))
+    job.__name__ = op.__name__
+    job.__doc__ = op.__doc__
+    return job
 
 
-def deduplicate_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.deduplicate(impressions(spark, data_dir))
+attributed_share = _on_bronze(quality.attributed_share)
+quality_report_extended = _on_bronze(quality.quality_report_extended)
+approx_quality_report = _on_bronze(quality.approx_quality_report)
+conversion_integrity = _on_bronze(quality.conversion_integrity)
+deduplicate_impressions = _on_bronze(cleaning.deduplicate)
 
 
 # --- silver and gold layers --------------------------------------------------
@@ -76,10 +72,6 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def floor_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.floor_time_buckets(silver(spark, data_dir))
-
-
 def build_user_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the user journeys table and return its rows."""
     table = journeys.user_journeys(silver(spark, data_dir))
@@ -94,22 +86,7 @@ def build_campaign_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# --- silver checks -----------------------------------------------------------
-
-
-def consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.consistency_checks(silver(spark, data_dir))
-
-
-def low_volume_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.low_volume_campaigns(silver(spark, data_dir))
-
-
-def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.missing_days(silver(spark, data_dir))
-
-
-# --- silver analyses ---------------------------------------------------------
+# --- silver checks and analyses ----------------------------------------------
 # Each job applies one operator to silver rows derived from bronze.
 
 
@@ -122,6 +99,11 @@ def _on_silver(op):
     return job
 
 
+floor_time_buckets = _on_silver(cleaning.floor_time_buckets)
+consistency_checks = _on_silver(quality.consistency_checks)
+low_volume_campaigns = _on_silver(quality.low_volume_campaigns)
+missing_days = _on_silver(quality.missing_days)
+
 cpo_by_row_type = _on_silver(analysis.cpo_by_row_type)
 cpa_vs_cpo = _on_silver(analysis.cpa_vs_cpo)
 dataset_overview = _on_silver(analysis.dataset_overview)
