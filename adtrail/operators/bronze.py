@@ -164,25 +164,38 @@ def assign_impression_ids(
     ).drop("_block", "_pos", "_offset")
 
 
-def bronze_from_lines(
-    lines: DataFrame,
-    files: DataFrame,
-    block_lines: int = DEFAULT_BLOCK_LINES,
-    sep: str = "\t",
-) -> tuple[DataFrame, DataFrame]:
-    """Bronze rows and rejected lines from landed lines and the file listing.
+def parsed_data_lines(lines: DataFrame, files: DataFrame, sep: str = "\t") -> DataFrame:
+    """The data files' lines, parsed, after the file choice and header check.
 
     Runs the data-file choice and the header check eagerly (they must stop
-    the load); parsing and numbering stay lazy. Returns ``(bronze,
-    rejects)``: bronze has the 23 bronze columns, rejects has
-    ``file_path, line_no, reason``. ``sep`` is the field delimiter (tab
-    for delivered logs; ``","`` reads comma-separated exports).
+    the load); parsing stays lazy. Columns as in ``parse_lines``.
     """
     chosen = data_file_paths(files)
     data_lines = lines.join(chosen, "file_path", "left_semi")
     check_headers(data_lines, sep)
-    parsed = parse_lines(data_lines, sep)
+    return parse_lines(data_lines, sep)
+
+
+def split_parsed(
+    parsed: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES
+) -> tuple[DataFrame, DataFrame]:
+    """Bronze rows (numbered) and rejected lines from parsed lines."""
     accepted = parsed.where(F.col("reason").isNull()).drop("reason")
     bronze = assign_impression_ids(accepted, block_lines).select(*BRONZE_COLUMNS)
     rejects = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason")
     return bronze, rejects
+
+
+def bronze_from_lines(
+    lines: DataFrame,
+    files: DataFrame,
+    block_lines: int = DEFAULT_BLOCK_LINES,
+    sep: str = "\t",
+) -> tuple[DataFrame, DataFrame]:
+    """Bronze rows and rejected lines from landed lines and the file listing.
+
+    Returns ``(bronze, rejects)``: bronze has the 23 bronze columns, rejects
+    has ``file_path, line_no, reason``. ``sep`` is the field delimiter (tab
+    for delivered logs; ``","`` reads comma-separated exports).
+    """
+    return split_parsed(parsed_data_lines(lines, files, sep), block_lines)

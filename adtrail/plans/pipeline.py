@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +34,18 @@ def load_bronze(
     """Landed lines to bronze at ``bronze_path``; rejected lines go to
     ``rejects_path`` with file, line number and reason. Returns the bronze path.
 
-    Raises when no data file is listed or a header is wrong.
+    Raises when no data file is listed or a header is wrong. The parsed
+    lines are kept (memory, then executor disk) while both outputs are
+    written, so every line is read and split once; a lost block is
+    recomputed from the source.
     """
-    table, rejects = bronze_ops.bronze_from_lines(lines, files, block_lines, sep)
-    write_layer(table, bronze_path)
-    write_layer(rejects, rejects_path)
+    parsed = bronze_ops.parsed_data_lines(lines, files, sep).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table, rejects = bronze_ops.split_parsed(parsed, block_lines)
+        write_layer(table, bronze_path)
+        write_layer(rejects, rejects_path)
+    finally:
+        parsed.unpersist()
     return bronze_path
 
 
