@@ -22,8 +22,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.sources.layers import materialize
+
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_CHUNK_ROWS = 200_000
+# Hot-key tables up to this many keys (a few megabytes) are broadcast;
+# larger ones are joined with a shuffle.
+MAX_BROADCAST_HOT_KEYS = 100_000
 
 
 def hot_key_chunking(
@@ -57,11 +62,17 @@ def find_hot_keys(
 ) -> DataFrame | None:
     """The hot-key table, or None when no key has more than ``hot_rows`` rows.
 
-    Runs one small job (the per-key count) so callers can keep the plain,
-    single-exchange plan when nothing needs splitting.
+    The table is computed once and stored in the shared work folder, so
+    every branch of a plan reuses it and the planner knows its size. It is
+    counted, and marked for broadcast only when it holds at most
+    ``MAX_BROADCAST_HOT_KEYS`` keys; a larger one is joined with a shuffle.
+    Callers keep their plain, single-exchange plan when it is empty.
     """
-    hot = hot_key_chunking(df, key, hot_rows, chunk_rows)
-    return None if hot.isEmpty() else hot
+    hot = materialize(hot_key_chunking(df, key, hot_rows, chunk_rows), "hot_keys")
+    n = hot.count()
+    if n == 0:
+        return None
+    return F.broadcast(hot) if n <= MAX_BROADCAST_HOT_KEYS else hot
 
 
 def with_chunks(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
 }
 
 
+LOCAL_HEAP = "8g"
+
+
 def build_session(master: str | None = None, app_name: str = "adtrail", **conf: str) -> SparkSession:
     """Get or create a session with the recommended settings plus ``conf``.
 
@@ -26,8 +29,13 @@ def build_session(master: str | None = None, app_name: str = "adtrail", **conf:
     and ``spark.sql.files.maxPartitionBytes`` to the input.
     """
     b = SparkSession.builder.appName(app_name)
+    settings = {**RECOMMENDED_CONF, **{k.replace("__", "."): v for k, v in conf.items()}}
     if master:
         b = b.master(master)
-    for k, v in {**RECOMMENDED_CONF, **conf}.items():
-        b = b.config(k.replace("__", "."), v)
+        if master.startswith("local"):
+            # In local mode every task runs in the driver JVM; Spark's 1 GB
+            # default heap is far below what one executor gets on a cluster.
+            settings.setdefault("spark.driver.memory", LOCAL_HEAP)
+    for k, v in settings.items():
+        b = b.config(k, v)
     return b.getOrCreate()
