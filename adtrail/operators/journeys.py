@@ -56,10 +56,16 @@ def _clicks(seq: Column) -> Column:
 
 
 def _gaps(seq: Column, first_gap: Column) -> Column:
-    """Seconds since the previous touch; ``first_gap`` for the first element."""
+    """Seconds since the previous touch; ``first_gap`` for the first element.
+
+    Every touch gets an entry: a gap that cannot be measured (a missing
+    timestamp on either side) is 0.
+    """
     return F.transform(
         seq,
-        lambda x, i: F.when(i == 0, first_gap).otherwise(x["ts"] - F.get(seq, i - 1)["ts"]),
+        lambda x, i: F.when(i == 0, first_gap).otherwise(
+            F.coalesce(x["ts"] - F.get(seq, i - 1)["ts"], F.lit(0).cast("long"))
+        ),
     ).cast("array<string>")
 
 
@@ -150,7 +156,9 @@ def _chunked_journeys(rows: DataFrame) -> DataFrame:
         lambda p, i: F.concat_ws(
             SEP,
             F.when(i == 0, F.lit("0")).otherwise(
-                (p["first_ts"] - F.get(ps, i - 1)["last_ts"]).cast("string")
+                F.coalesce(p["first_ts"] - F.get(ps, i - 1)["last_ts"], F.lit(0).cast("long")).cast(
+                    "string"
+                )
             ),
             p["inner_gaps"],
         ),
