@@ -47,14 +47,15 @@ def _close(a, b) -> bool:
 def assert_same_rows(df, sql: str, folder: str, keys: list[str] | None = None) -> int:
     """Assert equal column names and equal multisets of rows; returns the row count.
 
-    Rows are matched after sorting on ``keys`` (all columns when None);
+    Rows are matched after sorting on ``keys``, then on all columns;
     doubles compare with a relative tolerance of 1e-9.
     """
     cols, expected = duckdb_rows(sql, folder)
     assert df.columns == cols, f"columns differ:\n{df.columns}\n{cols}"
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
-    idx = [cols.index(k) for k in keys] if keys else list(range(len(cols)))
+    # Sort on the key columns, then on the whole row to break ties.
+    idx = ([cols.index(k) for k in keys] if keys else []) + list(range(len(cols)))
 
     def key(r):
         return _sort_key([r[i] for i in idx])
