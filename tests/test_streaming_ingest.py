@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from adtrail.operators.bronze_sql import LOADED_BRONZE_SQL
@@ -15,7 +16,7 @@ from tests.compare import duckdb_rows
 from tests.landing import write_landing
 
 
-def _run(spark, landing, out):
+def _run(spark, landing, out, per_batch=1000):
     q = start_bronze_ingest(
         spark,
         landing,
@@ -23,11 +24,13 @@ def _run(spark, landing, out):
         os.path.join(out, "rejects"),
         os.path.join(out, "checkpoint"),
         available_now=True,
+        max_files_per_trigger=per_batch,
     )
     q.awaitTermination()
 
 
-def test_ingest_survives_restarts_and_a_lost_commit(spark, mid_dir):
+@pytest.mark.parametrize("per_batch", [1000, 1])
+def test_ingest_survives_restarts_and_a_lost_commit(spark, mid_dir, per_batch):
     lines = read_table(spark, mid_dir, "log_lines")
     tsv = sorted(r[0] for r in lines.select("file_path").distinct().collect() if r[0].endswith(".tsv"))
     assert len(tsv) >= 2
@@ -35,10 +38,10 @@ def test_ingest_survives_restarts_and_a_lost_commit(spark, mid_dir):
     landing, out = os.path.join(root, "landing_root"), os.path.join(root, "out")
 
     write_landing(lines.where(F.col("file_path") == tsv[0]), landing)
-    _run(spark, landing, out)
+    _run(spark, landing, out, per_batch)
     for p in tsv[1:]:
         write_landing(lines.where(F.col("file_path") == p), landing)
-    _run(spark, landing, out)
+    _run(spark, landing, out, per_batch)
 
     # Drop the last commit marker: the batch wrote its output, but the
     # stream must treat it as unfinished and replay it on restart.
@@ -48,7 +51,7 @@ def test_ingest_survives_restarts_and_a_lost_commit(spark, mid_dir):
     crc = os.path.join(commits, f".{last}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    _run(spark, landing, out)
+    _run(spark, landing, out, per_batch)
 
     got = read_ingested_bronze(spark, os.path.join(out, "bronze"))
     rows = got.select(
