@@ -26,6 +26,8 @@ from adtrail.sources.layers import materialize
 
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_CHUNK_ROWS = 200_000
+# Pass as ``hot_keys`` to have an operator find the hot keys itself.
+DETECT = "detect"
 # Hot-key tables up to this many keys (a few megabytes) are broadcast;
 # larger ones are joined with a shuffle.
 MAX_BROADCAST_HOT_KEYS = 100_000
@@ -75,6 +77,16 @@ def find_hot_keys(
     return F.broadcast(hot) if n <= MAX_BROADCAST_HOT_KEYS else hot
 
 
+def resolve_hot_keys(
+    df: DataFrame, key: str, hot_keys, hot_rows: int, chunk_rows: int
+) -> DataFrame | None:
+    """``hot_keys`` as given (a table, or None for none), or found when it
+    is ``DETECT``."""
+    if isinstance(hot_keys, str) and hot_keys == DETECT:
+        return find_hot_keys(df, key, hot_rows, chunk_rows)
+    return hot_keys
+
+
 def with_chunks(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     """Add ``_key``, ``_chunk`` (0 for ordinary keys) and ``_is_hot`` to every row.
 

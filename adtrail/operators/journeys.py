@@ -23,7 +23,8 @@ from adtrail.functions.columns import join_non_null, ordered_touch
 from adtrail.operators.hot_keys import (
     DEFAULT_CHUNK_ROWS,
     DEFAULT_HOT_ROWS,
-    find_hot_keys,
+    DETECT,
+    resolve_hot_keys,
     with_chunks,
 )
 from adtrail.schemas import USER_JOURNEY_COLUMNS
@@ -179,8 +180,13 @@ def user_journeys(
     silver: DataFrame,
     hot_rows: int = DEFAULT_HOT_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    hot_keys=DETECT,
 ) -> DataFrame:
-    """The 25-column user journeys table from silver rows."""
+    """The 25-column user journeys table from silver rows.
+
+    ``hot_keys`` is a hot-user table already found for these rows (or None
+    when there is none); by default the users are counted here.
+    """
     cols = [
         "uid",
         "timestamp",
@@ -198,7 +204,7 @@ def user_journeys(
         "conversion_id",
     ]
     base = silver.select(*cols)
-    hot_keys = find_hot_keys(base, "uid", hot_rows, chunk_rows)
+    hot_keys = resolve_hot_keys(base, "uid", hot_keys, hot_rows, chunk_rows)
     if hot_keys is None:
         return _finish(_ordinary_journeys(base))
     rows = with_chunks(base, "uid", hot_keys)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from adtrail.operators.hot_keys import (
     DEFAULT_CHUNK_ROWS,
     DEFAULT_HOT_ROWS,
-    find_hot_keys,
+    DETECT,
+    resolve_hot_keys,
     touch_key,
     with_chunks,
 )
@@ -89,10 +90,15 @@ def campaign_touchpoints(
     silver: DataFrame,
     hot_rows: int = DEFAULT_HOT_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    hot_keys=DETECT,
 ) -> DataFrame:
-    """The 30-column touchpoints table: 17 silver columns and 13 derived."""
+    """The 30-column touchpoints table: 17 silver columns and 13 derived.
+
+    ``hot_keys`` is a hot-user table already found for these rows (or None
+    when there is none); by default the users are counted here.
+    """
     base = silver.select(*TOUCHPOINT_BASE_COLUMNS, "conversion_timestamp")
-    hot_keys = find_hot_keys(base, "uid", hot_rows, chunk_rows)
+    hot_keys = resolve_hot_keys(base, "uid", hot_keys, hot_rows, chunk_rows)
     if hot_keys is None:
         # Nothing is joined back, so the plain uid column (NULL uid one
         # partition) can key the windows.

@@ -64,23 +64,26 @@ def read_raw_impressions(spark: SparkSession, path: str, sep: str = "\t") -> Dat
 
 def write_silver(
     spark: SparkSession, bronze: DataFrame, path: str, hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
-    """Write silver at ``path`` and return it for the gold builds.
+) -> tuple[DataFrame, DataFrame | None]:
+    """Write silver at ``path``; return it and its hot-user table (or None).
 
     Both gold tables group or window silver by ``uid``. When no user is hot
     (see ``hot_keys``), silver is written bucketed on ``uid`` so the two
     builds read that partitioning from the files instead of shuffling
     silver twice. With a hot user, bucketing would send all its rows to one
     writer, so silver is written plain and the gold builds split the user.
+    The hot-user table is found once here and handed to both builds.
     """
     silver = cleaning.clean_impressions(bronze)
-    if find_hot_keys(silver, "uid", hot_rows) is None:
+    hot = find_hot_keys(silver, "uid", hot_rows)
+    if hot is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return write_bucketed_layer(
+        table = write_bucketed_layer(
             silver, path, "uid", buckets, sort_by=["uid", "timestamp", "impression_id"]
         )
+        return table, None
     write_layer(silver, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), hot
 
 
 def run_pipeline_from_lines(
@@ -111,10 +114,13 @@ def run_pipeline_from_lines(
     bronze = spark.read.parquet(locations["bronze_path"])
     report = quality.quality_report(bronze)
     write_report(report, locations["report_path"])
-    silver = write_silver(spark, bronze, locations["silver_path"], hot_rows)
-    write_layer(journeys.user_journeys(silver, hot_rows), locations["user_journeys_path"])
+    silver, hot = write_silver(spark, bronze, locations["silver_path"], hot_rows)
+    write_layer(
+        journeys.user_journeys(silver, hot_rows, hot_keys=hot), locations["user_journeys_path"]
+    )
     write_layer(
-        touchpoints.campaign_touchpoints(silver, hot_rows), locations["campaign_touchpoints_path"]
+        touchpoints.campaign_touchpoints(silver, hot_rows, hot_keys=hot),
+        locations["campaign_touchpoints_path"],
     )
 
     share = quality.attributed_share(bronze).first()
