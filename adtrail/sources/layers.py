@@ -82,7 +82,11 @@ def shared_work_dir(spark: SparkSession) -> str:
         val = conf.get(key, None)
         if val:
             return val.rstrip("/")
-    ckpt = spark.sparkContext.getCheckpointDir()
+    try:
+        ckpt = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a SparkContext handle (Spark Connect) skip this.
+        ckpt = None
     if ckpt:
         return ckpt.rstrip("/")
     return conf.get("spark.sql.warehouse.dir").rstrip("/") + "/adtrail_work"
