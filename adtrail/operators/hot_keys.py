@@ -19,11 +19,10 @@ per key.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.sources.layers import materialize
-
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_CHUNK_ROWS = 200_000
 # Pass as ``hot_keys`` to have an operator find the hot keys itself.
@@ -64,15 +63,17 @@ def find_hot_keys(
 ) -> DataFrame | None:
     """The hot-key table, or None when no key has more than ``hot_rows`` rows.
 
-    The table is computed once and stored in the shared work folder, so
-    every branch of a plan reuses it and the planner knows its size. It is
-    counted, and marked for broadcast only when it holds at most
-    ``MAX_BROADCAST_HOT_KEYS`` keys; a larger one is joined with a shuffle.
-    Callers keep their plain, single-exchange plan when it is empty.
+    The table is computed once and kept (memory, then disk; a lost block is
+    recomputed), so every branch of a plan reuses it and the planner knows
+    its exact size. It is counted, and marked for broadcast only when it
+    holds at most ``MAX_BROADCAST_HOT_KEYS`` keys; a larger one is joined
+    with a shuffle. When it is empty it is released at once and callers
+    keep their plain, single-exchange plan.
     """
-    hot = materialize(hot_key_chunking(df, key, hot_rows, chunk_rows), "hot_keys")
+    hot = hot_key_chunking(df, key, hot_rows, chunk_rows).persist(StorageLevel.MEMORY_AND_DISK)
     n = hot.count()
     if n == 0:
+        hot.unpersist()
         return None
     return F.broadcast(hot) if n <= MAX_BROADCAST_HOT_KEYS else hot
 

@@ -92,15 +92,6 @@ def shared_work_dir(spark: SparkSession) -> str:
     return conf.get("spark.sql.warehouse.dir").rstrip("/") + "/adtrail_work"
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
-    """Write a small intermediate result once to the shared work folder and
-    read it back: later plans reuse it instead of recomputing it, and the
-    planner sees its true size."""
-    spark = df.sparkSession
-    path = write_layer(df, new_run_dir(spark, job))
-    return spark.read.parquet(path)
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared work folder for one run of ``job``."""
     return f"{shared_work_dir(spark)}/{job}/{uuid.uuid4().hex}"
