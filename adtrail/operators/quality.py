@@ -213,3 +213,27 @@ def conversion_integrity(bronze: DataFrame) -> DataFrame:
         count_true(F.col("n_users") > 1).alias("ids_with_several_users"),
         count_true(F.col("n_times") > 1).alias("ids_with_several_times"),
     )
+
+
+def heavy_users(silver: DataFrame, share: float = 0.005) -> DataFrame:
+    """Users (NULL uid is one) holding more than ``share`` of all silver rows.
+
+    Automated traffic shows up here: a crawler has many impressions spread
+    over many days with almost no clicks or conversions. The per-user
+    counts combine map-side; the total is a scalar subquery.
+    """
+    total = silver.agg(F.count(F.lit(1))).scalar()
+    per = silver.groupBy("uid").agg(
+        F.count(F.lit(1)).alias("impressions"),
+        count_true("click").alias("clicks"),
+        count_true("conversion").alias("conversions"),
+        F.count_distinct("day_number").alias("days_active"),
+    )
+    return per.where(F.col("impressions") > F.lit(float(share)) * total).select(
+        "uid",
+        "impressions",
+        ratio("impressions", total).alias("share_of_impressions"),
+        "clicks",
+        "conversions",
+        "days_active",
+    )

@@ -101,3 +101,19 @@ SELECT
     (SELECT count(*) FROM per_id WHERE n_users > 1) AS ids_with_several_users,
     (SELECT count(*) FROM per_id WHERE n_times > 1) AS ids_with_several_times
 """
+
+HEAVY_USERS_SQL = with_silver(
+    """
+, per AS (
+    SELECT uid, count(*) AS impressions,
+           count(*) FILTER (WHERE click) AS clicks,
+           count(*) FILTER (WHERE conversion) AS conversions,
+           count(DISTINCT day_number) AS days_active
+    FROM silver GROUP BY uid
+), total AS (SELECT count(*) AS n FROM silver)
+SELECT uid, impressions, CAST(impressions AS DOUBLE) / n AS share_of_impressions,
+       clicks, conversions, days_active
+FROM per, total
+WHERE impressions > 0.005 * n
+"""
+)

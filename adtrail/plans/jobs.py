@@ -103,6 +103,7 @@ floor_time_buckets = _on_silver(cleaning.floor_time_buckets)
 consistency_checks = _on_silver(quality.consistency_checks)
 low_volume_campaigns = _on_silver(quality.low_volume_campaigns)
 missing_days = _on_silver(quality.missing_days)
+heavy_users = _on_silver(quality.heavy_users)
 
 cpo_by_row_type = _on_silver(analysis.cpo_by_row_type)
 cpa_vs_cpo = _on_silver(analysis.cpa_vs_cpo)

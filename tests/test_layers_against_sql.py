@@ -26,6 +26,7 @@ CASES = [
     ("low_volume_campaigns", quality_sql.LOW_VOLUME_CAMPAIGNS_SQL, None),
     ("missing_days", quality_sql.MISSING_DAYS_SQL, None),
     ("conversion_integrity", quality_sql.CONVERSION_INTEGRITY_SQL, None),
+    ("heavy_users", quality_sql.HEAVY_USERS_SQL, ["uid"]),
 ]
 
 
