@@ -15,7 +15,7 @@ from adtrail.llm.staging import stage
 from adtrail.llm.toxicity import learn, score_toxicity
 from adtrail.sources.layers import read_table
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 TOXIC_SCORE = 0.3
 
 

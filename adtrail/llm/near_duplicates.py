@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     crowded = banded.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct(order, "id")).alias("p")).where("n > 1")
     banded = stage(banded.join(crowded.select("band", F.col("p.id").alias("pivot")), "band"), "bands")
     profiles = stage(
-        leaders.join(banded.select("id").distinct(), "id", "left_semi").select("id", "n_shingles", "sketch"), "profiles"
+        leaders.join(banded.select("id").distinct(), "id", "left_semi").select("id", "n_shingles", "sketch", "bands"), "profiles"
     )
     texts = stage(docs.join(profiles.select("id"), "id", "left_semi").dropDuplicates(["id"]), "texts")
 
@@ -224,10 +224,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     )
     mixed = stage(labelled.join(mains, "band").join(profiles, "id"), "mixed")
     apart = mixed.where("root != main").alias("x")
+    shared = F.filter("x.bands", lambda band, i: band == F.get("y.bands", i))
     rest = (
         apart.join(mixed.alias("y"), F.col("x.band") == F.col("y.band"))
         .where("x.root != y.root AND (y.root = y.main OR x.id < y.id)")
-        .where(_alike("x", "y", percent))
+        .where(_alike("x", "y", percent) & (F.get(shared, F.lit(0)) == F.col("x.band")))  # once for each pair
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
     )

@@ -9,60 +9,66 @@ is then carried out on the pieces, each by its rank among those of its length.
 
 from __future__ import annotations
 
-import os
+import base64
+import re
+from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from adtrail.llm.staging import stage
 
 CAPACITY = 2048
+#: How the vocabulary splits text before merging bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Beyond so many different words, a task forgets the token ids that it remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 class WordTokenizer:
     """Token ids of a byte-level BPE vocabulary, remembered word by word.
 
-    The vocabulary's split pattern never joins a word with the single space
-    after it, so a text can be cut before each such space without changing its ids.
+    ``path`` is a file of base64-coded tokens and their ranks. The split
+    pattern never joins a word with the single space after it, so a text can be
+    cut before each such space without changing its ids. Special tokens'
+    strings in a text are ordinary text.
     """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.vocabulary = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, wanted: set[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words = list(wanted - self.known.keys())
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.vocabulary.encode_ordinary(text)).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = []
-        for text in texts:
-            first, *rest = text.split(" ")
-            words, gap = [first], ""
-            for word in rest:
-                # Runs of white space stay together with what stands around them.
-                if word and not gap and words[-1] and not words[-1][-1].isspace() and not word[0].isspace():
-                    words.append(" " + word)
-                else:
-                    words[-1] += " " + word
-            cut.append(words)
-        self._learn({w for words in cut for w in words})
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        cut = [_cut_at_single_spaces(text) for text in texts]
+        for word in {word for words in cut for word in words[1:]} - self.known.keys():
+            self.known[word] = self._ids(" " + word)
         known = self.known
         for words in cut:
-            yield b"".join([known[w] for w in words])
+            yield self._ids(words[0]) + b"".join([known[word] for word in words[1:]])
+
+
+def _cut_at_single_spaces(text: str) -> list[str]:
+    """Split at spaces that have no other white space beside them."""
+    words = text.split(" ")
+    if "" not in words and words == [word.strip() for word in words]:
+        return words
+    return _SINGLE_SPACE.split(text)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
