@@ -13,6 +13,7 @@ from adtrail.llm.packing import cut_into_pieces, place_pieces
 from adtrail.llm.repeats import remove_repeats
 from adtrail.llm.staging import stage
 from adtrail.llm.toxicity import learn, score_toxicity
+from adtrail.llm.vector_search import top_matches
 from adtrail.sources.layers import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
@@ -56,3 +57,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that every document loses to earlier copies of its passages, with a checksum of the rest."""
     kept = remove_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return top_matches(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
