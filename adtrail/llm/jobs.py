@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.llm.decontamination import benchmark_matches
+from adtrail.llm.main_text import extract_main_text
 from adtrail.llm.near_duplicates import near_duplicates
 from adtrail.llm.packing import cut_into_pieces, place_pieces
 from adtrail.llm.repeats import remove_repeats
@@ -62,3 +63,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return top_matches(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    found = extract_main_text(read_table(spark, data_dir, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
