@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail.llm.chat import repaired_chats
 from adtrail.llm.decontamination import benchmark_matches
+from adtrail.llm.licenses import license_notices
 from adtrail.llm.main_text import extract_main_text
 from adtrail.llm.near_duplicates import near_duplicates
 from adtrail.llm.packing import cut_into_pieces, place_pieces
@@ -69,3 +71,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length."""
     found = extract_main_text(read_table(spark, data_dir, "pages"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return license_notices(read_table(spark, data_dir, "documents"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in a legal order of turns, rendered turn by turn."""
+    return repaired_chats(read_table(spark, data_dir, "conversations"))
