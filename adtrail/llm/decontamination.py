@@ -75,7 +75,7 @@ def _pieces(items: list[tuple[int, list[str]]]) -> ahocorasick.Automaton:
 def _matches(words: list[str], items: list[tuple[int, list[str]]], automaton: ahocorasick.Automaton) -> dict[int, list[tuple[int, int, int]]]:
     """By item number: ``(first word, end, distance)`` of its copies among ``words``."""
     line = f" {' '.join(words)} "
-    hits = list(automaton.iter(line))
+    hits = list(automaton.iter(line)) if len(automaton) else []
     found: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
     if not hits:
         return found

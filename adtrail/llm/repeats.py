@@ -168,10 +168,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         windows.withColumn("place", F.rank().over(order)).where("place > 1")
         .groupBy("id", "text_key").agg(F.collect_list("w.starts").alias("later"))
     )
+    # Documents without a window to compare keep their place; only the others meet what was found.
+    columns = ["id", "text_key", "n_words", "text", "repeated"]
+    settled = located.where("size(starts) = 0").select(*columns, F.lit(None).cast("array<int>").alias("later"))
     same = (F.col("d.text_key") == F.col("l.text_key")) & F.col("d.id").eqNullSafe(F.col("l.id"))
+    compared = located.where("size(starts) > 0").alias("d").join(later.alias("l"), same, "left")
     return (
-        located.alias("d").join(later.alias("l"), same, "left")
-        .select("d.id", "d.text_key", "d.n_words", "d.text", "d.repeated", "l.later")
+        compared.select(*(f"d.{c}" for c in columns), "l.later").union(settled)
         .mapInArrow(_cut, "id long, text_key long, n_words long, n_removed long, text string")
         .withColumnRenamed("id", id_col)
     )

@@ -91,7 +91,7 @@ def fit(docs: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: floa
     rows = [place[d][place[d] >= 0] for d in docs]
     squares = np.full_like(weights, 1e-4)
     for _ in range(epochs):
-        for batch in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 200)):
+        for batch in np.array_split(rng.permutation(len(rows)), min(len(rows), max(40, len(rows) // 200))):
             at = np.concatenate([rows[i] for i in batch])
             doc = np.repeat(np.arange(len(batch)), [len(rows[i]) for i in batch])
             x = weights[at]
