@@ -55,7 +55,7 @@ def safe_corr(x: str | Column, y: str | Column) -> Column:
     sx = F.stddev_pop(xx)
     sy = F.stddev_pop(yy)
     return F.when(
-        (F.count(xx) >= 2) & (sx > 0) & (sy > 0), F.try_divide(cov, sx * sy)
+        (F.count(xx) >= 2) & (F.min(xx) < F.max(xx)) & (F.min(yy) < F.max(yy)), F.try_divide(cov, sx * sy)
     )
 
 

@@ -460,9 +460,10 @@ def spend_elasticity(silver: DataFrame) -> DataFrame:
         count_true(used).alias("days_used"),
         F.covar_pop(x, y).alias("_cov"),
         F.var_pop(x).alias("_var"),
+        (F.min(x) < F.max(x)).alias("_varies"),
     )
     slope = F.when(
-        (F.col("days_used") >= 2) & (F.col("_var") > 0), F.try_divide(F.col("_cov"), F.col("_var"))
+        (F.col("days_used") >= 2) & F.col("_varies"), F.try_divide(F.col("_cov"), F.col("_var"))
     )
     return per.select(
         "campaign",

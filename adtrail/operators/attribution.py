@@ -23,6 +23,8 @@ a skewed join partition.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -192,30 +194,57 @@ def attributed_conversions(silver: DataFrame, grain: str = "conversion") -> Data
     return all_model_credit(silver, grain).select(*CREDIT_COLUMNS)
 
 
+def _fractions_reach(parts: Column, k: Column, share: Fraction) -> Column:
+    """Whether the sum of ``clicks / m`` over ``parts`` is at least ``share * k``.
+
+    The sum is kept as one fraction of whole numbers. Only if these outgrow 38
+    digits do doubles decide.
+    """
+
+    def whole(c: Column) -> Column:
+        return c.try_cast("decimal(38,0)")
+
+    start = F.struct(whole(F.lit(0)).alias("top"), whole(F.lit(1)).alias("bottom"))
+    total = F.aggregate(
+        parts, start,
+        lambda t, p: F.struct(
+            whole(F.try_add(F.try_multiply(t["top"], whole(p["m"])), F.try_multiply(whole(p["clicks"]), t["bottom"]))).alias("top"),
+            whole(F.try_multiply(t["bottom"], whole(p["m"]))).alias("bottom"),
+        ),
+    )
+    exact = F.try_multiply(total["top"], whole(F.lit(share.denominator))) >= F.try_multiply(total["bottom"], whole(k * share.numerator))
+    near = F.aggregate(parts, F.lit(0.0), lambda t, p: t + p["clicks"] / p["m"]) >= k * float(share) - FRACTION_MARGIN
+    return F.coalesce(exact, near)
+
+
 def model_agreement(silver: DataFrame, threshold: float = 0.5, grain: str = "conversion") -> DataFrame:
     """Agreement of each model with the platform's own credit label.
 
     A journey is predicted attributed when its clicked touches hold at least
-    ``threshold`` of the credit; its label is any attributed touch. Credit
-    is summed per journey for all four models at once; only the per-journey
-    table is unpivoted to one row per model.
+    ``threshold`` of the credit, compared as whole-number fractions; its label
+    is any attributed touch.
     """
-    wide = wide_credit(silver, grain)
+    share = Fraction(threshold).limit_denominator(1000)
+    touches = credit_context(journey_touches(silver, grain))
     clicked = F.col("click")
-    per_journey = wide.groupBy("journey_id").agg(
+    # Touches of campaigns with equally many touches hold the same credit.
+    sizes = touches.groupBy("journey_id", "k", "n", "m").agg(
         F.coalesce(F.bool_or("attribution"), F.lit(False)).alias("label"),
-        *[
-            F.coalesce(F.sum(F.when(clicked, F.col(f"{m}_credit"))), F.lit(0.0)).alias(m)
-            for m in MODELS
-        ],
+        F.count_if(clicked).alias("clicks"),
+        F.coalesce(F.bool_or(clicked & (F.col("_key") == F.col("_first"))), F.lit(False)).alias("first_touch"),
+        F.coalesce(F.bool_or(clicked & (F.col("_key") == F.col("_last"))), F.lit(False)).alias("last_touch"),
+    )
+    per_journey = sizes.groupBy("journey_id", "k", "n").agg(
+        F.bool_or("label").alias("label"),
+        (F.bool_or("first_touch") | F.lit(share <= 0)).alias("first_touch"),
+        (F.bool_or("last_touch") | F.lit(share <= 0)).alias("last_touch"),
+        (F.sum("clicks") * share.denominator >= F.col("n") * share.numerator).alias("linear"),
+        _fractions_reach(F.collect_list(F.struct("clicks", "m")), F.col("k"), share).alias("shapley"),
     )
     per = per_journey.select(
-        "label",
-        F.explode(
-            F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("clicked_credit")) for m in MODELS])
-        ).alias("mc"),
-    ).select("label", "mc.model", "mc.clicked_credit")
-    pred = F.col("clicked_credit") >= F.lit(threshold - FRACTION_MARGIN)
+        "label", F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("pred")) for m in MODELS])).alias("mp")
+    ).select("label", "mp.model", "mp.pred")
+    pred = F.col("pred")
     lab = F.col("label")
     counts = per.groupBy("model").agg(
         count_true(pred & lab).alias("true_positives"),

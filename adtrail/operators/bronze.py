@@ -26,8 +26,8 @@ import re
 
 from adtrail.schemas import BRONZE_COLUMNS, RAW_COLUMNS, RAW_FIELDS
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 DEFAULT_BLOCK_LINES = 1 << 20
 
 
@@ -41,7 +41,7 @@ class NoDataFilesError(FileNotFoundError):
 
 def strip_one_cr(line: Column) -> Column:
     """Remove one trailing carriage return (CRLF-delivered lines)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def data_file_paths(files: DataFrame) -> DataFrame:
@@ -66,18 +66,18 @@ def header_line(sep: str = "\t") -> str:
     return sep.join(RAW_COLUMNS)
 
 
-def check_headers(data_lines: DataFrame, sep: str = "\t") -> None:
+def check_headers(data_lines: DataFrame, sep: str = "\t", files: DataFrame | None = None) -> None:
     """Fail when any data file's first line is not the raw header.
 
     Only line 1 of each file is compared (a filter the Parquet scan can
-    push down); which files have lines at all comes from the ``file_path``
-    column alone. Only a handful of offending paths reach the driver, for
+    push down). ``files`` lists the data files, so that one without any line
+    fails too; without it, the files are those that have lines. Only a handful of offending paths reach the driver, for
     the error message.
     """
     firsts = data_lines.where(F.col("line_no") == 1).select(
         "file_path", (strip_one_cr(F.col("line")) == F.lit(header_line(sep))).alias("ok")
     )
-    present = data_lines.select("file_path").distinct()
+    present = (data_lines if files is None else files).select("file_path").distinct()
     bad = (
         present.join(firsts, "file_path", "left")
         .groupBy("file_path")
@@ -172,7 +172,7 @@ def parsed_data_lines(lines: DataFrame, files: DataFrame, sep: str = "\t") -> Da
     """
     chosen = data_file_paths(files)
     data_lines = lines.join(chosen, "file_path", "left_semi")
-    check_headers(data_lines, sep)
+    check_headers(data_lines, sep, chosen)
     return parse_lines(data_lines, sep)
 
 

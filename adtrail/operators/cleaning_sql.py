@@ -1,39 +1,18 @@
-"""DuckDB SQL stating what the silver layer holds, over a table ``impressions``.
-
-Used by the test-suite to check the Spark code; every other SQL statement
-in the package builds on ``SILVER_SQL`` as a common table expression.
-"""
-
-HOUR_SQL = 'CAST(("timestamp" % 86400) / 3600 AS INTEGER)'
-
-SILVER_SQL = f"""
-SELECT
-    impression_id,
-    "timestamp",
-    CAST("timestamp" / 86400 AS INTEGER) AS day_number,
-    {HOUR_SQL} AS hour_of_day,
-    uid,
-    campaign,
-    CAST(click AS BOOLEAN) AS click,
-    CAST(conversion AS BOOLEAN) AS conversion,
-    NULLIF(conversion_timestamp, -1) AS conversion_timestamp,
-    NULLIF(CAST(conversion_id AS VARCHAR), '-1') AS conversion_id,
-    CAST(attribution AS BOOLEAN) AS attribution,
-    NULLIF(click_pos, -1) AS click_pos,
-    NULLIF(click_nb, -1) AS click_nb,
-    cost,
-    CASE WHEN attribution = 1 THEN cpo END AS cost_per_order_actual,
-    cpo AS cost_per_order_predicted,
-    NULLIF(time_since_last_click, -1) AS time_since_last_click,
-    CASE
-        WHEN {HOUR_SQL} BETWEEN 6 AND 11 THEN 'morning'
-        WHEN {HOUR_SQL} BETWEEN 12 AND 17 THEN 'afternoon'
-        WHEN {HOUR_SQL} BETWEEN 18 AND 22 THEN 'evening'
-        ELSE 'night'
-    END AS time_period,
-    cat1, cat2, cat3, cat4, cat5, cat6, cat7, cat8, cat9
-FROM impressions
-WHERE cost > 0
+"""DuckDB SQL over a table ``impressions`` for the tests; ``SILVER_SQL`` states the silver rows for the others."""
+
+SILVER_SQL = """
+    SELECT * REPLACE (
+               click <> 0 AS click, conversion <> 0 AS conversion, attribution <> 0 AS attribution,
+               if(conversion_id = '-1', NULL, conversion_id) AS conversion_id,
+               if(conversion_timestamp = -1, NULL, conversion_timestamp) AS conversion_timestamp,
+               if(click_pos = -1, NULL, click_pos) AS click_pos, if(click_nb = -1, NULL, click_nb) AS click_nb,
+               if(time_since_last_click = -1, NULL, time_since_last_click) AS time_since_last_click),
+           if(attribution = 1, cpo, NULL) AS cost_per_order_actual, cpo AS cost_per_order_predicted,
+           round_even("timestamp" / 86400, 0)::INTEGER AS day_number,
+           round_even("timestamp" % 86400 / 3600, 0)::INTEGER AS hour_of_day,
+           CASE WHEN hour_of_day < 6 OR hour_of_day > 22 OR hour_of_day IS NULL THEN 'night'
+                WHEN hour_of_day < 12 THEN 'morning' WHEN hour_of_day < 18 THEN 'afternoon' ELSE 'evening' END AS time_period
+    FROM impressions WHERE cost > 0
 """
 
 

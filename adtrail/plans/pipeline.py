@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators import analysis, bronze as bronze_ops, cleaning, eda, journeys, paths, quality, touchpoints
 from adtrail.operators.hot_keys import DEFAULT_HOT_ROWS, find_hot_keys
 from adtrail.sources.landed import list_landed_files, read_landed_lines
-from adtrail.sources.layers import write_bucketed_layer, write_layer, write_report
+from adtrail.sources.layers import new_run_dir, write_layer, write_report
 
 log = logging.getLogger(__name__)
 
@@ -35,17 +34,15 @@ def load_bronze(
     ``rejects_path`` with file, line number and reason. Returns the bronze path.
 
     Raises when no data file is listed or a header is wrong. The parsed
-    lines are kept (memory, then executor disk) while both outputs are
-    written, so every line is read and split once; a lost block is
-    recomputed from the source.
+    lines are written once to the shared work folder, and both outputs are
+    made from them, so every line is read and split once.
     """
-    parsed = bronze_ops.parsed_data_lines(lines, files, sep).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        table, rejects = bronze_ops.split_parsed(parsed, block_lines)
-        write_layer(table, bronze_path)
-        write_layer(rejects, rejects_path)
-    finally:
-        parsed.unpersist()
+    parsed = bronze_ops.parsed_data_lines(lines, files, sep)
+    spark = lines.sparkSession
+    parsed = spark.read.schema(parsed.schema).parquet(write_layer(parsed, new_run_dir(spark, "parsed_lines")))
+    table, rejects = bronze_ops.split_parsed(parsed, block_lines)
+    write_layer(table, bronze_path)
+    write_layer(rejects, rejects_path)
     return bronze_path
 
 
@@ -62,30 +59,6 @@ def read_raw_impressions(spark: SparkSession, path: str, sep: str = "\t") -> Dat
     return table
 
 
-def write_silver(
-    spark: SparkSession, bronze: DataFrame, path: str, hot_rows: int = DEFAULT_HOT_ROWS
-) -> tuple[DataFrame, DataFrame | None]:
-    """Write silver at ``path``; return it and its hot-user table (or None).
-
-    Both gold tables group or window silver by ``uid``. When no user is hot
-    (see ``hot_keys``), silver is written bucketed on ``uid`` so the two
-    builds read that partitioning from the files instead of shuffling
-    silver twice. With a hot user, bucketing would send all its rows to one
-    writer, so silver is written plain and the gold builds split the user.
-    The hot-user table is found once here and handed to both builds.
-    """
-    silver = cleaning.clean_impressions(bronze)
-    hot = find_hot_keys(silver, "uid", hot_rows)
-    if hot is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        table = write_bucketed_layer(
-            silver, path, "uid", buckets, sort_by=["uid", "timestamp", "impression_id"]
-        )
-        return table, None
-    write_layer(silver, path)
-    return spark.read.parquet(path), hot
-
-
 def run_pipeline_from_lines(
     spark: SparkSession,
     lines: DataFrame,
@@ -114,7 +87,8 @@ def run_pipeline_from_lines(
     bronze = spark.read.parquet(locations["bronze_path"])
     report = quality.quality_report(bronze)
     write_report(report, locations["report_path"])
-    silver, hot = write_silver(spark, bronze, locations["silver_path"], hot_rows)
+    silver = spark.read.parquet(write_layer(cleaning.clean_impressions(bronze), locations["silver_path"]))
+    hot = find_hot_keys(silver, "uid", hot_rows)  # once for both gold tables
     write_layer(
         journeys.user_journeys(silver, hot_rows, hot_keys=hot), locations["user_journeys_path"]
     )

@@ -14,10 +14,15 @@ partitioned by file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def decoded_file_path() -> Column:
+    """Path of a scanned row's file as it is named; Spark's metadata has it URL-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Listing of every file under ``root``: ``file_path, arrived_at``.
 
@@ -28,7 +33,7 @@ def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select(F.col("path").alias("file_path"), F.col("modificationTime").alias("arrived_at"))
+        .select(decoded_file_path().alias("file_path"), F.col("modificationTime").alias("arrived_at"))
     )
 
 
@@ -39,7 +44,7 @@ def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .text(root)
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
+            decoded_file_path().alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line"),

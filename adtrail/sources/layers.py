@@ -34,31 +34,6 @@ def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def write_bucketed_layer(
-    df: DataFrame, path: str, key: str, buckets: int, sort_by: list[str] | None = None
-) -> DataFrame:
-    """Write ``df`` as zstd Parquet at ``path``, hash-bucketed on ``key``.
-
-    The rows are shuffled once on ``key`` so each bucket is one file, and
-    the layout is registered as an external catalog table over ``path``.
-    Readers of the returned table that group, window or join on ``key`` get
-    their partitioning from the files and skip that shuffle. Files at
-    ``path`` stay plain Parquet, readable without the catalog.
-    """
-    spark = df.sparkSession
-    name = f"adtrail_bucketed_{uuid.uuid4().hex}"
-    (
-        df.repartition(buckets, key)
-        .write.mode("overwrite")
-        .option("compression", "zstd")
-        .option("path", path)
-        .bucketBy(buckets, key)
-        .sortBy(*(sort_by or [key]))
-        .saveAsTable(name)
-    )
-    return spark.table(name)
-
-
 def write_report(df: DataFrame, path: str) -> str:
     """Save a (small) report DataFrame as JSON, writing NULL fields out."""
     (

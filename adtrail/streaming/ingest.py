@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtrail.operators.bronze import assign_impression_ids, check_headers, parse_lines
 from adtrail.schemas import RAW_COLUMNS
-from adtrail.sources.landed import number_lines
+from adtrail.sources.landed import decoded_file_path, number_lines
 from adtrail.sources.layers import write_layer
 
 BATCH_ID_SHIFT = 1 << 40
@@ -48,7 +48,7 @@ def landed_line_stream(
     return (
         reader.load(landing_dir)
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
+            decoded_file_path().alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("value").alias("line"),
         )

@@ -45,12 +45,21 @@ def _close(a, b) -> bool:
 
 
 def assert_same_rows(df, sql: str, folder: str, keys: list[str] | None = None) -> int:
+    """Assert that ``df`` gives what ``sql`` gives over the tables of ``folder``."""
+    return assert_rows(df, *duckdb_rows(sql, folder), keys)
+
+
+def assert_expected(df, rows: list[dict], key: str) -> int:
+    """Assert that ``df`` gives ``rows``, which may hold more columns than it."""
+    return assert_rows(df, df.columns, [tuple(row[c] for c in df.columns) for row in rows], [key])
+
+
+def assert_rows(df, cols: list[str], expected: list[tuple], keys: list[str] | None = None) -> int:
     """Assert equal column names and equal multisets of rows; returns the row count.
 
     Rows are matched after sorting on ``keys``, then on all columns;
     doubles compare with a relative tolerance of 1e-9.
     """
-    cols, expected = duckdb_rows(sql, folder)
     assert df.columns == cols, f"columns differ:\n{df.columns}\n{cols}"
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"

@@ -7,13 +7,13 @@ import os
 import tempfile
 from collections import defaultdict
 
-import duckdb
 import pytest
 
-from adtrail.operators import analysis, cleaning_sql, journeys_sql, touchpoints_sql
+from adtrail.operators import analysis
 from adtrail.plans import jobs, pipeline
 from adtrail.sources.layers import read_table
-from tests.compare import _close
+from tests import expected
+from tests.compare import assert_expected
 from tests.conftest import data_dir
 
 
@@ -44,20 +44,6 @@ def test_approx_quantiles_within_one_percent_rank(spark, folder):
             assert _lower_quantile(vals, q - 0.01) <= got <= _lower_quantile(vals, q + 0.01), (key, q)
 
 
-def _sql_rows(sql: str, bronze_path: str) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW impressions AS SELECT * FROM read_parquet('{bronze_path}/*.parquet')")
-    return con.execute(sql).fetchall()
-
-
-def _same(rows_a, rows_b, key_index: int) -> None:
-    a = sorted(rows_a, key=lambda r: str(r[key_index]))
-    b = sorted(rows_b, key=lambda r: str(r[key_index]))
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        assert all(_close(p, q) for p, q in zip(x, y)), (x, y)
-
-
 @pytest.mark.parametrize("hot_rows", [1_000_000, 10])
 def test_batch_run_layers_equal_their_definitions(spark, mid_dir, hot_rows):
     out = tempfile.mkdtemp(prefix="adtrail-run-")
@@ -70,12 +56,10 @@ def test_batch_run_layers_equal_their_definitions(spark, mid_dir, hot_rows):
     ).first()
     bronze = row["bronze_path"]
     assert len({row[c] for c in row.asDict() if c.endswith("_path")}) == 5
-    silver = [tuple(r) for r in spark.read.parquet(row["silver_path"]).collect()]
-    _same(silver, _sql_rows(cleaning_sql.SILVER_SQL, bronze), 0)
-    uj = [tuple(r) for r in spark.read.parquet(row["user_journeys_path"]).collect()]
-    _same(uj, _sql_rows(journeys_sql.USER_JOURNEYS_SQL, bronze), 0)
-    tp = [tuple(r) for r in spark.read.parquet(row["campaign_touchpoints_path"]).collect()]
-    _same(tp, _sql_rows(touchpoints_sql.CAMPAIGN_TOUCHPOINTS_SQL, bronze), 0)
+    silver = expected.silver_rows([r.asDict() for r in spark.read.parquet(bronze).collect()])
+    assert_expected(spark.read.parquet(row["silver_path"]), silver, "impression_id")
+    assert_expected(spark.read.parquet(row["user_journeys_path"]), expected.journey_rows(silver), "uid")
+    assert_expected(spark.read.parquet(row["campaign_touchpoints_path"]), expected.touchpoint_rows(silver), "impression_id")
     report = spark.read.json(row["report_path"]).first()
     assert report["total_rows"] == row["total_rows"] == spark.read.parquet(bronze).count()
     assert os.path.isdir(row["report_path"])

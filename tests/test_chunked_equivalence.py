@@ -74,24 +74,19 @@ def test_random_rows_match_sql(spark, seed, tmp_path):
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    from adtrail.operators.journeys_sql import USER_JOURNEYS_SQL
     from adtrail.operators.paths_sql import CONVERSION_PATHS_SQL
-    from adtrail.operators.touchpoints_sql import CAMPAIGN_TOUCHPOINTS_SQL
-    from tests.compare import assert_same_rows
+    from tests import expected
+    from tests.compare import assert_expected, assert_same_rows
 
     rows = _rows(seed)
     names = [f.name for f in BRONZE_SCHEMA.fields]
     table = pa.table({n: [r[i] for r in rows] for i, n in enumerate(names)})
     pq.write_table(table, str(tmp_path / "impressions.parquet"))
     silver = cleaning.clean_impressions(spark.createDataFrame(rows, BRONZE_SCHEMA))
+    known = expected.silver_rows([dict(zip(names, r)) for r in rows])
     for hot in ({}, {"hot_rows": 50, "chunk_rows": 13}):
-        assert_same_rows(journeys.user_journeys(silver, **hot), USER_JOURNEYS_SQL, str(tmp_path), ["uid"])
-        assert_same_rows(
-            touchpoints.campaign_touchpoints(silver, **hot),
-            CAMPAIGN_TOUCHPOINTS_SQL,
-            str(tmp_path),
-            ["impression_id"],
-        )
+        assert_expected(journeys.user_journeys(silver, **hot), expected.journey_rows(known), "uid")
+        assert_expected(touchpoints.campaign_touchpoints(silver, **hot), expected.touchpoint_rows(known), "impression_id")
         assert_same_rows(
             paths.conversion_paths(silver, **hot), CONVERSION_PATHS_SQL, str(tmp_path), ["conversion_id"]
         )

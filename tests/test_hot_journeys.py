@@ -9,29 +9,28 @@ from __future__ import annotations
 import pytest
 
 from adtrail.operators import touchpoints
-from adtrail.operators.touchpoints_sql import CAMPAIGN_TOUCHPOINTS_SQL
 from adtrail.plans import jobs
-from tests.compare import assert_same_rows
+from tests import expected
+from tests.compare import assert_expected, assert_same_rows
 from tests.conftest import data_dir
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("hot_rows,chunk_rows", [(20, 7), (100, 1)])
-def test_chunked_touchpoints_match_sql(spark, folder, hot_rows, chunk_rows):
+def test_chunked_touchpoints(spark, folder, hot_rows, chunk_rows):
     d = data_dir(folder)
     df = touchpoints.campaign_touchpoints(jobs.silver(spark, d), hot_rows=hot_rows, chunk_rows=chunk_rows)
-    assert_same_rows(df, CAMPAIGN_TOUCHPOINTS_SQL, d, ["impression_id"])
+    assert_expected(df, expected.touchpoint_rows(expected.silver_rows(expected.impressions(d))), "impression_id")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("hot_rows,chunk_rows", [(20, 7), (100, 1)])
-def test_chunked_journeys_match_sql(spark, folder, hot_rows, chunk_rows):
+def test_chunked_journeys(spark, folder, hot_rows, chunk_rows):
     from adtrail.operators import journeys
-    from adtrail.operators.journeys_sql import USER_JOURNEYS_SQL
 
     d = data_dir(folder)
     df = journeys.user_journeys(jobs.silver(spark, d), hot_rows=hot_rows, chunk_rows=chunk_rows)
-    assert_same_rows(df, USER_JOURNEYS_SQL, d, ["uid"])
+    assert_expected(df, expected.journey_rows(expected.silver_rows(expected.impressions(d))), "uid")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

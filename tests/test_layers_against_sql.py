@@ -8,17 +8,15 @@ from __future__ import annotations
 
 import pytest
 
-from adtrail.operators import cleaning_sql, journeys_sql, quality_sql, touchpoints_sql
+from adtrail.operators import cleaning_sql, quality_sql
 from adtrail.plans import jobs
-from tests.compare import assert_same_rows
+from tests import expected
+from tests.compare import assert_expected, assert_same_rows
 from tests.conftest import data_dir
 
 CASES = [
-    ("build_silver", cleaning_sql.SILVER_SQL, ["impression_id"]),
     ("floor_time_buckets", cleaning_sql.FLOOR_TIME_BUCKETS_SQL, ["impression_id"]),
     ("deduplicate_impressions", cleaning_sql.DEDUPLICATED_IMPRESSIONS_SQL, ["impression_id"]),
-    ("build_user_journeys", journeys_sql.USER_JOURNEYS_SQL, ["uid"]),
-    ("build_campaign_touchpoints", touchpoints_sql.CAMPAIGN_TOUCHPOINTS_SQL, ["impression_id"]),
     ("bronze_quality_report", quality_sql.BRONZE_QUALITY_REPORT_SQL, None),
     ("attributed_share", quality_sql.ATTRIBUTED_SHARE_SQL, None),
     ("quality_report_extended", quality_sql.QUALITY_REPORT_EXTENDED_SQL, None),
@@ -38,6 +36,15 @@ def test_job_matches_sql(spark, folder, name, sql, keys):
     assert_same_rows(df, sql, d, keys)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_silver_and_gold_rows(spark, folder):
+    d = data_dir(folder)
+    silver = expected.silver_rows(expected.impressions(d))
+    assert_expected(jobs.build_silver(spark, d), silver, "impression_id")
+    assert_expected(jobs.build_user_journeys(spark, d), expected.journey_rows(silver), "uid")
+    assert_expected(jobs.build_campaign_touchpoints(spark, d), expected.touchpoint_rows(silver), "impression_id")
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approx_report_within_five_percent(spark, folder):
     d = data_dir(folder)

@@ -90,19 +90,3 @@ def test_no_python_evaluation(spark, mid_dir, op):
     )
     plan = plan_text(df)
     assert not any(node in plan for node in PYTHON_NODES)
-
-
-def test_bucketed_silver_feeds_both_gold_tables_without_shuffle(spark, mid_dir):
-    import tempfile
-
-    from adtrail.plans import pipeline
-
-    path = tempfile.mkdtemp(prefix="adtrail-silver-") + "/silver"
-    silver, hot = pipeline.write_silver(spark, read_table(spark, mid_dir, "impressions"), path)
-    assert hot is None
-    for df in (
-        journeys.user_journeys(silver, hot_keys=hot),
-        touchpoints.campaign_touchpoints(silver, hot_keys=hot),
-    ):
-        assert exchanges(plan_text(df)) == []
-    assert spark.read.parquet(path).count() == jobs.silver(spark, mid_dir).count()
