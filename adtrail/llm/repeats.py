@@ -5,8 +5,8 @@ earlier (in a document with a smaller id, or before it in the same document)
 is removed. The work goes in four steps:
 
 1. Each window is represented by one short phrase in it, chosen by smallest
-   hash, so equal windows choose equal phrases. Phrases that occur once in
-   the corpus are dropped; the others recur.
+   hash, so equal windows choose equal phrases. Only hashes are counted;
+   phrases that occur once in the corpus are dropped, the others recur.
 2. Documents are dealt into shards of bounded size. Each shard compiles an
    Aho-Corasick automaton of the recurring phrases that its documents hold and
    streams them through it. Only windows around a located phrase can recur.
@@ -51,18 +51,17 @@ def _chosen_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         shards, phrases, counts = [], [], []
         for shard, text in zip(batch.column("shard").to_pylist(), column_bytes(batch, "text"), strict=True):
-            words = text.split()
-            if len(words) < WINDOW:
+            hashes = hash_phrases(hash_words(text.split()), PHRASE)
+            if len(hashes) < _PER_WINDOW:
                 continue
-            hashes = hash_phrases(hash_words(words), PHRASE)
-            distinct, at, n = np.unique(hashes, return_index=True, return_counts=True)
+            distinct, n = np.unique(hashes, return_counts=True)
             chosen = np.searchsorted(distinct, np.unique(_lowest(hashes, _PER_WINDOW)))
-            phrases += [b" ".join(words[i : i + PHRASE]) for i in at[chosen].tolist()]
+            phrases.append(distinct[chosen].view(np.int64))
             counts.append(n[chosen])
             shards.append(np.full(len(chosen), shard))
         if phrases:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(phrases, pa.binary()), pa.array(np.concatenate(shards), pa.int32()),
+                [pa.array(np.concatenate(phrases), pa.int64()), pa.array(np.concatenate(shards), pa.int32()),
                  pa.array(np.concatenate(counts), pa.int64())],
                 ["phrase", "shard", "n"],
             )
@@ -75,32 +74,40 @@ _LOCATED = (
 
 def _locate(docs: pa.Table, phrases: pa.Table) -> pa.Table:
     docs = docs.sort_by([("id", "ascending"), ("text_key", "ascending")])
+    recurring = np.sort(phrases.column("phrase").to_numpy().view(np.uint64))
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for phrase in phrases.column("phrase").to_pylist():
-        automaton.add_word(f" {phrase.decode('latin-1')} ")
-    automaton.make_automaton()
-    texts, sizes, starts, windows = [], [], [], []
-    none = np.empty(0, np.int64)
+    texts, sizes, hashes = [], [], []
     for text in docs.column("text").cast(pa.binary()).to_pylist():
         words = (text or b"").split()
         texts.append(b" ".join(words))
         sizes.append(len(words))
+        hashes.append(hash_words(words))
+        if len(words) < WINDOW or not len(recurring):
+            continue
+        found = hash_phrases(hashes[-1], PHRASE)
+        place = np.minimum(np.searchsorted(recurring, found), len(recurring) - 1)
+        for i in np.flatnonzero(recurring[place] == found).tolist():
+            automaton.add_word(f" {b' '.join(words[i : i + PHRASE]).decode('latin-1')} ")
+    automaton.make_automaton()
+    starts, windows = [], []
+    none = np.empty(0, np.int64)
+    for text, size, hashed in zip(texts, sizes, hashes, strict=True):
         starts.append(none)
         windows.append(none)
-        if len(words) < WINDOW or not len(automaton):
+        if size < WINDOW or not len(automaton):
             continue
-        line = b" " + texts[-1] + b" "
+        line = b" " + text + b" "
         ends = [end for end, _ in automaton.iter(line.decode("latin-1"))]
         if not ends:
             continue
         gaps = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
         first = np.searchsorted(gaps, np.unique(ends)) - PHRASE
-        steps = np.zeros(len(words) + 1, np.int64)
+        steps = np.zeros(size + 1, np.int64)
         np.add.at(steps, np.maximum(first - _PER_WINDOW + 1, 0), 1)
         np.add.at(steps, first + 1, -1)
-        near = np.flatnonzero(np.cumsum(steps)[: len(words) - WINDOW + 1])
+        near = np.flatnonzero(np.cumsum(steps)[: size - WINDOW + 1])
         starts[-1] = near
-        windows[-1] = hash_phrases(hash_words(words), WINDOW)[near].view(np.int64)
+        windows[-1] = hash_phrases(hashed, WINDOW)[near].view(np.int64)
     every = np.concatenate(windows) if windows else none
     new = np.zeros(len(every), bool)
     new[np.unique(every, return_index=True)[1]] = True
@@ -156,7 +163,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
 
     recurring = (
-        docs.select("shard", "text").mapInArrow(_chosen_phrases, "phrase binary, shard int, n long")
+        docs.select("shard", "text").mapInArrow(_chosen_phrases, "phrase long, shard int, n long")
         .groupBy("phrase").agg(F.sum("n").alias("n"), F.collect_set("shard").alias("shards")).where("n > 1")
         .select("phrase", F.explode("shards").alias("shard"))
     )
