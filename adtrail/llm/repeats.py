@@ -68,10 +68,18 @@ def _chosen_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 _LOCATED = (
-    "id long, text_key long, text binary, n_words long, starts array<int>, windows array<long>, repeated array<int>"
+    "id long, twin int, text_key long, text binary, n_words long, starts array<int>, windows array<long>, repeated array<int>"
 )
 
 
+def _twins(ids: list[int | None], keys: list[int]) -> list[int]:
+    """Numbers that tell apart the different texts of one id, from 0, for rows sorted by id and key."""
+    twins: list[int] = []
+    for i, key in enumerate(keys):
+        twins.append(twins[-1] + (key != keys[i - 1]) if i and ids[i] == ids[i - 1] else 0)
+    return twins
+
+
 def _locate(docs: pa.Table, phrases: pa.Table) -> pa.Table:
     docs = docs.sort_by([("id", "ascending"), ("text_key", "ascending")])
     recurring = np.sort(phrases.column("phrase").to_numpy().view(np.uint64))
@@ -113,11 +121,12 @@ def _locate(docs: pa.Table, phrases: pa.Table) -> pa.Table:
     new[np.unique(every, return_index=True)[1]] = True
     parts = np.split(new, np.cumsum([len(w) for w in windows])[:-1]) if windows else []
     return pa.Table.from_arrays(
-        [docs.column("id"), docs.column("text_key"), pa.array(texts, pa.binary()), pa.array(sizes, pa.int64()),
+        [docs.column("id"), pa.array(_twins(docs.column("id").to_pylist(), docs.column("text_key").to_pylist()), pa.int32()),
+         docs.column("text_key"), pa.array(texts, pa.binary()), pa.array(sizes, pa.int64()),
          list_column([s[p] for s, p in zip(starts, parts, strict=True)], pa.int32()),
          list_column([w[p] for w, p in zip(windows, parts, strict=True)], pa.int64()),
          list_column([s[~p] for s, p in zip(starts, parts, strict=True)], pa.int32())],
-        ["id", "text_key", "text", "n_words", "starts", "windows", "repeated"],
+        ["id", "twin", "text_key", "text", "n_words", "starts", "windows", "repeated"],
     )
 
 
@@ -169,16 +178,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     located = stage(docs.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(_locate, _LOCATED), "located")
 
-    windows = located.select("id", "text_key", F.explode(F.arrays_zip("starts", "windows")).alias("w"))
+    windows = located.select("id", "twin", F.explode(F.arrays_zip("starts", "windows")).alias("w"))
     order = Window.partitionBy("w.windows").orderBy("id", "w.starts")
     later = (
         windows.withColumn("place", F.rank().over(order)).where("place > 1")
-        .groupBy("id", "text_key").agg(F.collect_list("w.starts").alias("later"))
+        .groupBy("id", "twin").agg(F.collect_list("w.starts").alias("later"))
     )
     # Documents without a window to compare keep their place; only the others meet what was found.
     columns = ["id", "text_key", "n_words", "text", "repeated"]
     settled = located.where("size(starts) = 0").select(*columns, F.lit(None).cast("array<int>").alias("later"))
-    same = (F.col("d.text_key") == F.col("l.text_key")) & F.col("d.id").eqNullSafe(F.col("l.id"))
+    same = (F.col("d.twin") == F.col("l.twin")) & F.col("d.id").eqNullSafe(F.col("l.id"))
     compared = located.where("size(starts) > 0").alias("d").join(later.alias("l"), same, "left")
     return (
         compared.select(*(f"d.{c}" for c in columns), "l.later").union(settled)
