@@ -178,11 +178,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     located = stage(docs.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(_locate, _LOCATED), "located")
 
-    windows = located.select("id", "twin", F.explode(F.arrays_zip("starts", "windows")).alias("w"))
-    order = Window.partitionBy("w.windows").orderBy("id", "w.starts")
+    windows = located.select("id", "twin", F.explode(F.arrays_zip("starts", "windows")).alias("w")).select("id", "twin", "w.*")
+    order = Window.partitionBy("windows").orderBy("id", "starts")
     later = (
         windows.withColumn("place", F.rank().over(order)).where("place > 1")
-        .groupBy("id", "twin").agg(F.collect_list("w.starts").alias("later"))
+        .groupBy("id", "twin").agg(F.collect_list("starts").alias("later"))
     )
     # Documents without a window to compare keep their place; only the others meet what was found.
     columns = ["id", "text_key", "n_words", "text", "repeated"]
