@@ -153,3 +153,10 @@ def test_toxicity_on_held_out_texts(spark, documents):
 @pytest.mark.parametrize("operator", [near_duplicates, remove_repeats, license_notices])
 def test_empty_tables(documents, operator):
     assert operator(documents("x").limit(0)).isEmpty()
+
+
+def test_repeats_tell_texts_of_one_id_apart(spark):
+    rng = random.Random(9)
+    shared, one, two = _text(rng, 40), _text(rng, 7), _text(rng, 30)
+    docs = spark.createDataFrame([(0, shared), (1, f"{one} {shared}"), (1, f"{two} {shared}")], "doc_id long, text string")
+    assert sorted(r["text"] for r in remove_repeats(docs).collect()) == sorted([shared, one, two])
