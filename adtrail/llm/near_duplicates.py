@@ -86,7 +86,8 @@ def most_differing_bits(percent: int) -> int:
     toggles = 2 * SAMPLES * differ
     share = math.exp(-2 * toggles / SKETCH_BITS)
     from_samples = 2 * math.sqrt(SAMPLES * differ * (1 - differ)) * share
-    from_folding = math.sqrt(SKETCH_BITS * (1 - share * share) / 4)
+    # Bits of one sketch aren't independent: the number of toggles is fixed, which narrows their count.
+    from_folding = math.sqrt(SKETCH_BITS * (1 - share * share * (1 + 4 * toggles / SKETCH_BITS)) / 4)
     return math.ceil(SKETCH_BITS * (1 - share) / 2 + SKETCH_MARGIN * math.hypot(from_samples, from_folding))
 
 
