@@ -32,7 +32,7 @@ PATH_SEPARATOR = " -> "
 def _path_scalars() -> list:
     return [
         F.count(F.lit(1)).alias("touchpoints_in_path"),
-        F.count_distinct("campaign").alias("unique_campaigns_in_path"),
+        F.size(F.collect_set("campaign")).cast("long").alias("unique_campaigns_in_path"),
         count_true("click").alias("clicks_in_path"),
         F.when(F.bool_or("attribution"), 1).otherwise(0).cast("int").alias("criteo_attributed"),
         F.sum("cost").alias("total_path_cost"),
@@ -100,9 +100,18 @@ def conversion_paths(
     return plain.unionByName(chunked)
 
 
+def _path_lengths(silver: DataFrame) -> DataFrame:
+    """Touches and platform credit of every conversion id, without its path."""
+    return (
+        silver.where(F.col("conversion_id").isNotNull())
+        .groupBy("conversion_id")
+        .agg(F.count(F.lit(1)).alias("touchpoints_in_path"), F.bool_or("attribution").alias("credited"))
+    )
+
+
 def conversion_path_stats(silver: DataFrame) -> DataFrame:
     """Describe touches per conversion path."""
-    return describe(conversion_paths(silver), "touchpoints_in_path", extremes_type="long")
+    return describe(_path_lengths(silver), "touchpoints_in_path", extremes_type="long")
 
 
 def first_conversion_paths(silver: DataFrame, n: int) -> DataFrame:
@@ -150,11 +159,11 @@ def attribution_by_path_length(silver: DataFrame) -> DataFrame:
         .otherwise("10+")
     )
     return (
-        conversion_paths(silver)
+        _path_lengths(silver)
         .groupBy(bucket.alias("touchpoint_bucket"))
         .agg(
             F.count(F.lit(1)).alias("conversion_count"),
-            count_true(F.col("criteo_attributed") == 1).alias("attributed_count"),
+            count_true("credited").alias("attributed_count"),
         )
         .select(
             _label_rank(F.col("touchpoint_bucket"), PATH_BUCKETS).alias("rank"),

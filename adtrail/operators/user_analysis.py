@@ -8,7 +8,9 @@ group it again into a handful of buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.columns import count_true, pct
@@ -16,6 +18,9 @@ from adtrail.functions.stats import describe, fixed_histogram
 from adtrail.operators.analysis import _label_rank
 from adtrail.schemas import SECONDS_PER_DAY, SECONDS_PER_HOUR
 
+#: Share of all converting users that a pair of campaigns must have reached.
+MIN_SUPPORT = Decimal("0.01")
+
 
 def user_summary(silver: DataFrame) -> DataFrame:
     """Per uid (NULL uid is one user): touchpoints, clicks, converted,
@@ -207,3 +212,66 @@ def attribution_readiness(silver: DataFrame, limit: float = 5.0) -> DataFrame:
         pct("single_users", "users").alias("pct_single_touch_users"),
         pct("single_converters", "converters").alias("pct_single_touch_converters"),
     )
+
+
+def journey_touch_gaps(silver: DataFrame) -> DataFrame:
+    """Per user, the pauses in seconds between consecutive touches: number, quartiles, largest.
+
+    Touches are first counted by user and second, so even a crawler's journey
+    is ordered as one row per second of the log. Touches without a timestamp
+    come last, with pauses of 0. The NULL uid has one row of NULLs.
+    """
+    seconds = silver.where(F.col("uid").isNotNull()).groupBy("uid", "timestamp").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("uid").orderBy(F.col("timestamp").asc_nulls_last())
+    first = F.row_number().over(order) == 1
+    pause = F.coalesce(F.col("timestamp") - F.lag("timestamp").over(order), F.lit(0))
+    before = F.struct(pause.cast("long").alias("gap"), F.when(first, 0).otherwise(1).cast("long").alias("times"))
+    within = F.struct(F.lit(0).cast("long").alias("gap"), (F.col("n") - 1).alias("times"))
+    weighted = seconds.select("uid", F.array(before, within).alias("gaps")).select("uid", F.inline("gaps"))
+    gap = F.when(F.col("times") > 0, F.col("gap"))
+    q = F.percentile(gap, [0.25, 0.5, 0.75], F.col("times"))
+    per = weighted.groupBy("uid").agg(F.sum("times").alias("gap_count"), q.alias("q"), F.max(gap).alias("gap_max"))
+    known = per.select(
+        "uid", "gap_count", F.col("q")[0].alias("gap_p25"), F.col("q")[1].alias("gap_p50"), F.col("q")[2].alias("gap_p75"), "gap_max"
+    )
+    unknown = silver.where(F.col("uid").isNull()).select([F.lit(None).cast(f.dataType).alias(f.name) for f in known.schema])
+    return known.unionByName(unknown.distinct())
+
+
+def campaign_overlap(silver: DataFrame, min_support: Decimal = MIN_SUPPORT) -> DataFrame:
+    """Pairs of campaigns that more than ``min_support`` of all converting users saw.
+
+    Only campaigns that reach that share alone can be in such a pair, so users'
+    other campaigns are left out before pairs are formed. ``lift`` is 1 where
+    two campaigns meet as often as by chance.
+    """
+    converters = (
+        silver.groupBy("uid")
+        .agg(F.bool_or("conversion").alias("converted"), F.sort_array(F.collect_set("campaign")).alias("campaigns"))
+        .where("converted")
+    )
+    everyone = converters.agg(F.count(F.lit(1)).cast("decimal(18,0)")).scalar()
+
+    def common(users: str) -> Column:
+        return F.col(users).cast("decimal(18,0)") > everyone * F.lit(min_support)
+
+    reach = converters.select(F.explode("campaigns").alias("campaign")).groupBy("campaign").agg(F.count(F.lit(1)).alias("users"))
+    frequent = reach.where(common("users"))
+    kept = F.array_intersect("campaigns", frequent.agg(F.collect_set("campaign")).scalar())
+    pairs = F.flatten(
+        F.transform("kept", lambda a, i: F.transform(F.slice("kept", i + 2, F.size("kept")), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    )
+    shared = (
+        converters.select(kept.alias("kept")).select(F.inline(pairs))
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_converters")).where(common("shared_converters"))
+    )
+    total = everyone.cast("double")
+    return (
+        shared.join(frequent.select(F.col("campaign").alias("a"), F.col("users").alias("converters_a")), "a")
+        .join(frequent.select(F.col("campaign").alias("b"), F.col("users").alias("converters_b")), "b")
+        .select(
+            F.col("a").alias("campaign_a"), F.col("b").alias("campaign_b"), "shared_converters", "converters_a", "converters_b",
+            (F.col("shared_converters") / total).alias("support"),
+            (F.col("shared_converters") * total / (F.col("converters_a").cast("double") * F.col("converters_b"))).alias("lift"),
+        )
+    )

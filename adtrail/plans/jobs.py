@@ -18,6 +18,7 @@ from adtrail.operators import (
     cleaning,
     eda,
     journeys,
+    markov,
     paths,
     quality,
     touchpoints,
@@ -142,6 +143,10 @@ conversion_windows = _on_silver(user_analysis.conversion_windows)
 campaign_diversity_effect = _on_silver(user_analysis.campaign_diversity_effect)
 attribution_readiness = _on_silver(user_analysis.attribution_readiness)
 
+journey_touch_gaps = _on_silver(user_analysis.journey_touch_gaps)
+campaign_overlap = _on_silver(user_analysis.campaign_overlap)
+markov_attribution = _on_silver(markov.markov_attribution)
+
 conversion_paths = _on_silver(paths.conversion_paths)
 conversion_path_stats = _on_silver(paths.conversion_path_stats)
 sample_conversion_paths = _on_silver(paths.sample_conversion_paths)
