@@ -70,7 +70,7 @@ def run_pipeline_from_lines(
     """Bronze, quality report, silver, user journeys and touchpoints.
 
     Returns one row: the five written locations and the twelve report
-    metrics. A report showing problems does not stop the run; a failed
+    metrics. ``out_dir`` must not hold an earlier run. A report showing problems does not stop the run; a failed
     load or header check does. The attributed share is printed at the end.
     ``hot_rows`` is the journey size above which a user is split (see
     ``hot_keys``).

@@ -1,7 +1,7 @@
 """Reading and writing the Parquet layers and JSON reports.
 
-Every layer is zstd-compressed Parquet written with ``mode("overwrite")`` so a
-rerun replaces the previous run at the same location. Jobs exchange paths
+Every layer is zstd-compressed Parquet. Writing to a location that already holds
+data fails, so a mistaken path never costs stored files. Jobs exchange paths
 between layers: each layer is written once and read back by the next, which
 also cuts the lineage so a lost executor only recomputes from the last layer.
 """
@@ -25,9 +25,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as zstd Parquet at ``path``, replacing what was there."""
-    w = df.write.mode("overwrite").option("compression", "zstd")
+def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> str:
+    """Write ``df`` as zstd Parquet at ``path``, which must not exist yet (see ``mode`` of Spark's writers)."""
+    w = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -35,11 +35,10 @@ def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_report(df: DataFrame, path: str) -> str:
-    """Save a (small) report DataFrame as JSON, writing NULL fields out."""
+    """Save a (small) report DataFrame as JSON at a new ``path``, writing NULL fields out."""
     (
         df.coalesce(1)
-        .write.mode("overwrite")
-        .option("ignoreNullFields", False)
+        .write.option("ignoreNullFields", False)
         .json(path)
     )
     return path

@@ -74,9 +74,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, bronze_dir: str, rejects_dir:
             (F.lit(batch_id * BATCH_ID_SHIFT) + F.col("impression_id")).alias("impression_id"),
             *RAW_COLUMNS,
         )
-        write_layer(numbered, f"{bronze_dir.rstrip('/')}/batch_id={batch_id}")
+        write_layer(numbered, f"{bronze_dir.rstrip('/')}/batch_id={batch_id}", mode="overwrite")
         rejects = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason")
-        write_layer(rejects, f"{rejects_dir.rstrip('/')}/batch_id={batch_id}")
+        write_layer(rejects, f"{rejects_dir.rstrip('/')}/batch_id={batch_id}", mode="overwrite")
     finally:
         lines.unpersist()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from adtrail.functions.columns import safe_corr
@@ -11,6 +12,7 @@ from adtrail.operators.analysis import spend_elasticity
 from adtrail.operators.bronze import HeaderError, bronze_from_lines, header_line, parse_lines
 from adtrail.plans.pipeline import read_raw_impressions
 from adtrail.sources.landed import list_landed_files, read_landed_lines
+from adtrail.sources.layers import write_layer
 
 
 def test_constant_side_has_no_correlation(spark):
@@ -67,3 +69,10 @@ def test_listed_file_without_lines_stops_the_load(spark):
     files = spark.createDataFrame([("a.tsv",), ("empty.tsv",)], "file_path string")
     with pytest.raises(HeaderError, match="empty.tsv"):
         bronze_from_lines(lines, files)
+
+
+def test_layers_never_replace_stored_data(spark, tmp_path):
+    path = write_layer(spark.range(3), str(tmp_path / "a layer"))
+    with pytest.raises(AnalysisException):
+        write_layer(spark.range(1), path)
+    assert spark.read.parquet(path).count() == 3
