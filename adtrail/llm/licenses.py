@@ -20,15 +20,45 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that must stand word for word.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Wording of common notices, at most 65 words each, by license.
+#: Wordings of common notices, at most 65 words each, by license: short references and full texts. Words in
+#: brackets tell a license from others with a similar notice and must stand next to each other.
 NOTICES = {
-    "apache-2.0": "licensed under the apache license version 2 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "cc-by-nc": "licensed under cc by nc 4 0",
-    "cc-by-sa": "licensed under a creative commons attribution sharealike 4 0 international license",
-    "gpl-3.0": "this work is licensed under the gnu general public license version 3",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-    "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "apache-2.0": [
+        "licensed under the apache license version 2 0",
+        "released under the [apache license] 2 0",
+        "released under the [apache 2 0] license",
+    ],
+    "bsd": [
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+        "released under the [bsd license]",
+        "released under the [bsd 2 clause] license",
+        "released under the [bsd 3 clause] license",
+    ],
+    "cc-by-nc": [
+        "licensed under cc [by nc] 4 0",
+        "licensed under a creative commons [attribution noncommercial] 4 0 international license",
+        "licensed under a creative commons [attribution non commercial] 4 0 international license",
+    ],
+    "cc-by-sa": [
+        "licensed under a creative commons [attribution sharealike] 4 0 international license",
+        "licensed under a creative commons [attribution share alike] 4 0 international license",
+        "licensed under cc [by sa] 4 0",
+    ],
+    "gpl-3.0": [
+        "this work is licensed under the gnu general public license version 3",
+        "released under the [gnu general public license] version 3",
+        "released under the [gnu gpl] version 3",
+        "released under the [gnu gpl v3]",
+    ],
+    "mit": [
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+        "released under the [mit license]",
+    ],
+    "mpl-2.0": [
+        "this source code form is subject to the terms of the mozilla public license v 2 0",
+        "released under the [mozilla public license] 2 0",
+        "released under the [mozilla public license] version 2 0",
+    ],
 }
 #: Share of a notice's word pairs that must be found, and how far apart diagonals may be to count together.
 MIN_SHARE, MAX_SHIFT = 0.75, 2
@@ -37,13 +67,19 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def _pairs(spark) -> DataFrame:
-    """Every word pair of the phrases and notices, with its place."""
+    """Every word pair of the phrases and notices, with its place; ``needed`` has a bit for each place that must be found."""
     rows = []
-    for exact, known in ((True, PHRASES.items()), (False, ((text, label) for label, text in NOTICES.items()))):
+    notices = [(text, label) for label, texts in NOTICES.items() for text in texts]
+    for exact, known in ((True, PHRASES.items()), (False, notices)):
         for text, label in known:
             words = re.findall(WORD, text)
-            rows += [(a, b, text, label, exact, i, len(words) - 1) for i, (a, b) in enumerate(zip(words, words[1:], strict=False))]
-    return spark.createDataFrame(rows, "first string, second string, notice string, label string, exact boolean, place int, n_pairs int")
+            before, _, name = text.partition("[")
+            start, size = len(re.findall(WORD, before)), len(re.findall(WORD, name.partition("]")[0]))
+            needed = sum(1 << i for i in range(start, start + size - 1))
+            rows += [(a, b, text, label, exact, i, len(words) - 1, needed) for i, (a, b) in enumerate(zip(words, words[1:], strict=False))]
+    return spark.createDataFrame(
+        rows, "first string, second string, notice string, label string, exact boolean, place int, n_pairs int, needed long"
+    )
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -65,7 +101,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     row = ["id", "text_key"]
     votes = (
         pairs.join(F.broadcast(_pairs(docs.sparkSession)), ["first", "second"])  # a fixed table of some hundred rows
-        .groupBy(*row, "notice", "label", "exact", "n_pairs", (F.col("at") - F.col("place")).alias("diagonal"))
+        .groupBy(*row, "notice", "label", "exact", "n_pairs", "needed", (F.col("at") - F.col("place")).alias("diagonal"))
         .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("found"))
     )
     phrases = votes.where("exact AND bit_count(found) = n_pairs").select(*row, "label", "exact", "diagonal", F.lit(1.0).alias("share"))
@@ -75,9 +111,10 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     notices = (
         votes.where("NOT exact AND bit_count(found) > 1").withColumn("starts", starts.cast("int"))
         .withColumn("span", F.sum("starts").over(order))
-        .groupBy(*row, "notice", "label", "exact", "n_pairs", "span")
-        .agg(F.min("diagonal").alias("diagonal"), F.bit_count(F.bit_or("found")).alias("n"))
-        .select(*row, "label", "exact", "diagonal", (F.col("n") / F.col("n_pairs")).alias("share"))
+        .groupBy(*row, "notice", "label", "exact", "n_pairs", "needed", "span")
+        .agg(F.min("diagonal").alias("diagonal"), F.bit_or("found").alias("found"))
+        .where("found & needed = needed")
+        .select(*row, "label", "exact", "diagonal", (F.bit_count("found") / F.col("n_pairs")).alias("share"))
         .where(F.col("share") >= MIN_SHARE)
     )
 

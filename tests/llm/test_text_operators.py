@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adtrail.llm.decontamination import benchmark_matches, closest_match, drop_contaminated
-from adtrail.llm.licenses import license_notices
+from adtrail.llm.licenses import NOTICES, license_notices
 from adtrail.llm.near_duplicates import near_duplicates
 from adtrail.llm.packing import pack_documents, plan_sequences
 from adtrail.llm.repeats import WINDOW, remove_repeats
@@ -102,6 +102,17 @@ def test_license_phrases_and_notices(documents):
     assert found[8]["labels"] == "apache-2.0" and found[9]["labels"] == "mit" and 0.75 <= found[9]["score"] < 1
 
 
+def test_every_license_wording_is_found_under_its_own_label_only(documents):
+    known = [(text, label) for label, texts in NOTICES.items() for text in texts]
+    known += [("Released under the MIT License.", "mit"), ("licensed under the MIT license", "mit"), ("Licensed under CC BY-NC 4.0.", "cc-by-nc"),
+              ("Licensed under the BSD 3-Clause License", "bsd"),
+              ("Released under the GNU Lesser General Public License, version 3", None), ("It was released under the MIT brand", None),
+              ("Released under the new license", None)]
+    texts = [f"Some words before. {text} And some after it." for text, _ in known]
+    found = {r["doc_id"]: set(r["labels"].split(",")) & NOTICES.keys() for r in license_notices(documents(*texts)).collect()}
+    assert [found[i] for i in range(len(known))] == [{label} if label else set() for _, label in known]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_packing_plan_places_every_piece(seed):
     rng = random.Random(seed)
