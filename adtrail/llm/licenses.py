@@ -109,7 +109,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     order = Window.partitionBy(*row, "notice").orderBy("diagonal")
     starts = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > MAX_SHIFT, F.lit(True))
     notices = (
-        votes.where("NOT exact AND bit_count(found) > 1").withColumn("starts", starts.cast("int"))
+        votes.where("NOT exact").withColumn("starts", starts.cast("int"))
         .withColumn("span", F.sum("starts").over(order))
         .groupBy(*row, "notice", "label", "exact", "n_pairs", "needed", "span")
         .agg(F.min("diagonal").alias("diagonal"), F.bit_or("found").alias("found"))

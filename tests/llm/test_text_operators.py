@@ -105,7 +105,7 @@ def test_license_phrases_and_notices(documents):
 def test_every_license_wording_is_found_under_its_own_label_only(documents):
     known = [(text, label) for label, texts in NOTICES.items() for text in texts]
     known += [("Released under the MIT License.", "mit"), ("licensed under the MIT license", "mit"), ("Licensed under CC BY-NC 4.0.", "cc-by-nc"),
-              ("Licensed under the BSD 3-Clause License", "bsd"),
+              ("Licensed under a CC BY-NC 4.0 license", "cc-by-nc"), ("Licensed under the BSD 3-Clause License", "bsd"),
               ("Released under the GNU Lesser General Public License, version 3", None), ("It was released under the MIT brand", None),
               ("Released under the new license", None)]
     texts = [f"Some words before. {text} And some after it." for text, _ in known]
