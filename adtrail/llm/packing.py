@@ -10,11 +10,13 @@ is then carried out on the pieces, each by its rank among those of its length.
 from __future__ import annotations
 
 import base64
+import json
 import re
 from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -36,20 +38,25 @@ _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 class WordTokenizer:
     """Token ids of a byte-level BPE vocabulary, remembered word by word.
 
-    ``path`` is a file of base64-coded tokens and their ranks. The split
-    pattern never joins a word with the single space after it, so a text can be
-    cut before each such space without changing its ids. Special tokens'
-    strings in a text are ordinary text.
+    ``path`` is a file of base64-coded tokens and their ranks; the ``.json`` file
+    of the same name beside it lists the added tokens, whose strings in a text
+    become their ids. The split pattern never joins a word with the single space
+    after it, so a text can be cut before each such space without changing its ids.
     """
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.vocabulary = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        added = json.loads(Path(path).with_suffix(".json").read_text("utf-8"))["added_tokens"]
+        for token in added:
+            if token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"]):
+                raise ValueError(f"added token {token['content']!r} depends on the white space around or in it")
+        special = {token["content"]: token["id"] for token in added}
+        self.vocabulary = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self.vocabulary.encode_ordinary(text)).tobytes()
+        return array("I", self.vocabulary.encode(text, allowed_special="all")).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""

@@ -130,6 +130,7 @@ def test_packing_plan_places_every_piece(seed):
 
 def test_packed_ids_equal_the_tokenizer(documents):
     texts = [*ODD, "it's  we'll\n\n x", "word " * 700, "a b c"]
+    texts += ["<|endoftext|>", "one<|endoftext|>two <|endoftext|> <|endoftext|>  <|endoftext|>\n x <|endoftext|"]
     folder = os.environ["TOKENIZER_DIR"]
     known = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     rows = pack_documents(documents(*texts), f"{folder}/byte_bpe_50k.tiktoken", capacity=64).collect()
