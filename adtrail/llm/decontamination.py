@@ -19,18 +19,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Shorter items would match ordinary sentences; they are left out.
-MIN_WORDS = 8
-#: One changed word is allowed for so many words of an item.
+#: One changed word is allowed for so many words of an item; shorter items must stand word for word.
 WORDS_PER_ERROR = 10
 #: Benchmark items searched in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 
-_WORD = re.compile(r"[^\W_]+")
+#: Scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = (
+    "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
+    "\U00020000-\U0003ffff"
+)
+_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[^\W_]")
 
 
 def normalized_words(text: str | None) -> list[str]:
-    """Lower-case words of letters and digits; punctuation and markup don't count."""
+    """Lower-case words of letters and digits; punctuation and markup don't count.
+
+    In scripts without spaces between words, each character is a word.
+    """
     return _WORD.findall((text or "").lower())
 
 
@@ -118,7 +124,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, list[str]]]]:
     passes = -(-queries.count() // ITEMS_PER_PASS) or 1
     for number in range(passes):
         block = queries.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        yield [(row.item_id, words) for row in block if len(words := normalized_words(row.text)) >= MIN_WORDS]
+        yield [(row.item_id, words) for row in block if (words := normalized_words(row.text))]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,8 +133,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     ``benchmark`` has ``item_id`` and ``text``. Returns ``id_col``, ``item_id``,
     ``first_word`` and ``end_word`` (places among the document's normalized
     words) and ``distance`` (changed words). Clean documents have no row. Items
-    of fewer than ``MIN_WORDS`` words and NULL texts match nothing; repeated
-    rows each give their matches.
+    without words match nothing; short ones match wherever they stand whole, even
+    if they are a single common word. Repeated rows each give their matches.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, item_id long, first_word long, end_word long, distance long"

@@ -86,9 +86,9 @@ def test_benchmark_items_are_found_within_their_budget(spark, documents):
     docs = documents(*ODD, f"{_text(rng, 50)} {_edited(rng, item, 3)}. End", _edited(rng, item, 4), item, _text(rng, 90))
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "one"), (4, "")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"], r["distance"], r["end_word"] - r["first_word"]) for r in benchmark_matches(docs, benchmark).collect()}
-    assert {f[:3] for f in found} == {(5, 1, 3), (7, 1, 0)} and (7, 1, 0, 30) in found
+    assert {f[:3] for f in found} == {(5, 1, 3), (7, 1, 0), (3, 3, 0)} and (7, 1, 0, 30) in found
     kept = drop_contaminated(docs, benchmark)
-    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {0, 1, 2, 3, 4, 6, 8}
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {0, 1, 2, 4, 6, 8}
     assert benchmark_matches(docs, benchmark.limit(0)).isEmpty()
 
 
@@ -102,6 +102,17 @@ def test_license_phrases_and_notices(documents):
     assert found[8]["labels"] == "apache-2.0" and found[9]["labels"] == "mit" and 0.75 <= found[9]["score"] < 1
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark, documents):
+    long = "水在标准大气压下的沸点是多少摄氏度请选择正确答案"
+    docs = documents("Quiz: what is the capital of France? Paris", "What is the big capital of France", f"问题{long}。好", f"问题{long.replace('沸', '冰')}好",
+                     "首都是哪里", "首都在哪里", "a wordless one-off")
+    items = [(1, "What is the capital of France?"), (2, long), (3, "首都是哪里？"), (4, "?"), (5, "word")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["distance"]) for r in benchmark_matches(docs, benchmark).collect()}
+    assert found == {(0, 1, 0), (2, 2, 0), (3, 2, 1), (4, 3, 0)}
+    assert {r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()} == {1, 5, 6}
+
+
 def test_every_license_wording_is_found_under_its_own_label_only(documents):
     known = [(text, label) for label, texts in NOTICES.items() for text in texts]
     known += [("Released under the MIT License.", "mit"), ("licensed under the MIT license", "mit"), ("Licensed under CC BY-NC 4.0.", "cc-by-nc"),
