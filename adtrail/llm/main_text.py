@@ -1,25 +1,28 @@
 """Main text of web pages, by wrapper induction over the pages of a host.
 
-Pages of one host are aligned by simple tree matching. Text that stands the
-same in nearly all of them belongs to the site's template; slots whose text
-varies are content. Elements that never hold an article, such as menus and
+Every page of a host is aligned with one model page by simple tree matching.
+Text that stands in the same slot of nearly all of them belongs to the site's
+template; slots whose text varies are content. Elements that never hold an article, such as menus and
 forms, are left out by their names, also on hosts with a single page.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
-from itertools import groupby
+from itertools import chain, groupby, islice
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Pages aligned with each other; a larger host is cut into runs of so many.
-PAGES_ALIGNED = 64
+from adtrail.llm.staging import stage
+
+#: A host's model page is the median in length of about so many different pages.
+MODEL_CHOICE = 256
+#: Pages whose own text has fewer bytes, such as a date, count as copies of one page.
+OWN_BYTES = 24
 #: A text is template if it stands in at least so many different pages and in this share of them.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 4, 0.8
 #: A host with over this share of all pages is spread over tasks.
@@ -202,64 +205,110 @@ def align(a: Node, b: Node) -> dict[Node, Node]:
     return matched
 
 
-def main_texts(pages: list[str]) -> list[str]:
-    """The main text of each page of one host, as blocks joined by one space.
+def _blocks(html: str, model: Node | None, slots: dict[Node, int]) -> tuple[list[int], list[str]]:
+    """Slots in the model page (-1 for none) and texts of a page's blocks. A page with article elements is cut down to them."""
+    tree = parse(html)
+    found = list(texts(tree))
+    if any(b.article for b in found):
+        found = [b for b in found if b.article]
+    aligned = align(tree, model) if model and found else {}
+    return [slots.get(aligned.get(b), -1) for b in found], [b.text for b in found]
 
-    A page with article elements is cut down to them. Copies of an article
-    count as one page, since their text doesn't vary for other reasons.
-    """
-    blocks, trees, different, seen = [], [], [], set()
-    for html in pages:
-        tree = parse(html)
-        found = list(texts(tree))
-        if any(b.article for b in found):
-            found = [b for b in found if b.article]
-        trees.append(tree)
-        blocks.append(found)
-        own = {b.text for b in found}
-        size = sum(map(len, own))
-        if size and sum(len(t) for t in own & seen) < 0.7 * size:
-            different.append(len(trees) - 1)
-        seen |= own
-    template: set[Node] = set()
-    if len(different) >= TEMPLATE_PAGES:
-        model = trees[sorted(different, key=lambda i: len(blocks[i]))[len(different) // 2]]
-        aligned = [align(tree, model) for tree in trees]
-        slots: dict[Node, Counter] = defaultdict(Counter)
-        for i in different:
-            for own, slot in aligned[i].items():
-                slots[slot][own.text] += 1
-        fixed = {
-            (slot, text) for slot, found in slots.items() for text, n in found.most_common(1)
-            if n >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(different))
-        }
-        template = {own for found in aligned for own, slot in found.items() if (slot, own.text) in fixed}
-    return [" ".join(b.text for b in found if b not in template) for found in blocks]
-
-
-def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Blocks of all pages. A host's first row may be its model page; else all its pages are here and one of them is chosen."""
     rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-    for _, pages in groupby(rows, key=lambda row: row[0]):
-        while run := [page for _, page in zip(range(PAGES_ALIGNED), pages, strict=False)]:
-            found = main_texts([html or "" for *_, html in run])
-            yield pd.DataFrame({"page_id": [r[1] for r in run], "url": [r[2] for r in run], "text": found})
+    for (host, _), pages in groupby(rows, key=lambda row: row[:2]):
+        first = list(islice(pages, MODEL_CHOICE))
+        if first[0][2]:
+            html = first.pop(0)[-1]
+        else:
+            choice = sorted({row[-1] for row in first if row[-1]}, key=lambda html: (len(html), html))
+            html = choice[(len(choice) - 1) // 2] if len(first) >= TEMPLATE_PAGES and choice else None
+        model = parse(html) if html else None
+        slots = {node: i for i, node in enumerate(texts(model))} if model else {}
+        pages = chain(first, pages)
+        while run := list(islice(pages, 64)):
+            found = [_blocks(row[-1] or "", model, slots) for row in run]
+            yield pd.DataFrame({
+                "host": host, "page_id": [row[3] for row in run], "url": [row[4] for row in run],
+                "slots": [f[0] for f in found], "texts": [f[1] for f in found],
+            })
+
+
+def _model_pages(pages: DataFrame, large: DataFrame) -> DataFrame:
+    """``host`` and ``html`` of the model page of each large host."""
+    pages = pages.where("html != ''").join(F.broadcast(large), "host").withColumn("key", F.xxhash64("html"))
+    different = pages.select("host", "key", F.length("html").alias("size")).distinct()
+    n = different.groupBy("host").agg(F.count("*").alias("n"))
+    host = Window.partitionBy("host")
+    chosen = (
+        different.join(F.broadcast(n), "host").where(F.pmod("key", "n") < MODEL_CHOICE)
+        .select("host", "key", F.row_number().over(host.orderBy("size", "key")).alias("rank"), F.count("*").over(host).alias("of"))
+        .where("rank = (of + 1) div 2").select("host", "key")
+    )
+    return pages.join(F.broadcast(chosen), ["host", "key"]).groupBy("host").agg(F.min("html").alias("html"))
+
+
+def _key(block: Column) -> Column:
+    return F.xxhash64(block["slots"], block["texts"])
+
+
+def _templates(placed: DataFrame) -> DataFrame:
+    """``host`` and ``fixed``, the keys of its template's blocks.
+
+    Pages are told apart by the text that isn't common to the host, so copies
+    of an article count as one page however much surrounds it.
+    """
+    marks = F.transform(F.arrays_zip("slots", "texts"), lambda b: F.struct(
+        _key(b).alias("key"), (b["slots"] >= 0).alias("placed"), F.octet_length(b["texts"]).alias("size")))
+    pages = placed.where(F.size("texts") > 0).select("host", F.array_distinct(marks).alias("marks")).distinct()
+
+    def frequent(blocks: DataFrame, sizes: DataFrame, name: str) -> DataFrame:
+        """By host, the keys that stand in enough of its ``n`` pages."""
+        counts = blocks.groupBy("host", "key").agg(F.count("*").alias("found")).where(F.col("found") >= TEMPLATE_PAGES)
+        enough = counts.join(sizes, "host").where(F.col("found") >= TEMPLATE_SHARE * F.col("n"))
+        return stage(enough.groupBy("host").agg(F.collect_set("key").alias(name)), "templates")
+
+    blocks = pages.select("host", F.explode("marks").alias("m")).where("m.placed").select("host", "m.key")
+    common = frequent(blocks, pages.groupBy("host").agg(F.count("*").alias("n")), "common")
+
+    own = F.filter("marks", lambda m: ~F.array_contains("common", m["key"]))
+    size = F.aggregate("own", F.lit(0), lambda total, m: total + m["size"])
+    told = pages.join(common, "host").withColumn("own", own).select(
+        "host", F.when(size >= OWN_BYTES, F.xxhash64("own.key")).otherwise(0).alias("version"),
+        F.array_intersect("marks.key", "common").alias("shared"),
+    )
+    versions = told.select("host", "version").distinct().groupBy("host").agg(F.count("*").alias("n"))
+    return frequent(told.select("host", "version", F.explode("shared").alias("key")).distinct(), versions, "fixed")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for each row of ``pages``.
 
-    ``pages`` has these and ``html``. The text is empty for NULL or empty pages
+    ``pages`` has these and ``html``. The text is the page's blocks without the
+    host's template, joined by one space. It is empty for NULL or empty pages
     and for those without any. Pages without a host form a group of their own.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]+)", 1)), F.lit(""))
     pages = pages.select(host.alias("host"), "page_id", "url", "html")
     sizes = pages.groupBy("host").agg(F.count("*").alias("n"))
-    total = F.lit(sizes.agg(F.sum("n")).first()[0] or 0)
-    large = sizes.where(F.col("n") > total * LARGE_HOST).select("host", F.ceil(F.col("n") / (total * LARGE_HOST)).alias("parts"))
-    dealt = pages.join(F.broadcast(large), "host", "left")  # fewer than 1 / LARGE_HOST rows
-    part = F.pmod(F.xxhash64("page_id"), F.greatest(F.coalesce("parts", F.lit(1)) / 4, F.lit(1)).cast("long"))
-    return (
-        dealt.withColumn("part", part).repartition("host", "part").sortWithinPartitions("host", "part", "page_id")
-        .select("host", "page_id", "url", "html")
-        .mapInPandas(_extract, "page_id long, url string, text string")
+    share = (sizes.agg(F.sum("n")).first()[0] or 0) * LARGE_HOST
+    parts = F.greatest(F.ceil(F.col("n") / F.lit(share)) / 4, F.lit(1)).cast("long")
+    large = sizes.where(F.col("n") > share).select("host", parts.alias("parts"))  # fewer than 1 / LARGE_HOST rows
+    part = F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1)))
+    dealt = pages.join(F.broadcast(large), "host", "left").select("host", part.alias("part"), F.lit(False).alias("model"), "page_id", "url", "html")
+    models = _model_pages(pages, large).join(F.broadcast(large), "host").select(
+        "host", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("model"),
+        F.lit(None).cast("long").alias("page_id"), F.lit(None).cast("string").alias("url"), "html",
+    )
+    placed = stage(
+        dealt.union(models).repartition("host", "part").sortWithinPartitions("host", "part", F.desc("model"), "page_id")
+        .mapInPandas(_place, "host string, page_id long, url string, slots array<int>, texts array<string>"),
+        "page_blocks",
+    )
+    fixed = F.coalesce("fixed", F.array().cast("array<long>"))
+    content = F.filter(F.arrays_zip("slots", "texts"), lambda b: ~F.array_contains(fixed, _key(b)))
+    return placed.join(_templates(placed), "host", "left").select(
+        "page_id", "url", F.array_join(F.transform(content, lambda b: b["texts"]), " ").alias("text")
     )

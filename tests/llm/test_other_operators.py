@@ -42,6 +42,23 @@ def test_main_text_without_template(spark):
     assert (found[20], found[21], found[22]) == ("Only this", "", "")
 
 
+def test_main_text_of_short_articles_and_copies(spark):
+    def page(article: str, more: str = "") -> str:
+        return f"<body><div>{'Long words of the site. ' * 20}</div><div><p>{article}</p></div>{more}<div>{'More of the same. ' * 20}</div></body>"
+
+    short = {i: f"Short article number {i} of this site" for i in range(131)}
+    rows = [(i, "http://short.example/", page(text)) for i, text in short.items()]
+    copied = "The one article that this host shows again and again"
+    rows += [(200 + i, "http://copies.example/", page(copied, f"<p>{i} May</p>")) for i in range(9)]
+    rows += [(300 + i, "http://both.example/", page(copied if i < 30 else short[i])) for i in range(36)]
+    rows += [(1000 + i, f"http://h{i}.example/", "<p>x") for i in range(5000)]  # these make the host of copies a small one
+    for pages in (rows[:131], rows):
+        found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+        assert len(found) == len(pages) and {i: found[i] for i in short} == short
+    assert all(copied in found[200 + i] for i in range(9))
+    assert [found[300 + i] for i in range(36)] == [copied] * 30 + [short[i] for i in range(30, 36)]
+
+
 def _arc(version: bytes, blocks: list[tuple[int, bytes]]) -> bytes:
     more = b"200 - - 0 f " if version == b"2" else b""
     about = version + b" 0 Made-up\nfields\n"
