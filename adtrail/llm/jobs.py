@@ -17,6 +17,7 @@ from adtrail.llm.repeats import remove_repeats
 from adtrail.llm.staging import stage
 from adtrail.llm.toxicity import learn, score_toxicity
 from adtrail.llm.vector_search import top_matches
+from adtrail.llm.whitening import whitened_components
 from adtrail.sources.layers import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
@@ -81,3 +82,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation in a legal order of turns, rendered turn by turn."""
     return repaired_chats(read_table(spark, data_dir, "conversations"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every vector."""
+    return whitened_components(read_table(spark, data_dir, "embeddings"), components=16)
