@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail.llm.balanced_packing import pack_evenly
 from adtrail.llm.chat import repaired_chats
 from adtrail.llm.decontamination import benchmark_matches
 from adtrail.llm.licenses import license_notices
@@ -21,12 +22,13 @@ from adtrail.llm.whitening import whitened_components
 from adtrail.sources.layers import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+SPACELESS_TOKENIZER_FILE = "word_bpe_49k.json"
 TOXIC_SCORE = 0.3
 
 
-def tokenizer_path() -> str:
-    """The vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +89,11 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 16 whitened components of every vector."""
     return whitened_components(read_table(spark, data_dir, "embeddings"), components=16)
+
+
+def balanced_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document piece in near-equal sequences of 4096 tokens, with a checksum of its ids."""
+    pieces = pack_evenly(read_table(spark, data_dir, "documents"), tokenizer_path(SPACELESS_TOKENIZER_FILE))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
