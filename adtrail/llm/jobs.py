@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adtrail.llm.balanced_packing import pack_evenly
 from adtrail.llm.chat import repaired_chats
 from adtrail.llm.decontamination import benchmark_matches
+from adtrail.llm.lexical_search import rank_documents
 from adtrail.llm.licenses import license_notices
 from adtrail.llm.main_text import extract_main_text
 from adtrail.llm.near_duplicates import near_duplicates
@@ -97,3 +98,8 @@ def balanced_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def lexical_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by the weight of their common terms."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
