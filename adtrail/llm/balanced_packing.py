@@ -10,11 +10,14 @@ capacity fills those with room; the number of windows rises by what is left.
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,28 +30,75 @@ GROUP_DOCS = 2048
 #: Beyond so many different words, a task forgets the token ids that it remembers.
 CACHED_WORDS = 1_000_000
 
+#: How the vocabulary splits text before merging bytes.
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+_OTHER_SPACE = regex.compile(r"[^\S ]+")
+_SPECIAL = regex.compile(r"[^\x01-\u024F]|<\|")
+
+
+def letters_of_bytes() -> dict[int, str]:
+    """The visible character that stands for each byte in the vocabulary: its own, or the next from 256 on."""
+    visible = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
 
 class SpacelessTokenizer:
     """Token ids from a vocabulary that drops white space, remembered word by word.
 
-    ``path`` is a ``tokenizers`` file. As no token spans white space, the ids of a
-    text are those of its parts between spaces.
+    ``path`` is a ``tokenizers`` file of a lower-case vocabulary with word ends.
+    As no token spans white space, the ids of a text are those of its parts
+    between spaces. New parts are encoded together by ``tiktoken``, which needs
+    less time for the same merges: a NUL stands for a word's end, and the ids
+    of spaces tell the parts apart. Parts with added tokens or with characters
+    that normalising may change are left to ``tokenizers``.
     """
 
     def __init__(self, path: str):
         self.vocabulary = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        letters = {letter: byte for byte, letter in letters_of_bytes().items()}
+        ranks = {}
+        for token, number in self.vocabulary.get_vocab(with_added_tokens=False).items():
+            word = token.removesuffix("</w>")
+            ranks[bytes(letters[c] for c in word) + b"\0" * (word != token)] = number
+        self.merges = tiktoken.Encoding("parts", pat_str=r"[^\x00 ]+\x00| ", mergeable_ranks=ranks, special_tokens={})
+        self.space = ranks[b" "]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.ids, self.starts, self.sizes = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _learn(self, parts: list[str]) -> None:
+        """Append the ids of new parts, which have the next numbers."""
+        plain, special = " ".join(parts), {}
+        if _SPECIAL.search(plain):
+            special = {i: part for i, part in enumerate(parts) if _SPECIAL.search(part)}
+            plain = " ".join(["" if i in special else part for i, part in enumerate(parts)])
+        marked = _OTHER_SPACE.sub("", _WORD.sub("\\g<0>\0", plain.lower()))
+        ids = np.array(self.merges.encode_ordinary(marked), "<u4")
+        cuts = np.flatnonzero(ids == self.space)
+        starts, stops = np.concatenate([[0], cuts + 1]), np.concatenate([cuts, [len(ids)]])
+        whole = self.vocabulary.encode_batch_fast(list(special.values()), add_special_tokens=False)
+        for i, found in zip(special, whole, strict=True):
+            starts[i], stops[i] = len(ids), len(ids) + len(found.ids)
+            ids = np.concatenate([ids, np.array(found.ids, "<u4")])
+        self.starts = np.concatenate([self.starts, starts + len(self.ids)])
+        self.sizes = np.concatenate([self.sizes, stops - starts])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        known, cut = self.known, [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in cut for word in words if word not in known})
-        for word, found in zip(new, self.vocabulary.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        for words in cut:
-            yield b"".join([known[word] for word in words])
+        if len(self.numbers) > CACHED_WORDS:
+            self._forget()
+        known, parts = len(self.numbers), [text.replace("\n", " ").split(" ") for text in texts]
+        number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(parts)), np.int64)
+        if len(self.numbers) > known:
+            self._learn(list(islice(self.numbers, known, None)))
+        size = self.sizes[number]
+        end = np.cumsum(size)
+        ids = self.ids[np.repeat(self.starts[number] - end + size, size) + np.arange(end[-1] if len(end) else 0)]
+        return np.split(ids, end[np.cumsum([len(p) for p in parts])[:-1] - 1]) if texts else []
 
 
 def even_windows(lengths: np.ndarray, n_windows: int) -> np.ndarray:
@@ -124,22 +174,22 @@ def _token_rows(tokenizer_path: str, capacity: int, end_id: int):
     """Ids of each document: full windows by themselves, then what is left."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = SpacelessTokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        tokenizer = SpacelessTokenizer(tokenizer_path)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [t or "" for t in part.column("text").to_pylist()]
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
                 of, starts, totals, ids = [], [], [], []
-                for i, found in enumerate(tokenizer.encode(texts)):
-                    found += end
-                    for start in range(0, len(found), 4 * capacity):
+                for i, found in enumerate(tokenizer.encode([t or "" for t in part.column("text").to_pylist()])):
+                    found = np.append(found, np.uint32(end_id))
+                    for start in range(0, len(found), capacity):
                         of.append(i)
-                        starts.append(start // 4)
-                        totals.append(len(found) // 4)
-                        ids.append(found[start : start + 4 * capacity])
+                        starts.append(start)
+                        totals.append(len(found))
+                        ids.append(found[start : start + capacity].tobytes())
+                lengths = pa.array([len(i) // 4 for i in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(of, pa.int64())), pa.array(starts, pa.int64()), pa.array(totals, pa.int64()), pa.array(ids, pa.binary())],
-                    ["id", "start", "doc_tokens", "ids"],
+                    [part.column("id").take(pa.array(of, pa.int64())), pa.array(starts, pa.int64()), lengths, pa.array(totals, pa.int64()), pa.array(ids, pa.binary())],
+                    ["id", "start", "length", "doc_tokens", "ids"],
                 )
 
     return run
@@ -158,16 +208,16 @@ def pack_evenly(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.mapInArrow(_token_rows(tokenizer_path, capacity, end_id), f"id {id_type}, start long, doc_tokens long, ids binary")
+    rows = rows.mapInArrow(_token_rows(tokenizer_path, capacity, end_id), f"id {id_type}, start long, length long, doc_tokens long, ids binary")
     # Numbers given while the table is written stay the same whenever it is read.
     rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "token_rows")
-    full = F.length("ids") == 4 * capacity
+    full = F.col("length") == capacity
     groups = rows.where(~full).count() // GROUP_DOCS + 1
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("row")
         ids, starts, group = table.column("ids").to_pylist(), table.column("start").to_pylist(), table.column("part")[0].as_py()
-        placed = balance([len(i) // 4 for i in ids], capacity)
+        placed = balance(table.column("length").to_pylist(), capacity)
         of, begin, length, window, offset = placed.T
         pieces = [ids[i][4 * b : 4 * (b + n)] for i, b, n, *_ in placed.tolist()]
         return pa.table({
@@ -185,7 +235,7 @@ def pack_evenly(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     part = F.pmod(F.xxhash64("row"), F.lit(groups)).alias("part")
     balanced = rows.where(~full).select("*", part).groupBy("part").applyInArrow(pack, out)
     alone = rows.where(full).select(
-        F.col("id").alias(id_col), "start", F.lit(capacity).cast("long").alias("length"), "doc_tokens",
+        F.col("id").alias(id_col), "start", "length", "doc_tokens",
         (2 * F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"), "ids",
     )
     return balanced.unionByName(alone)

@@ -56,11 +56,14 @@ def test_differencing_example():
 
 
 def test_word_by_word_ids_equal_whole_texts():
-    texts = ["", " ", "It's  a\ttest\n\nof white space\x1c!", "é ́x ÅΣ ΣΑΣ.", "12 345<|endoftext|> <|endOfText|>x", "你好 \U0001f600\r\n...'LL"]
+    texts = ["", " ", "It's  a\ttest\n\nof white space\x1c!", "é ́x ÅΣ ΣΑΣ.", "12 345<|endoftext|> <|endOfText|>x <|startoftext|>", "İstanbul\x00\xa0½² ǅ \x85don'T ¡a's!", "你好 \U0001f600\r\n...'LL"]
     path = tokenizer_path(SPACELESS_TOKENIZER_FILE)
     whole = Tokenizer.from_file(path)
-    expected = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-    assert list(SpacelessTokenizer(path).encode(texts)) == expected
+    expected = [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    tokenizer = SpacelessTokenizer(path)
+    for _ in range(2):  # the second time all words are known
+        assert [ids.tolist() for ids in tokenizer.encode(texts)] == expected
+    assert tokenizer.encode([]) == []
 
 
 @pytest.mark.parametrize("group_docs", [3, 2048])
