@@ -3,13 +3,16 @@
 Each job takes ``(spark, data_dir)``: ``data_dir`` holds ``impressions.parquet``
 (the bronze impressions) and, for the text loaders, ``log_lines.parquet`` and
 ``log_files.parquet``. A job returns a DataFrame; jobs that publish a layer
-write it under a fresh folder in the shared work folder first and return
-the rows read back from there.
+write its new version in the shared work folder first and return the rows
+read back from there.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtrail.operators import (
     analysis,
@@ -25,7 +28,7 @@ from adtrail.operators import (
     user_analysis,
 )
 from adtrail.plans import pipeline
-from adtrail.sources.layers import new_run_dir, read_table, write_layer, write_report
+from adtrail.sources.layers import layer_location, new_run_dir, read_table, write_report, write_version
 
 
 def impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,24 +72,48 @@ deduplicate_impressions = _on_bronze(cleaning.deduplicate)
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the silver layer and return its rows."""
-    path = write_layer(silver(spark, data_dir), new_run_dir(spark, "silver"))
+    path = write_version(silver(spark, data_dir), layer_location(spark, "silver"))
     return spark.read.parquet(path)
 
 
 def build_user_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the user journeys table and return its rows."""
     table = journeys.user_journeys(silver(spark, data_dir))
-    path = write_layer(table, new_run_dir(spark, "user_journeys"))
+    path = write_version(table, layer_location(spark, "user_journeys"))
     return spark.read.parquet(path)
 
 
 def build_campaign_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the touchpoints table and return its rows."""
     table = touchpoints.campaign_touchpoints(silver(spark, data_dir))
-    path = write_layer(table, new_run_dir(spark, "campaign_touchpoints"))
+    path = write_version(table, layer_location(spark, "campaign_touchpoints"))
     return spark.read.parquet(path)
 
 
+def rerun_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver from the stored bronze layer and both gold tables from
+    silver, each step by itself, then all of them again at the same locations.
+
+    One row per step: where it read and wrote, and the rows and cost found there.
+    """
+    bronze, run = f"{data_dir.rstrip('/')}/impressions.parquet", new_run_dir(spark, "single steps")
+    for _ in range(2):
+        made = [("silver", bronze, pipeline.run_step(spark, "silver", bronze, f"{run}/silver"))]
+        for step in ("user_journeys", "campaign_touchpoints"):
+            made.append((step, made[0][2], pipeline.run_step(spark, step, f"{run}/silver", f"{run}/{step}")))
+    found = [
+        spark.read.parquet(written).agg(
+            F.lit(step).alias("step"),
+            F.lit(read).alias("input_path"),
+            F.lit(written).alias("output_path"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.sum("total_cost" if step == "user_journeys" else "cost").alias("total_cost"),
+        )
+        for step, read, written in made
+    ]
+    return reduce(DataFrame.unionAll, found)
+
+
 # --- silver checks and analyses ----------------------------------------------
 # Each job applies one operator to silver rows derived from bronze.
 
@@ -173,7 +200,7 @@ def user_grain_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def attributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four-model credit table and return its rows."""
     table = attribution.attributed_conversions(silver(spark, data_dir))
-    path = write_layer(table, new_run_dir(spark, "attributed_conversions"))
+    path = write_version(table, layer_location(spark, "attributed_conversions"))
     return spark.read.parquet(path)
 
 
@@ -193,12 +220,11 @@ def roas(spark: SparkSession, data_dir: str, value_per_conversion: float = DEFAU
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed lines (``log_lines``, ``log_files``) into bronze and
     return the bronze rows; rejected lines are written beside it."""
-    run = new_run_dir(spark, "load_bronze")
     path = pipeline.load_bronze(
         read_table(spark, data_dir, "log_lines"),
         read_table(spark, data_dir, "log_files"),
-        f"{run}/bronze",
-        f"{run}/rejected_lines",
+        layer_location(spark, "bronze"),
+        layer_location(spark, "rejected_lines"),
     )
     return spark.read.parquet(path)
 

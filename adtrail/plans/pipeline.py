@@ -8,6 +8,7 @@ one stage, and the plans stay short.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from adtrail.operators import analysis, bronze as bronze_ops, cleaning, eda, journeys, paths, quality, touchpoints
 from adtrail.operators.hot_keys import DEFAULT_HOT_ROWS, find_hot_keys
 from adtrail.sources.landed import list_landed_files, read_landed_lines
-from adtrail.sources.layers import new_run_dir, write_layer, write_report
+from adtrail.sources.layers import new_run_dir, read_layer, write_layer, write_report, write_version
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +31,9 @@ def load_bronze(
     block_lines: int = bronze_ops.DEFAULT_BLOCK_LINES,
     sep: str = "\t",
 ) -> str:
-    """Landed lines to bronze at ``bronze_path``; rejected lines go to
-    ``rejects_path`` with file, line number and reason. Returns the bronze path.
+    """Landed lines to a new version of the bronze layer at ``bronze_path``;
+    rejected lines go to ``rejects_path`` with file, line number and reason.
+    Returns the folder of the new bronze version.
 
     Raises when no data file is listed or a header is wrong. The parsed
     lines are written once to the shared work folder, and both outputs are
@@ -41,9 +43,27 @@ def load_bronze(
     spark = lines.sparkSession
     parsed = spark.read.schema(parsed.schema).parquet(write_layer(parsed, new_run_dir(spark, "parsed_lines")))
     table, rejects = bronze_ops.split_parsed(parsed, block_lines)
-    write_layer(table, bronze_path)
-    write_layer(rejects, rejects_path)
-    return bronze_path
+    path = write_version(table, bronze_path)
+    write_version(rejects, rejects_path)
+    return path
+
+
+STEPS = {
+    "silver": cleaning.clean_impressions,
+    "user_journeys": journeys.user_journeys,
+    "campaign_touchpoints": touchpoints.campaign_touchpoints,
+}
+
+
+def run_step(spark: SparkSession, step: str, input_path: str, output_path: str) -> str:
+    """Rebuild one layer from another: ``silver`` from bronze, ``user_journeys``
+    or ``campaign_touchpoints`` from silver.
+
+    Reads the newest version at ``input_path`` and nothing else, and writes a
+    new version at ``output_path``, which readers take from then on. Returns
+    the folder of that version.
+    """
+    return write_version(STEPS[step](read_layer(spark, input_path)), output_path)
 
 
 def read_raw_impressions(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
@@ -69,40 +89,40 @@ def run_pipeline_from_lines(
 ) -> DataFrame:
     """Bronze, quality report, silver, user journeys and touchpoints.
 
-    Returns one row: the five written locations and the twelve report
-    metrics. ``out_dir`` must not hold an earlier run. A report showing problems does not stop the run; a failed
-    load or header check does. The attributed share is printed at the end.
+    Returns one row: the five written folders and the twelve report
+    metrics. Every layer under ``out_dir`` gets a new version, which replaces
+    that of an earlier run for its readers. A report showing problems does not
+    stop the run; a failed load or header check does. The attributed share is
+    printed at the end.
     ``hot_rows`` is the journey size above which a user is split (see
     ``hot_keys``).
     """
     out = out_dir.rstrip("/")
-    locations = {
-        "bronze_path": f"{out}/bronze",
-        "report_path": f"{out}/quality_report",
-        "silver_path": f"{out}/silver",
-        "user_journeys_path": f"{out}/gold/user_journeys",
-        "campaign_touchpoints_path": f"{out}/gold/campaign_touchpoints",
-    }
-    load_bronze(lines, files, locations["bronze_path"], f"{out}/rejected_lines", sep=sep)
-    bronze = spark.read.parquet(locations["bronze_path"])
+    bronze_path = load_bronze(lines, files, f"{out}/bronze", f"{out}/rejected_lines", sep=sep)
+    bronze = spark.read.parquet(bronze_path)
     report = quality.quality_report(bronze)
-    write_report(report, locations["report_path"])
-    silver = spark.read.parquet(write_layer(cleaning.clean_impressions(bronze), locations["silver_path"]))
+    report_path = write_report(report, f"{out}/quality_report/{uuid.uuid4().hex}")
+    silver_path = run_step(spark, "silver", bronze_path, f"{out}/silver")
+    silver = spark.read.parquet(silver_path)
     hot = find_hot_keys(silver, "uid", hot_rows)  # once for both gold tables
-    write_layer(
-        journeys.user_journeys(silver, hot_rows, hot_keys=hot), locations["user_journeys_path"]
-    )
-    write_layer(
-        touchpoints.campaign_touchpoints(silver, hot_rows, hot_keys=hot),
-        locations["campaign_touchpoints_path"],
-    )
+    locations = {
+        "bronze_path": bronze_path,
+        "report_path": report_path,
+        "silver_path": silver_path,
+        "user_journeys_path": write_version(
+            journeys.user_journeys(silver, hot_rows, hot_keys=hot), f"{out}/gold/user_journeys"
+        ),
+        "campaign_touchpoints_path": write_version(
+            touchpoints.campaign_touchpoints(silver, hot_rows, hot_keys=hot), f"{out}/gold/campaign_touchpoints"
+        ),
+    }
 
-    share = quality.attributed_share(bronze).first()
-    message = f"attributed share of conversions: {share['attributed_share']}"
+    saved = spark.read.schema(report.schema).json(report_path)
+    totals = saved.first()
+    share = totals["attributed_conversions"] / totals["total_conversions"] if totals["total_conversions"] else None
+    message = f"attributed share of conversions: {share}"
     print(message)
     log.info(message)
-
-    saved = spark.read.schema(report.schema).json(locations["report_path"])
     return saved.select(*[F.lit(v).alias(k) for k, v in locations.items()], *report.columns)
 
 
