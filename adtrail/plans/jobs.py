@@ -27,7 +27,7 @@ from adtrail.operators import (
     touchpoints,
     user_analysis,
 )
-from adtrail.plans import pipeline
+from adtrail.plans import pipeline, refresh
 from adtrail.sources.layers import layer_location, new_run_dir, read_table, write_report, write_version
 
 
@@ -250,6 +250,13 @@ def run_attribution_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the landed files one by one to silver and the user journeys; one
+    row per file with what it changed."""
+    tables = refresh.LiveTables(spark, new_run_dir(spark, "live_tables"))
+    return refresh.refresh(tables, read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "log_files"))
+
+
 def export_eda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the summary, campaign performance and up to 10,000 paths."""
     return pipeline.export_eda(silver(spark, data_dir), new_run_dir(spark, "eda_export"))

@@ -26,6 +26,12 @@ def _file_system(spark: SparkSession, path: str):
     return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    found, files = _file_system(spark, path)
+    return files.exists(found)
+
+
 def _versions(spark: SparkSession, location: str) -> list[str]:
     """Names of all versions at ``location``, complete or not, oldest first."""
     path, files = _file_system(spark, location)
@@ -42,8 +48,7 @@ def newest_version(spark: SparkSession, location: str) -> str:
     """
     names = _versions(spark, location)
     for name in reversed(names):
-        path, files = _file_system(spark, f"{location.rstrip('/')}/{name}/{DONE}")
-        if files.exists(path):
+        if exists(spark, f"{location.rstrip('/')}/{name}/{DONE}"):
             return f"{location.rstrip('/')}/{name}"
     if names:
         raise FileNotFoundError(f"no version at {location} is complete")
