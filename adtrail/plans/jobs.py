@@ -23,6 +23,7 @@ from adtrail.operators import (
     journeys,
     markov,
     paths,
+    propensity,
     quality,
     touchpoints,
     user_analysis,
@@ -174,6 +175,8 @@ journey_touch_gaps = _on_silver(user_analysis.journey_touch_gaps)
 campaign_overlap = _on_silver(user_analysis.campaign_overlap)
 markov_attribution = _on_silver(markov.markov_attribution)
 
+conversion_propensity = _on_silver(propensity.conversion_propensity)
+
 conversion_paths = _on_silver(paths.conversion_paths)
 conversion_path_stats = _on_silver(paths.conversion_path_stats)
 sample_conversion_paths = _on_silver(paths.sample_conversion_paths)
