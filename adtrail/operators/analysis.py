@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.columns import count_true, pct, ratio, safe_corr
-from adtrail.functions.stats import describe, histogram, ranked
+from adtrail.functions.running import exact_percentiles
+from adtrail.functions.stats import histogram, ranked
 from adtrail.schemas import SECONDS_PER_DAY
 
 CPO = "cost_per_order_predicted"
@@ -92,11 +93,13 @@ def cpo_by_outcome(silver: DataFrame) -> DataFrame:
         .when(~F.col("conversion") & F.col("click"), OUTCOME_TYPES[2])
         .otherwise(OUTCOME_TYPES[3])
     )
-    per = silver.groupBy(outcome.alias("outcome_type")).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg(CPO).alias("avg_cpo"),
-        F.median(CPO).alias("median_cpo"),
-        F.avg("cost").alias("avg_cost"),
+    rows = silver.select(outcome.alias("outcome_type"), CPO, "cost")
+    per = rows.groupBy("outcome_type").agg(
+        F.count(F.lit(1)).alias("count"), F.avg(CPO).alias("avg_cpo"), F.avg("cost").alias("avg_cost")
+    )
+    medians = exact_percentiles(rows, CPO, [0.5], by=["outcome_type"])
+    per = per.join(medians, "outcome_type", "left").select(
+        "outcome_type", "count", "avg_cpo", F.col("p0").alias("median_cpo"), "avg_cost"
     )
     return ranked(per, [F.col("avg_cpo").desc_nulls_last(), F.col("outcome_type").asc()])
 
@@ -164,16 +167,23 @@ def dataset_overview(silver: DataFrame) -> DataFrame:
 
 def cpo_stats(silver: DataFrame) -> DataFrame:
     """Count, mean, median, sample std, extremes and quartiles of predicted cpo."""
-    d = describe(silver, CPO)
-    return d.select(
-        F.col("count").alias("total_records"),
-        F.col("mean").alias("avg_cpo"),
-        F.col("p50").alias("median_cpo"),
-        F.col("std").alias("stddev_cpo"),
-        F.col("min").alias("min_cpo"),
-        F.col("max").alias("max_cpo"),
-        F.col("p25").alias("p25_cpo"),
-        F.col("p75").alias("p75_cpo"),
+    totals = silver.agg(
+        F.count(CPO).alias("total_records"),
+        F.avg(CPO).alias("avg_cpo"),
+        F.stddev_samp(CPO).alias("stddev_cpo"),
+        F.min(CPO).alias("min_cpo"),
+        F.max(CPO).alias("max_cpo"),
+    )
+    quartiles = exact_percentiles(silver, CPO, [0.25, 0.5, 0.75])
+    return totals.crossJoin(F.broadcast(quartiles)).select(  # one row each
+        "total_records",
+        "avg_cpo",
+        F.col("p1").alias("median_cpo"),
+        "stddev_cpo",
+        "min_cpo",
+        "max_cpo",
+        F.col("p0").alias("p25_cpo"),
+        F.col("p2").alias("p75_cpo"),
     )
 
 

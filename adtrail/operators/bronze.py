@@ -24,6 +24,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 import re
 
+from adtrail.functions.running import running_total
 from adtrail.schemas import BRONZE_COLUMNS, RAW_COLUMNS, RAW_FIELDS
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
@@ -144,19 +145,14 @@ def assign_impression_ids(
 ) -> DataFrame:
     """Prepend ``impression_id`` = 1, 2, 3, ... in (file_path, line_no) order.
 
-    The block table (one row per file and block of ``block_lines`` line
-    numbers) is tiny next to the lines; its running sum is the only step
-    that sees all blocks at once. Lines are numbered within their block
-    by a window whose partitions hold at most ``block_lines`` rows.
+    The block table has one row per file and block of ``block_lines`` line
+    numbers; its running total is shared out over tasks and stored at once.
+    Lines are numbered within their block by a window whose partitions hold
+    at most ``block_lines`` rows.
     """
     keyed = accepted.withColumn("_block", F.floor(F.col("line_no") / block_lines))
     blocks = keyed.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("file_path", "_block").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    offsets = blocks.select(
-        "file_path", "_block", (F.sum("_n").over(running) - F.col("_n")).alias("_offset")
-    )
+    offsets = running_total(blocks, ["file_path", "_block"], "_n", "_offset").drop("_n")
     in_block = Window.partitionBy("file_path", "_block").orderBy("line_no")
     numbered = keyed.withColumn("_pos", F.row_number().over(in_block))
     return numbered.join(offsets, ["file_path", "_block"]).withColumn(

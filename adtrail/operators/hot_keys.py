@@ -1,12 +1,13 @@
-"""Splitting very large journeys into ordered time chunks.
+"""Splitting very large journeys into ordered chunks.
 
 Window functions and ordered lists put every row of one key in one task.
 A single user (a crawler, say) or the NULL user can hold a large share of
 the log, so the ordered operators first count rows per key. The count
 combines map-side and its result has one row per key; only keys above
-``hot_rows`` are kept, at most ``total rows / hot_rows`` of them. Each
-hot key's time span is cut into equal-width chunks meant to hold about
-``chunk_rows`` rows; every other key is one chunk (number 0).
+``hot_rows`` are kept, at most ``total rows / hot_rows`` of them. The rows of
+each hot key are ranked by a distributed running total and cut after every
+``chunk_rows`` of them, however close in time they are; every other key is
+one chunk (number 0).
 
 ``find_hot_keys`` checks first whether any key is hot; when none is, the
 operators run their plain plan with no chunking at all.
@@ -23,6 +24,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.functions.running import running_total
+
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_CHUNK_ROWS = 200_000
 # Pass as ``hot_keys`` to have an operator find the hot keys itself.
@@ -32,29 +35,6 @@ DETECT = "detect"
 MAX_BROADCAST_HOT_KEYS = 100_000
 
 
-def hot_key_chunking(
-    df: DataFrame,
-    key: str,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows and how to chunk them.
-
-    Columns: ``key`` (NULL allowed), ``_hot_ts0`` (first timestamp) and
-    ``_hot_width`` (chunk width in seconds, at least 1).
-    """
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("timestamp").alias("_hot_ts0"),
-        F.max("timestamp").alias("_ts1"),
-    )
-    chunks = F.greatest(F.lit(1), F.ceil(F.col("_n") / float(chunk_rows)))
-    width = F.greatest(
-        F.lit(1), F.ceil((F.col("_ts1") - F.col("_hot_ts0") + 1) / chunks)
-    ).cast("long")
-    return stats.where(F.col("_n") > hot_rows).select(key, "_hot_ts0", width.alias("_hot_width"))
-
-
 def find_hot_keys(
     df: DataFrame,
     key: str,
@@ -70,7 +50,9 @@ def find_hot_keys(
     with a shuffle. When it is empty it is released at once and callers
     keep their plain, single-exchange plan.
     """
-    hot = hot_key_chunking(df, key, hot_rows, chunk_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > hot_rows).select(key, F.lit(chunk_rows).alias("_chunk_rows"))
+    hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
     n = hot.count()
     if n == 0:
         hot.unpersist()
@@ -95,25 +77,21 @@ def with_chunks(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     plain equi-joins and partitioning on it treat the NULL key as one key
     and keep a shuffle on ``(_key, _chunk)`` reusable downstream.
 
-    The hot-key table is joined NULL-safely so the NULL key can be hot too.
-    Adaptive execution broadcasts it after measuring it, or falls back to a
-    shuffle join with skew splitting.
+    The rows of hot keys are ranked, which stores them in the shared work
+    folder; the others pass through.
     """
     h = hot.withColumnRenamed(key, "_hot_key")
-    joined = df.join(h, df[key].eqNullSafe(h["_hot_key"]), "left")
-    is_hot = F.col("_hot_width").isNotNull()
-    chunk = F.when(
-        is_hot,
-        F.floor((F.col("timestamp") - F.col("_hot_ts0")) / F.col("_hot_width")),
-    ).otherwise(F.lit(0))
-    # A missing timestamp sorts last, so it goes to a chunk after all others.
-    chunk = F.when(is_hot & F.col("timestamp").isNull(), F.lit(1 << 40)).otherwise(chunk)
-    return joined.select(
-        *df.columns,
-        F.struct(df[key].alias("v")).alias("_key"),
-        chunk.cast("long").alias("_chunk"),
-        is_hot.alias("_is_hot"),
-    ).drop("_hot_key")
+    same = df[key].eqNullSafe(h["_hot_key"])
+    keyed = F.struct(F.col(key).alias("v")).alias("_key")
+    ordinary = df.join(h, same, "left_anti").select(
+        *df.columns, keyed, F.lit(0).cast("long").alias("_chunk"), F.lit(False).alias("_is_hot")
+    )
+    rows = df.join(h, same).select(*df.columns, keyed, "_chunk_rows", touch_key().alias("_touch"), F.lit(1).alias("_one"))
+    ranked = running_total(rows, ["_key", "_touch"], "_one", "_rank")
+    first = ranked.groupBy("_key").agg(F.min("_rank").alias("_first"))
+    chunk = F.floor((F.col("_rank") - F.col("_first")) / F.col("_chunk_rows")).alias("_chunk")
+    split = ranked.join(first, "_key")
+    return ordinary.unionByName(split.select(*df.columns, "_key", chunk, F.lit(True).alias("_is_hot")))
 
 
 def touch_key() -> Column:

@@ -55,12 +55,11 @@ def test_bronze_ids_sort_no_whole_input_in_one_task(spark, mid_dir):
         read_table(spark, mid_dir, "log_lines"), read_table(spark, mid_dir, "log_files")
     )
     plan = plan_text(table)
-    # The only single-partition step is the running sum over the block
-    # table, which sits above the per-block count aggregate.
+    # The only single-partition step carries the totals of whole ranges of blocks.
     single = [m.start() for m in re.finditer(r"Exchange SinglePartition", plan)]
     assert len(single) == 1
     above = plan[single[0]:]
-    assert "HashAggregate(keys=[file_path" in above
+    assert "HashAggregate(keys=[_range" in above
 
 
 OPERATORS = [
