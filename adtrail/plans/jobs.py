@@ -18,6 +18,7 @@ from adtrail.operators import (
     analysis,
     attribution,
     bronze,
+    budgets,
     cleaning,
     eda,
     journeys,
@@ -25,11 +26,15 @@ from adtrail.operators import (
     paths,
     propensity,
     quality,
+    reach,
+    sequences,
     touchpoints,
     user_analysis,
 )
+from adtrail.operators import conversion_curve as curves
 from adtrail.plans import pipeline, refresh
-from adtrail.sources.layers import layer_location, new_run_dir, read_table, write_report, write_version
+from adtrail.sources.layers import layer_location, new_run_dir, read_layer, read_table, write_report, write_version
+from adtrail.streaming.live_attribution import live_credit, start_live_attribution
 
 
 def impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +182,10 @@ markov_attribution = _on_silver(markov.markov_attribution)
 
 conversion_propensity = _on_silver(propensity.conversion_propensity)
 
+conversion_curve = _on_silver(curves.conversion_curve)
+optimal_budgets = _on_silver(budgets.optimal_budgets)
+frequent_campaign_sequences = _on_silver(sequences.frequent_campaign_sequences)
+
 conversion_paths = _on_silver(paths.conversion_paths)
 conversion_path_stats = _on_silver(paths.conversion_path_stats)
 sample_conversion_paths = _on_silver(paths.sample_conversion_paths)
@@ -195,6 +204,21 @@ budget_allocation = _on_silver(attribution.budget_allocation)
 eda_summary = _on_silver(eda.eda_summary)
 
 
+def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily reach summaries, and answer every seven-day window from them."""
+    location = layer_location(spark, "daily_reach")
+    write_version(reach.daily_reach(silver(spark, data_dir)), location)
+    return reach.campaign_reach(read_layer(spark, location))
+
+
+def live_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit per conversion and campaign after streaming in all impressions."""
+    run = new_run_dir(spark, "live_attribution")
+    source = f"{data_dir.rstrip('/')}/impressions.parquet"
+    start_live_attribution(spark, source, f"{run}/facts", f"{run}/checkpoint", available_now=True).awaitTermination()
+    return live_credit(spark, f"{run}/facts")
+
+
 def user_grain_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four models over each converting user's whole journey."""
     return attribution.attributed_conversions(silver(spark, data_dir), grain="user")
