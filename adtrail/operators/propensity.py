@@ -12,13 +12,14 @@ share of the log adds at most one row for each day.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.schemas import SECONDS_PER_DAY
+from adtrail.sources.layers import new_run_dir
 
 CUT = 21 * SECONDS_PER_DAY
 #: Days of watching that count alike.
@@ -85,8 +86,11 @@ def conversion_propensity(silver: DataFrame, cut: int = CUT, penalty: float = 1e
     if positive in (0, n):
         probability = F.lit((positive + 0.5) / (n + 1))
     else:
-        model = LogisticRegression(regParam=penalty, standardization=False, maxIter=25).fit(hasher.transform(past.select("label", *categories)))
-        later = model.transform(hasher.transform(later))
+        fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=25).fit(hasher.transform(past.select("label", *categories)))
+        # Tasks get the stored model; the fitted one drags its training summary and session along.
+        path = new_run_dir(silver.sparkSession, "conversion_model")
+        fitted.save(path)
+        later = LogisticRegressionModel.load(path).transform(hasher.transform(later))
         probability = vector_to_array("probability")[1]
     within = F.greatest(F.least(probability, F.lit(1 - 1e-9)), F.lit(1e-9))
     return later.select("impression_id", "conversion", within.alias("predicted_conversion"))

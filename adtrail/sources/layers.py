@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(found)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file rather than a folder."""
+    found, files = _file_system(spark, path)
+    return files.exists(found) and files.getFileStatus(found).isFile()
+
+
 def _versions(spark: SparkSession, location: str) -> list[str]:
     """Names of all versions at ``location``, complete or not, oldest first."""
     path, files = _file_system(spark, location)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtrail.operators.cleaning import clean_impressions
 from adtrail.operators.hot_keys import touch_key
-from adtrail.sources.layers import write_layer
+from adtrail.sources.layers import is_file, write_layer
 
 
 def campaign_touches(silver: DataFrame) -> DataFrame:
@@ -29,12 +29,16 @@ def campaign_touches(silver: DataFrame) -> DataFrame:
 
 
 def start_live_attribution(spark: SparkSession, impressions_path: str, facts_path: str, checkpoint_path: str, available_now: bool = False, processing_time: str = "1 minute", max_files_per_trigger: int = 1000) -> StreamingQuery:
-    """Follow the Parquet files of bronze impressions that land at ``impressions_path``.
+    """Follow the Parquet files of bronze impressions that land in the folder ``impressions_path``.
 
-    ``available_now`` processes what has landed and stops.
+    The path may also be that of a single file. ``available_now`` processes
+    what has landed and stops.
     """
-    schema = spark.read.parquet(impressions_path).schema
-    arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(impressions_path)
+    reader = spark.readStream.schema(spark.read.parquet(impressions_path).schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_file(spark, impressions_path):  # streams read folders only
+        impressions_path, name = impressions_path.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    arriving = reader.parquet(impressions_path)
 
     def store(facts: DataFrame, batch: int) -> None:
         write_layer(facts, f"{facts_path}/attempt=a{uuid.uuid4().hex}")
