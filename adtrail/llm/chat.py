@@ -106,6 +106,14 @@ def _chain(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["conv", "stretch"]].assign(before=at[:-1], after=at[1:], ends=[i == len(rows) - 1 for i in range(len(rows))])
 
 
+def without_markers(text: str, markers: tuple[str, ...]) -> str:
+    """``text`` without any marker, also none that appears as another one is taken out."""
+    while any(marker in text for marker in markers):
+        for marker in markers:
+            text = text.replace(marker, "")
+    return text
+
+
 def _render(start: str, end: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def opened(role: int) -> str:
         return f"{start}{ROLES[role]}\n"
@@ -117,7 +125,7 @@ def _render(start: str, end: str) -> Callable[[Iterator[pd.DataFrame]], Iterator
                 before, after, ends = 0, int(stretch_costs(roles)[0].argmin()), True
             last = int(before)
             for i, (row, role, new) in enumerate(zip(rows, roles, repaired_roles(roles, last, int(after)), strict=True)):
-                text = (row[7] or "").replace(start, "").replace(end, "")
+                text = without_markers(row[7] or "", (start, end))
                 _, gap = _step(role, last, new)
                 merged = new == last
                 action = "merge" if merged else "insert" if gap else "keep" if role == new else "relabel"
