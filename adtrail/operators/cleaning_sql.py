@@ -1,24 +1,13 @@
-"""DuckDB SQL over a table ``impressions`` for the tests; ``SILVER_SQL`` states the silver rows for the others."""
+"""DuckDB SQL that states query results for the tests.
 
-SILVER_SQL = """
-    SELECT * REPLACE (
-               click <> 0 AS click, conversion <> 0 AS conversion, attribution <> 0 AS attribution,
-               if(conversion_id = '-1', NULL, conversion_id) AS conversion_id,
-               if(conversion_timestamp = -1, NULL, conversion_timestamp) AS conversion_timestamp,
-               if(click_pos = -1, NULL, click_pos) AS click_pos, if(click_nb = -1, NULL, click_nb) AS click_nb,
-               if(time_since_last_click = -1, NULL, time_since_last_click) AS time_since_last_click),
-           if(attribution = 1, cpo, NULL) AS cost_per_order_actual, cpo AS cost_per_order_predicted,
-           round_even("timestamp" / 86400, 0)::INTEGER AS day_number,
-           round_even("timestamp" % 86400 / 3600, 0)::INTEGER AS hour_of_day,
-           CASE WHEN hour_of_day < 6 OR hour_of_day > 22 OR hour_of_day IS NULL THEN 'night'
-                WHEN hour_of_day < 12 THEN 'morning' WHEN hour_of_day < 18 THEN 'afternoon' ELSE 'evening' END AS time_period
-    FROM impressions WHERE cost > 0
+Queries on silver read the silver layer as a table ``silver_layer``; others
+read ``impressions``.
 """
 
 
 def with_silver(body: str) -> str:
-    """Prefix a query with the silver rows as CTE ``silver``."""
-    return f"WITH silver AS ({SILVER_SQL})\n{body}"
+    """Prefix a query with the rows of the silver layer as CTE ``silver``."""
+    return f"WITH silver AS (FROM silver_layer)\n{body}"
 
 
 FLOOR_TIME_BUCKETS_SQL = with_silver(
