@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 
 import numpy as np
 import pytest
@@ -70,22 +72,48 @@ def _arc(version: bytes, blocks: list[tuple[int, bytes]]) -> bytes:
 
 
 def test_archives_round_trip(spark, tmp_path):
-    payloads = {7: b"a" * 100, 3: b"a" * 100, 9: b"a" * 100, 4: b"b" * 99, 5: b"b" * 99, 1: b"", 2: b"WARC/1.1\r\n\r\n\r\n\r\nx" * 20}
+    payloads = {7: b"a" * 100, 3: b"a" * 100, 9: b"a" * 100, 4: b"b" * 99, 5: b"b" * 99, 1: b"", 2: b"WARC/1.1\r\n\r\n\r\n\r\nx" * 20, 8: bytes(range(256))}
     blocks = list(payloads.items())
-    archives = spark.createDataFrame([(_arc(b"1", blocks[:3]),), (_arc(b"2", blocks[3:]),)], "content binary")
-    write_warc(arc_captures(archives, "X-Id"), str(tmp_path / "warc"))
-    found = {r["capture_id"]: r for r in read_warc(spark, str(tmp_path / "warc")).collect()}
+    archives = [("a", _arc(b"1", blocks[:3])), ("b", gzip.compress(_arc(b"2", blocks[3:]))), ("c", None), ("d", b"")]
+    write_warc(arc_captures(spark.createDataFrame(archives, "path string, content binary"), "X-Id"), str(tmp_path / "warc"))
+    found = {r["number"]: r for r in read_warc(spark, str(tmp_path / "warc")).collect()}
     assert {i: (r["payload_bytes"], r["payload_digest"]) for i, r in found.items()} == {
         i: (len(p), hashlib.sha256(p).hexdigest()) for i, p in payloads.items()}
-    assert {i: r["refers_to"] for i, r in found.items() if r["record_type"] == "revisit"} == {7: 3, 9: 3}
+    assert {i: r["refers_to_number"] for i, r in found.items() if r["record_type"] == "revisit"} == {7: 3, 9: 3}
+    assert found[7]["refers_to"] == found[3]["record_id"]
+
+
+def test_archives_with_name_lookups_and_unnumbered_captures(spark, tmp_path):
+    """A made-up crawl as crawlers write it: lookups, addresses with spaces, binary payloads, sloppy and cut headers."""
+    lookup = b"20200102030405\nx.example. 60 IN A 192.0.2.1\n" * 3
+    blocks = {
+        "dns:x.example": lookup, "dns:www.x.example": lookup,
+        "http://x.example/a b": b"HTTP/1.0 200 OK\n\n" + b"\xff\x00\r\n" * 50, "http://x.example/c": b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n" + b"\xff\x00\r\n" * 50,
+        "http://x.example/cut": b"HTTP/1.1 204 No Content\r\n", "http://x.example/old": b"<p>no header</p>",
+    }
+    archive = _arc(b"1", []) + b"".join(b"\n%s 192.0.2.1 20200102030405 text/x %d\n%s" % (u.encode(), len(b), b) for u, b in blocks.items())
+    write_warc(arc_captures(spark.createDataFrame([("x.arc", archive)], "path string, content binary")), str(tmp_path / "warc"))
+    rows = read_warc(spark, str(tmp_path / "warc")).collect()
+    found = {r["url"]: r for r in rows}
+    assert len(rows) == len(found) == len({r["record_id"] for r in rows}) == len(blocks)
+    same = sorted(found[u]["record_type"] for u in ("http://x.example/a b", "http://x.example/c"))
+    assert same == ["response", "revisit"] and found["http://x.example/cut"]["record_type"] == "response"
+    assert {found[u]["record_type"] for u in ("dns:x.example", "dns:www.x.example", "http://x.example/old")} == {"resource"}
+    assert [found[u]["payload_bytes"] for u in blocks] == [len(lookup), len(lookup), 200, 200, 0, 16]
+    assert all(r["number"] is None for r in rows)
+
+
+def test_no_archives_give_no_records(spark, tmp_path):
+    write_warc(arc_captures(spark.createDataFrame([], "path string, content binary")), str(tmp_path / "warc"))
+    assert read_warc(spark, str(tmp_path / "warc")).isEmpty()
 
 
 def test_arc_versions_and_short_blocks():
     for version in ARC_FIELDS:
-        [(fields, block)] = arc_records(_arc(version, [(1, b"x")]))
+        [(_, fields, block)] = arc_records(io.BytesIO(_arc(version, [(1, b"x")])))
         assert fields["date"] == "20200102030405" and len(block) == int(fields["length"])
     with pytest.raises(ValueError, match="shorter"):
-        list(arc_records(_arc(b"1", [(1, b"xyz")])[:-1]))
+        list(arc_records(io.BytesIO(_arc(b"1", [(1, b"xyz")])[:-1])))
 
 
 def test_chat_repair(spark, monkeypatch):
