@@ -20,10 +20,17 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that must stand word for word.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Wordings of common notices, at most 65 words each, by license: short references and full texts. Words in
-#: brackets tell a license from others with a similar notice and must stand next to each other.
+#: Wordings of common notices, at most 65 words each, by license: short references, file headers and the openings of
+#: full texts. Words in brackets tell a license from others with a similar notice and must stand next to each other.
 NOTICES = {
+    "agpl-3.0": [
+        "this program is free software you can redistribute it and or modify it under the terms of the [gnu affero general public license] as published by the free software foundation either [version 3] of the license or at your option any later version",
+        "[gnu affero general public license version 3] 19 november 2007",
+        "released under the [gnu affero general public license] version 3",
+        "released under the [gnu agpl] version 3",
+    ],
     "apache-2.0": [
+        "[apache license version 2 0] january 2004",
         "licensed under the apache license version 2 0",
         "released under the [apache license] 2 0",
         "released under the [apache 2 0] license",
@@ -44,12 +51,37 @@ NOTICES = {
         "licensed under a creative commons [attribution share alike] 4 0 international license",
         "licensed under cc [by sa] 4 0",
     ],
+    "cc0-1.0": [
+        "the person who associated a work with this deed has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law",
+        "licensed under [cc0 1 0]",
+    ],
+    "gpl-2.0": [
+        "this program is free software you can redistribute it and or modify it under the terms of the [gnu general public license] as published by the free software foundation either [version 2] of the license or at your option any later version",
+        "[gnu general public license version 2] june 1991",
+        "released under the [gnu general public license version 2]",
+    ],
     "gpl-3.0": [
-        "this work is licensed under the gnu general public license version 3",
-        "released under the [gnu general public license] version 3",
+        "this program is free software you can redistribute it and or modify it under the terms of the [gnu general public license] as published by the free software foundation either [version 3] of the license or at your option any later version",
+        "[gnu general public license version 3] 29 june 2007",
+        "this work is licensed under the [gnu general public license version 3]",
+        "released under the [gnu general public license version 3]",
         "released under the [gnu gpl] version 3",
         "released under the [gnu gpl v3]",
     ],
+    "isc": [
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+        "released under the [isc license]",
+    ],
+    "lgpl-2.1": [
+        "this library is free software you can redistribute it and or modify it under the terms of the [gnu lesser general public license] as published by the free software foundation either [version 2 1] of the license or at your option any later version",
+        "[gnu lesser general public license version 2 1] february 1999",
+        "released under the [gnu lesser general public license version 2 1]",
+    ],
+    "lgpl-3.0": [
+        "this program is free software you can redistribute it and or modify it under the terms of the [gnu lesser general public license] as published by the free software foundation either [version 3] of the license or at your option any later version",
+        "[gnu lesser general public license version 3] 29 june 2007",
+        "released under the [gnu lesser general public license version 3]",
+    ],
     "mit": [
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
         "released under the [mit license]",
@@ -58,6 +90,11 @@ NOTICES = {
         "this source code form is subject to the terms of the mozilla public license v 2 0",
         "released under the [mozilla public license] 2 0",
         "released under the [mozilla public license] version 2 0",
+        "[mozilla public license version 2 0] 1 definitions",
+    ],
+    "unlicense": [
+        "this is free and unencumbered software released into the public domain",
+        "released under the unlicense",
     ],
 }
 #: Share of a notice's word pairs that must be found, and how far apart diagonals may be to count together.
@@ -73,9 +110,10 @@ def _pairs(spark) -> DataFrame:
     for exact, known in ((True, PHRASES.items()), (False, notices)):
         for text, label in known:
             words = re.findall(WORD, text)
-            before, _, name = text.partition("[")
-            start, size = len(re.findall(WORD, before)), len(re.findall(WORD, name.partition("]")[0]))
-            needed = sum(1 << i for i in range(start, start + size - 1))
+            needed = 0
+            for name in re.finditer(r"\[.*?\]", text):
+                start, size = len(re.findall(WORD, text[: name.start()])), len(re.findall(WORD, name[0]))
+                needed |= sum(1 << i for i in range(start, start + size - 1))
             rows += [(a, b, text, label, exact, i, len(words) - 1, needed) for i, (a, b) in enumerate(zip(words, words[1:], strict=False))]
     return spark.createDataFrame(
         rows, "first string, second string, notice string, label string, exact boolean, place int, n_pairs int, needed long"

@@ -117,8 +117,10 @@ def test_every_license_wording_is_found_under_its_own_label_only(documents):
     known = [(text, label) for label, texts in NOTICES.items() for text in texts]
     known += [("Released under the MIT License.", "mit"), ("licensed under the MIT license", "mit"), ("Licensed under CC BY-NC 4.0.", "cc-by-nc"),
               ("Licensed under a CC BY-NC 4.0 license", "cc-by-nc"), ("Licensed under the BSD 3-Clause License", "bsd"),
-              ("Released under the GNU Lesser General Public License, version 3", None), ("It was released under the MIT brand", None),
-              ("Released under the new license", None)]
+              ("Released under the GNU Lesser General Public License, version 3", "lgpl-3.0"), ("It was released under the MIT brand", None),
+              ("Released under the new license", None), ("Released under the GNU General Public License, version 4", None),
+              ("You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+               "Foundation, either version 2 of the License, or (at your option) any later version.", "gpl-2.0")]
     texts = [f"Some words before. {text} And some after it." for text, _ in known]
     found = {r["doc_id"]: set(r["labels"].split(",")) & NOTICES.keys() for r in license_notices(documents(*texts)).collect()}
     assert [found[i] for i in range(len(known))] == [{label} if label else set() for _, label in known]
