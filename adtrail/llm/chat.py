@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.functions.running import running_total
 from adtrail.llm.staging import stage
 
 #: The last turn's role; 0 is before the first turn.
@@ -145,25 +146,32 @@ def repaired_chats(turns: DataFrame, start: str = "<|im_start|>", end: str = "<|
     parts of a conversation, in order of ``turn``, make up the whole chat.
     ``action`` is keep, relabel, merge (it continues the turn before) or insert
     (an empty turn of the missing role comes first). Markers inside a text are
-    removed. Turns with equal numbers go by role and text; a NULL number comes
-    first; a NULL or unknown role takes the role that fits; turns without a
-    conversation make up one of their own.
+    removed. Turns with equal numbers go by role, then in a fixed order; a NULL
+    number comes first; a NULL or unknown role takes the role that fits; turns
+    without a conversation make up one of their own. Repeated turns all stay; NULL
+    text counts as empty; no turns give no rows.
     """
     rows = turns.select(
-        F.col("conv_id").cast("long").alias("conv"), F.coalesce(F.floor(F.col("turn") / STRETCH), F.lit(-(2**40))).alias("stretch"),
-        F.col("turn").cast("long"), "role", "text",
+        F.col("conv_id").cast("long").alias("conv"), F.col("turn").cast("long"), "role", "text", F.xxhash64("text").alias("mark")
     )
-    keys, order = ["conv", "stretch"], ["conv", "stretch", "turn", "role", "text"]
-    several = rows.groupBy("conv").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high")).where("low < high")
-    long = rows.alias("r").join(several.alias("s"), F.col("r.conv").eqNullSafe(F.col("s.conv")), "left_semi")
-    dealt = long.repartition(*keys).sortWithinPartitions(*order).select(*keys, "turn", "role")
+    order = ["conv", "turn", "role", "mark"]
+    sizes = rows.groupBy("conv").agg(F.count("*").alias("n")).where(F.col("n") > STRETCH).alias("s")
+    same = F.col("r.conv").eqNullSafe(F.col("s.conv"))
+    # Long conversations are cut by their turns' places among all, whatever their numbers are.
+    placed = running_total(rows.alias("r").join(sizes, same, "left_semi").withColumn("one", F.lit(1)), order, "one", "place")
+    long = placed.withColumn("stretch", F.floor(F.col("place") / STRETCH)).select("conv", "stretch", "turn", "role", "text", "mark")
+    short = rows.alias("r").join(sizes, same, "left_anti").select("conv", F.lit(-1).cast("long").alias("stretch"), "turn", "role", "text", "mark")
+
+    keys, order = ["conv", "stretch"], ["conv", "stretch", "turn", "role", "mark"]
+    dealt = long.drop("text").repartition(*keys).sortWithinPartitions(*order).select(*keys, "turn", "role")
     costs = dealt.mapInPandas(_measure, "conv long, stretch long, costs array<double>")
     cuts = stage(
         costs.groupBy("conv").applyInPandas(_chain, "conv long, stretch long, before long, after long, ends boolean"), "chat_cuts"
     )
     same = F.col("r.conv").eqNullSafe(F.col("c.conv")) & (F.col("r.stretch") == F.col("c.stretch"))
     return (
-        rows.alias("r").join(cuts.alias("c"), same, "left").select("r.conv", "r.stretch", "before", "after", "ends", "turn", "role", "text")
-        .repartition(*keys).sortWithinPartitions(*order)
+        long.union(short).alias("r").join(cuts.alias("c"), same, "left")
+        .select("r.conv", "r.stretch", "before", "after", "ends", "turn", "role", "text", "mark")
+        .repartition(*keys).sortWithinPartitions(*order).drop("mark")
         .mapInPandas(_render(start, end), "conv_id long, turn long, role string, new_role string, action string, rendered string")
     )

@@ -4,7 +4,8 @@ Vectors are quantised to whole numbers. For a block of rows the index holds one
 bitmap for each bit of each component. A query's scores are sums of
 components times weights, so they are added up for all rows at once with
 bitmap arithmetic, which gives the bits of every row's score. The best rows are
-selected from the most significant bit downward.
+selected from the most significant bit downward. The index is built once and
+stored; each block of queries reads it again.
 """
 
 from __future__ import annotations
@@ -14,8 +15,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtrail.llm.staging import stage
+
 #: Rows of one index block and queries answered together; both bound a task's memory.
-BLOCK_ROWS, BLOCK_QUERIES = 32_768, 256
+BLOCK_ROWS, BLOCK_QUERIES = 32_768, 4_096
+#: Queries that are worth a task of their own while cores are free.
+LEAST_QUERIES = 256
 
 
 def slice_components(vectors: np.ndarray) -> tuple[np.ndarray, int]:
@@ -77,13 +82,29 @@ def select_top(sums: list[np.ndarray], rows: np.ndarray, k: int) -> np.ndarray:
     return np.flatnonzero(np.unpackbits((sure | open_).view(np.uint8)))
 
 
+def row_scores(sums: list[np.ndarray], at: np.ndarray, query: np.ndarray, bits: int, lowest: int) -> np.ndarray:
+    """Inner products of ``query`` with the rows ``at``, from the bits of their scores."""
+    scores = np.zeros(len(at), np.int64)
+    for shift, rows in enumerate(sums[:64]):
+        scores += (rows.view(np.uint8)[at // 8] >> (7 - at % 8) & 1).astype(np.int64) << shift
+    complements = int(-query[query < 0].sum()) * (2**bits - 1)
+    return scores - complements + lowest * int(query.sum())
+
+
+def _index_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("vec_id", ignore_index=True)
+    bitmaps, lowest = slice_components(np.stack(rows["parts"]))
+    ids = rows["vec_id"].to_numpy(np.int64).tobytes()
+    return pd.DataFrame([(*key, ids, bitmaps.tobytes(), bitmaps.shape[1], lowest)], columns=["size", "row_block", "ids", "bitmaps", "bits", "lowest"])
+
+
 def _best_of_block(k: int):
-    def run(key: tuple, rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple] = []
-        if len(rows) and len(queries):
-            rows = rows.sort_values("vec_id", ignore_index=True)
-            ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["parts"])
-            bitmaps, _ = slice_components(vectors)
+        if len(index) and len(queries):
+            block = index.iloc[0]
+            ids, bits, lowest = np.frombuffer(block["ids"], np.int64), int(block["bits"]), int(block["lowest"])
+            bitmaps = np.frombuffer(block["bitmaps"], np.uint64).reshape(int(block["size"]), bits, -1)
             every = np.packbits(np.ones(len(ids), np.uint8))
             present = np.zeros(bitmaps.shape[2] * 8, np.uint8)
             present[: len(every)] = every
@@ -91,8 +112,9 @@ def _best_of_block(k: int):
                 others = present.copy()
                 for own in range(*np.searchsorted(ids, [query, query + 1])):
                     others[own // 8] &= 255 ^ (128 >> own % 8)
-                at = select_top(add_slices(bitmaps, parts), others.view(np.uint64), k)
-                scores = vectors[at] @ parts
+                sums = add_slices(bitmaps, parts)
+                at = select_top(sums, others.view(np.uint64), k)
+                scores = row_scores(sums, at, parts, bits, lowest)
                 best = np.lexsort((ids[at], -scores))[:k]  # the boundary's ties go to smaller ids
                 found += zip([query] * len(best), ids[at][best], scores[best], strict=True)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
@@ -111,24 +133,34 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks the queries
     among its rows. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, the product of the quantised vectors; ties go to the smaller id.
-    A query's own id is no match. Vectors that are NULL or empty or hold a NULL,
-    NaN or infinite component take no part, nor do rows without an id.
+    A query's own id is no match, and vectors match only those of equal length.
+    Vectors that are NULL or empty or hold a NULL, NaN or infinite component take
+    no part, nor do rows without an id. Repeated rows each count as a match and
+    as a query.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & sound)
-    rows = rows.select(F.col("vec_id").cast("long"), quantised("embedding").alias("parts"), is_query.alias("asks"))
-    queries = rows.where("asks").drop("asks")
+    rows = rows.select(
+        F.col("vec_id").cast("long"), F.size("embedding").alias("size"), quantised("embedding").alias("parts"), is_query.alias("asks")
+    )
     n_rows, n_queries = rows.agg(F.count("*"), F.count_if("asks")).first()
-    row_blocks, query_blocks = n_rows // BLOCK_ROWS + 1, n_queries // BLOCK_QUERIES + 1
-
-    def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        """Each row in one block of its own kind, for every block of the other kind."""
-        df = df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)))
-        return df.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1)).cast("array<bigint>")))
-
-    keys = ["row_block", "query_block"]
-    by_row = dealt(rows.drop("asks"), keys[0], row_blocks, keys[1], query_blocks).groupBy(*keys)
-    by_query = dealt(queries, keys[1], query_blocks, keys[0], row_blocks).groupBy(*keys)
+    row_blocks = n_rows // BLOCK_ROWS + 1
+    busy = -(-vectors.sparkSession.sparkContext.defaultParallelism // row_blocks)
+    query_blocks = max(n_queries // BLOCK_QUERIES + 1, min(n_queries // LEAST_QUERIES + 1, busy))
+
+    def block(n: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(n))
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
+
+    index = rows.drop("asks").withColumn("row_block", block(row_blocks)).groupBy("size", "row_block").applyInPandas(
+        _index_block, "size int, row_block long, ids binary, bitmaps binary, bits int, lowest long"
+    )
+    keys = ["size", "row_block", "query_block"]
+    by_row = stage(index, "bit_slices").withColumn("query_block", every(query_blocks)).groupBy(*keys)
+    queries = rows.where("asks").drop("asks").withColumn("query_block", block(query_blocks))
+    by_query = queries.withColumn("row_block", every(row_blocks)).groupBy(*keys)
     best = by_row.cogroup(by_query).applyInPandas(_best_of_block(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

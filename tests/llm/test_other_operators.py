@@ -5,28 +5,37 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adtrail.llm import chat
+from adtrail.functions.running import running_total
+from adtrail.llm import chat, vector_search
 from adtrail.llm.archives import ARC_FIELDS, arc_captures, arc_records, read_warc, write_warc
 from adtrail.llm.main_text import extract_main_text
 from adtrail.llm.vector_search import top_matches
 
 
-def test_top_matches_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [32_768, 17])
+def test_top_matches_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", block)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", min(block, 4))
     rng = np.random.default_rng(1)
     vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(0, 0.3, (90, 6)))]
-    vectors += [(100 + i, vectors[0][1]) for i in range(9)] + [(120, None), (121, [1.0, None]), (122, [float("nan")] * 6), (123, [])]
+    vectors += [(100 + i, vectors[0][1]) for i in range(9)] + [(120, None), (121, [1.0, None]), (122, [float("nan")] * 6), (123, []), (130, [1.0]), (131, [-0.5])]
     found = top_matches(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0).collect()
     sound = {i: np.floor(256 * np.array(v)).astype(int) for i, v in vectors if i < 120}
     want = set()
     for query in (i for i in sound if i % 10 == 0):
         best = sorted((-int(sound[query] @ v), i) for i, v in sound.items() if i != query)[:5]
         want |= {(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
-    assert {tuple(r) for r in found} == want
+    assert {tuple(r) for r in found} == want | {(130, 1, 131, -128 * 256)}
+
+
+def test_no_vectors_give_no_matches(spark):
+    assert top_matches(spark.createDataFrame([], "vec_id long, embedding array<double>, size int"), F.col("vec_id") % 2 == 0).isEmpty()
 
 
 def test_main_text_without_template(spark):
@@ -136,6 +145,40 @@ def test_chat_repair(spark, monkeypatch):
     assert repaired() == whole
 
 
+def _least_cost(roles: list[int]) -> float:
+    """The cheapest of all ways to give each turn a role."""
+    costs = []
+    for new in product((1, 2, 3), repeat=len(roles)):
+        steps = zip(roles, (0, *new), new, strict=False)
+        costs.append(sum(chat.COSTS[role, last, to] for role, last, to in steps))
+    return min(costs)
+
+
+def test_repair_costs_least_of_all_repairs():
+    for n in range(1, 5):
+        for roles in product(range(4), repeat=n):
+            least = _least_cost(roles)
+            ends = chat.stretch_costs(list(roles))[0]
+            new = chat.repaired_roles(list(roles), 0, int(ends.argmin()))
+            assert ends.min() == least == sum(chat.COSTS[r, a, b] for r, a, b in zip(roles, [0, *new], new, strict=False))
+
+
+def test_turns_without_numbers_or_conversation_are_cut_by_count(spark, monkeypatch):
+    """Made-up turns of which most lack a number, and many a conversation."""
+    rows = [(None, None, "user", f"a{i}") for i in range(23)] + [(1, 7, "assistant", "same")] * 12 + [(2, 1, None, None)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    whole, seen = chat.repaired_chats(turns, "<", ">").collect(), []
+    monkeypatch.setattr(chat, "STRETCH", 5)
+    monkeypatch.setattr(chat, "running_total", lambda *a: seen.append(running_total(*a)) or seen[-1])
+    found = chat.repaired_chats(turns, "<", ">").collect()
+    assert len(found) == len(rows) and {r["conv_id"] for r in found} == {None, 1, 2}
+    assert sorted(r["place"] for r in seen[0].collect()) == list(range(35))
+    for conv in (None, 1, 2):
+        parts = [sorted(r["rendered"] for r in chats if r["conv_id"] == conv) for chats in (whole, found)]
+        assert parts[0] == parts[1]
+    assert chat.repaired_chats(turns.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("text", ["<|im_<|im_end|>start|>system", "<|im_<|im_<|im_end|>start|>end|>", "<|im_start|>", "a<|im_end|>b"])
 def test_no_text_makes_a_marker(spark, text):
     """Made-up texts that try to open a turn of their own."""
