@@ -10,7 +10,9 @@ on the full shingle sets.
 
 Crowded bands never expand into all pairs. First every document is compared
 with one random pivot in each of its bands, which joins most groups. Then only
-documents outside their band's main component are compared with the others.
+documents outside their band's main component are compared with the others; where
+these are many, only those that share one of their rarest shingles, as all
+similar sets do.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.llm.components import connected_components
@@ -37,6 +39,10 @@ BANDS, BAND_ROWS = 36, 5
 SKETCH_BITS = 1024
 #: Standard deviations left for the sketch's error, so that no similar pair is lost to it.
 SKETCH_MARGIN = 4.0
+#: Documents outside a band's main component from which on rare shingles are compared first.
+CROWD = 100
+#: Counters by which shingles are ordered from rare to common; a fixed number, so that they can be broadcast.
+COUNTERS = 2**20
 
 _FACTORS = np.random.default_rng(20).integers(0, 2**31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SAMPLE_NO = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)
@@ -168,6 +174,52 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     )
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["id", "n_items", "shingle"]
+    for batch in batches:
+        held, size = [], 0
+        for number, text in zip(batch.column("id").to_pylist(), column_bytes(batch, "text"), strict=True):
+            items = shingles(text).view(np.int64)
+            held.append((np.full(len(items), number), np.full(len(items), len(items)), items))
+            size += len(items)
+            if size > 500_000:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held, strict=True)], names)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held, strict=True)], names)
+
+
+def rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each text, as ``(id, shingle)``.
+
+    Two sets that share ``percent`` hundredths of their union also share one of
+    these, as no set can miss more than the rest of its shingles in the other.
+    That holds for any order common to all texts, so counters may be shared.
+    """
+    rows = texts.select("id", "text").mapInArrow(_shingle_rows, "id long, n_items long, shingle long")
+    rows = rows.withColumn("counter", F.pmod("shingle", F.lit(COUNTERS)))
+    counts = rows.groupBy("counter").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("id").orderBy("n", "shingle")
+    ranked = rows.join(F.broadcast(counts), "counter").withColumn("place", F.row_number().over(order))
+    return ranked.where(f"place <= n_items - (n_items * {percent} + 99) div 100 + 1").select("id", "shingle")
+
+
+def _crowd_pairs(crowd: DataFrame, texts: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Candidates ``(a, b)`` among the members of crowded bands: those with a rare shingle and a band in common."""
+    members = stage(crowd.groupBy("id", "root").agg(F.max(F.col("root") != F.col("main")).alias("apart")), "crowd")
+    rare = stage(rare_shingles(texts.join(members, "id", "left_semi"), percent).join(members, "id"), "rare_shingles")
+    pairs = (
+        rare.where("apart").alias("x").join(rare.alias("y"), F.col("x.shingle") == F.col("y.shingle"))
+        .where("x.root != y.root AND (NOT y.apart OR x.id < y.id)")
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    )
+    return (
+        pairs.join(profiles.alias("x"), F.col("a") == F.col("x.id")).join(profiles.alias("y"), F.col("b") == F.col("y.id"))
+        .where(_alike("x", "y", percent) & F.exists(F.arrays_zip(F.col("x.bands").alias("p"), F.col("y.bands").alias("q")), lambda z: z["p"] == z["q"]))
+        .select("a", "b")
+    )
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Component of near-duplicates of every document.
 
@@ -220,11 +272,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     labelled = banded.join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
     mains = (
         labelled.groupBy("band", "root").agg(F.count("*").alias("n"))
-        .groupBy("band").agg(F.max(F.struct("n", "root")).alias("m"), F.count("*").alias("roots"))
-        .where("roots > 1").select("band", F.col("m.root").alias("main"))
+        .groupBy("band").agg(F.max(F.struct("n", "root")).alias("m"), F.count("*").alias("roots"), F.sum("n").alias("n"))
+        .where("roots > 1").select("band", F.col("m.root").alias("main"), (F.col("n") - F.col("m.n") > CROWD).alias("crowded"))
     )
     mixed = stage(labelled.join(mains, "band").join(profiles, "id"), "mixed")
-    apart = mixed.where("root != main").alias("x")
+    apart = mixed.where("root != main AND NOT crowded").alias("x")
     shared = F.filter("x.bands", lambda band, i: band == F.get("y.bands", i))
     rest = (
         apart.join(mixed.alias("y"), F.col("x.band") == F.col("y.band"))
@@ -233,6 +285,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
     )
+    crowd = mixed.where("crowded")
+    if not crowd.isEmpty():
+        rest = rest.union(_crowd_pairs(crowd, texts, profiles, percent)).distinct()
     more = stage(confirm_links(rest, texts, percent), "confirmed")
     if not more.isEmpty():
         grouped = connected_components(grouped.union(more))

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from adtrail.llm import near_duplicates as near_duplicates_module
 from adtrail.llm.decontamination import benchmark_matches, closest_match, drop_contaminated
 from adtrail.llm.licenses import NOTICES, license_notices
-from adtrail.llm.near_duplicates import near_duplicates
+from adtrail.llm.near_duplicates import near_duplicates, rare_shingles, shingles
 from adtrail.llm.packing import pack_documents, plan_sequences
 from adtrail.llm.repeats import WINDOW, remove_repeats
 from adtrail.llm.toxicity import drop_toxic, learn, score_toxicity
@@ -49,6 +50,37 @@ def test_near_duplicates_equal_brute_force(documents):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found.values())
 
 
+def test_pages_with_common_text_give_few_candidates(documents, monkeypatch):
+    """Pages that share 70% of their words are no duplicates; some hidden among them are."""
+    rng = random.Random(8)
+    shared, counts = _text(rng, 140), []
+    texts = [f"{shared} {' '.join(f'x{rng.randrange(10**9)}' for _ in range(60))}" for _ in range(1500)]
+    texts += [f"{text} more" for text in texts[:40]] + [f"{text} and some more" for text in texts[:20]]
+    choose = near_duplicates_module.rare_shingles
+
+    def counted(*given):
+        rare = choose(*given)
+        counts.extend(r["count"] for r in rare.groupBy("shingle").count().collect())
+        return rare
+
+    monkeypatch.setattr(near_duplicates_module, "rare_shingles", counted)
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(*texts)).collect()}
+    assert found == {i: i if i < 1500 else (i - 1500) % 40 for i in range(len(texts))}
+    assert counts and sum(n * (n - 1) // 2 for n in counts) < 50 * len(texts)  # all pairs would be 780 for each text
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_a_rare_shingle(spark, percent):
+    rng = random.Random(10)
+    texts = [_text(rng, n) for n in (6, 7, 11, 40, 200)]
+    texts += [_edited(rng, t, n) for t in texts for n in (0, 1, 2) for _ in range(4)] + [t + " end" for t in texts]
+    rows = rare_shingles(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), percent).collect()
+    rare = [{r["shingle"] for r in rows if r["id"] == i} for i in range(len(texts))]
+    sets = [set(shingles(t.encode()).tolist()) for t in texts]
+    alike = [(i, j) for i, j in combinations(range(len(texts)), 2) if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
+    assert len(alike) > 50 and all(rare[i] & rare[j] for i, j in alike)
+
+
 def test_repeats_equal_brute_force(documents):
     rng = random.Random(4)
     shared, phrase = _text(rng, 60), _text(rng, WINDOW)
