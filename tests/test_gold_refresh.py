@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from adtrail.operators.bronze import HeaderError
 from adtrail.operators.bronze_sql import LOADED_BRONZE_SQL
 from adtrail.operators.cleaning import clean_impressions
 from adtrail.operators.journeys import user_journeys
@@ -87,6 +88,45 @@ def stop_after_journeys(write):
     return stopping
 
 
+def test_waiting_files_are_written_together_and_recorded_one_by_one(spark, tmp_path, monkeypatch):
+    tables, written, states = LiveTables(spark, str(tmp_path / "live")), [], []
+    write, record = LiveTables._write, refresh.write_layer
+
+    def writing(self, df, table, attempt):
+        written.append(table)
+        return write(self, df, table, attempt)
+
+    def recording(df, path, **mode):
+        if path.endswith("/applied") and states and not stopped:
+            stopped.append(True)
+            raise KeyboardInterrupt
+        record(df, path, **mode)
+        if path.endswith("/applied"):
+            assert_current(tables, bronze_of(tables.silver()))
+            states.append((tables.silver().count(), tables.journeys().count()))
+        return path
+
+    stopped = []
+    monkeypatch.setattr(LiveTables, "_write", writing)
+    monkeypatch.setattr(refresh, "write_layer", recording)
+    lines, files = tables_of(spark, landed(*FILES, FILES[1]))
+    with pytest.raises(KeyboardInterrupt):
+        refresh.refresh(tables, lines, files)
+    assert written == ["silver", "user_journeys"] and states == [(4, 3)]
+    found = refresh.refresh(tables, lines, files)
+    assert written == ["silver", "user_journeys"] * 2 and states == [(4, 3), (7, 4), (9, 5), (12, 5)]
+    counts = [tuple(r)[1:] for r in found.orderBy("batch").collect()]
+    assert counts == [(1, 4, 4, 3, 3, 3), (2, 3, 3, 2, 1, 4), (3, 2, 2, 2, 1, 5), (4, 3, 3, 2, 0, 5)]
+
+
+def test_files_before_a_wrong_header_are_applied(spark, tmp_path):
+    rows = [(p, n, "wrong" if p.startswith("landing/2") and n == 1 else line) for p, n, line in landed(*FILES, FILES[1])]
+    tables = LiveTables(spark, str(tmp_path / "live"))
+    with pytest.raises(HeaderError, match="landing/2 day.tsv"):
+        refresh.refresh(tables, *tables_of(spark, rows))
+    assert [r["file_path"] for r in tables.applied().orderBy("batch").collect()] == ["landing/0 day.tsv", "landing/1 day.tsv"]
+
+
 def test_delivered_files(spark, mid_dir, tmp_path):
     lines, files = read_table(spark, mid_dir, "log_lines"), read_table(spark, mid_dir, "log_files")
     tables = LiveTables(spark, str(tmp_path / "live"))
