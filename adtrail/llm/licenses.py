@@ -100,8 +100,6 @@ NOTICES = {
 #: Share of a notice's word pairs that must be found, and how far apart diagonals may be to count together.
 MIN_SHARE, MAX_SHIFT = 0.75, 2
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 
 def _pairs(spark) -> DataFrame:
     """Every word pair of the phrases and notices, with its place; ``needed`` has a bit for each place that must be found."""
@@ -110,7 +108,7 @@ def _pairs(spark) -> DataFrame:
     for exact, known in ((True, PHRASES.items()), (False, notices)):
         for text, label in known:
             words = re.findall(WORD, text)
-            needed = 0
+            needed = (1 << len(words) - 1) - 1 if exact else 0
             for name in re.finditer(r"\[.*?\]", text):
                 start, size = len(re.findall(WORD, text[: name.start()])), len(re.findall(WORD, name[0]))
                 needed |= sum(1 << i for i in range(start, start + size - 1))
@@ -130,45 +128,42 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and ``score`` (the largest share of a phrase or notice that was found, 0 if
     it isn't enough for a label). NULL text counts as empty.
     """
-    text = F.translate(F.coalesce(text_col, F.lit("")), _UPPER, _LOWER)
-    docs = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("text_key", F.xxhash64("text"))
-    words = docs.select("id", "text_key", F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1)).alias("words"))
-    pairs = words.select("id", "text_key", F.posexplode(F.arrays_zip("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))))).alias("at", "pair"))
-    pairs = pairs.select("id", "text_key", "at", F.col("pair.words").alias("first"), F.col("pair.1").alias("second"))
-
-    row = ["id", "text_key"]
+    # Beyond A-Z, only the Kelvin sign becomes an ASCII letter; put another letter in its place.
+    text = F.lower(F.replace(F.coalesce(text_col, F.lit("")), F.lit("\u212a"), F.lit("\u0138")))
+    words = F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1))
+    # Rows stay apart by their number even where ids repeat.
+    docs = docs.select(F.col(id_col).alias("id"), words.alias("words")).withColumn("row", F.monotonically_increasing_id())
+    pairs = F.arrays_zip("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))))
+    pairs = docs.select("row", "id", F.posexplode_outer(pairs).alias("at", "pair"))
+    pairs = pairs.select("row", "id", "at", F.col("pair.words").alias("first"), F.col("pair.1").alias("second"))
+    # The last word has no second one. Its place tells the number of words, and every text keeps this row.
+    n_words = F.when(F.col("second").isNull(), F.coalesce(F.col("at") + 1, F.lit(0))).cast("long")
+    notice = ["notice", "label", "exact", "n_pairs", "needed"]
     votes = (
-        pairs.join(F.broadcast(_pairs(docs.sparkSession)), ["first", "second"])  # a fixed table of some hundred rows
-        .groupBy(*row, "notice", "label", "exact", "n_pairs", "needed", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("found"))
+        pairs.join(F.broadcast(_pairs(docs.sparkSession)), ["first", "second"], "left")  # a fixed table of some hundred rows
+        .where("notice IS NOT NULL OR second IS NULL")
+        .groupBy("row", "id", *notice, (F.col("at") - F.col("place")).alias("diagonal"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("found"), F.max(n_words).alias("n_words"))
     )
-    phrases = votes.where("exact AND bit_count(found) = n_pairs").select(*row, "label", "exact", "diagonal", F.lit(1.0).alias("share"))
-
-    order = Window.partitionBy(*row, "notice").orderBy("diagonal")
-    starts = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > MAX_SHIFT, F.lit(True))
-    notices = (
-        votes.where("NOT exact").withColumn("starts", starts.cast("int"))
+    order = Window.partitionBy("row", "notice").orderBy("diagonal")
+    shift = F.when(F.col("exact"), 0).otherwise(MAX_SHIFT)
+    starts = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > shift, F.lit(True))
+    share = F.bit_count("found") / F.col("n_pairs")
+    spans = (
+        votes.withColumn("starts", starts.cast("int"))
         .withColumn("span", F.sum("starts").over(order))
-        .groupBy(*row, "notice", "label", "exact", "n_pairs", "needed", "span")
-        .agg(F.min("diagonal").alias("diagonal"), F.bit_or("found").alias("found"))
-        .where("found & needed = needed")
-        .select(*row, "label", "exact", "diagonal", (F.bit_count("found") / F.col("n_pairs")).alias("share"))
-        .where(F.col("share") >= MIN_SHARE)
+        .groupBy("row", "id", *notice, "span")
+        .agg(F.min("diagonal").alias("diagonal"), F.bit_or("found").alias("found"), F.max("n_words").alias("n_words"))
+        .withColumn("share", F.when(F.expr("found & needed = needed") & (share >= MIN_SHARE), share))
     )
 
-    def joined(label: Column | str) -> Column:
+    def joined(label: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(label)), ",")
 
-    base = F.when(F.col("exact"), F.col("diagonal")).cast("long")
-    found = phrases.union(notices).groupBy(*row).agg(
-        F.count(base).alias("n_base"), F.min(base).alias("first_word"), F.max(base).alias("last_word"),
-        joined(F.when(F.col("exact"), F.col("label"))).alias("base_labels"), joined("label").alias("labels"),
-        F.max("share").alias("score"),
-    )
-    same = F.col("d.id").eqNullSafe(F.col("f.id")) & (F.col("d.text_key") == F.col("f.text_key"))
-    sizes = docs.select(*row, F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
-    return sizes.alias("d").join(found.alias("f"), same, "left").select(
-        F.col("d.id").alias(id_col), "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
-        F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
-        F.coalesce("score", F.lit(0.0)).alias("score"),
-    )
+    is_found = F.col("share").isNotNull()
+    label, base = F.when(is_found, F.col("label")), F.when(is_found & F.col("exact"), F.col("diagonal")).cast("long")
+    return spans.groupBy("row", "id").agg(
+        F.max("n_words").alias("n_words"), F.count(base).alias("n_base"), F.min(base).alias("first_word"), F.max(base).alias("last_word"),
+        joined(F.when(F.col("exact"), label)).alias("base_labels"), joined(label).alias("labels"),
+        F.coalesce(F.max("share"), F.lit(0.0)).alias("score"),
+    ).select(F.col("id").alias(id_col), "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")

@@ -217,3 +217,11 @@ def test_repeats_tell_texts_of_one_id_apart(spark):
     shared, one, two = _text(rng, 40), _text(rng, 7), _text(rng, 30)
     docs = spark.createDataFrame([(0, shared), (1, f"{one} {shared}"), (1, f"{two} {shared}")], "doc_id long, text string")
     assert sorted(r["text"] for r in remove_repeats(docs).collect()) == sorted([shared, one, two])
+
+
+def test_license_scan_reads_each_text_once(documents):
+    # Made-up texts; the Kelvin sign isn't the letter K, however it is lower-cased.
+    found = license_notices(documents("Released under the ISC LICENSE.", "", None, "one", "CC BY", "ʞ BSD LicenseK cc byK"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
+    rows = [(r["n_words"], r["n_base"], r["labels"]) for r in found.orderBy("doc_id").collect()]
+    assert rows == [(5, 0, "isc"), (0, 0, ""), (0, 0, ""), (1, 0, ""), (2, 1, "cc-by"), (5, 0, "")]
