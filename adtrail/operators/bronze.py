@@ -155,7 +155,8 @@ def assign_impression_ids(
     offsets = running_total(blocks, ["file_path", "_block"], "_n", "_offset").drop("_n")
     in_block = Window.partitionBy("file_path", "_block").orderBy("line_no")
     numbered = keyed.withColumn("_pos", F.row_number().over(in_block))
-    return numbered.join(offsets, ["file_path", "_block"]).withColumn(
+    # Both sides merge block by block; a broadcast could send a small file's lines through the driver.
+    return numbered.join(offsets.hint("merge"), ["file_path", "_block"]).withColumn(
         "impression_id", (F.col("_offset") + F.col("_pos")).cast("long")
     ).drop("_block", "_pos", "_offset")
 
