@@ -7,11 +7,16 @@ a filtered scan: no shuffle, so silver costs a single pass over bronze.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from adtrail.operators.hot_keys import DEFAULT_HOT_ROWS, find_hot_keys
 from adtrail.schemas import (
     RAW_COLUMNS,
+    RAW_FIELDS,
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
     SILVER_COLUMNS,
@@ -20,6 +25,10 @@ from adtrail.schemas import (
 # Columns where -1 means "missing" in the raw log.
 SENTINEL_COLUMNS = ["conversion_timestamp", "click_pos", "click_nb", "time_since_last_click"]
 FLAG_COLUMNS = ["click", "conversion", "attribution"]
+# Different rows that one task keeps while it looks for copies (about half a kilobyte each).
+DEFAULT_TASK_ROWS = 250_000
+# Raw columns that place a row. Grouping changes doubles (-0.0 is 0.0), so dealing by them would need a second shuffle.
+DEALT_BY = [name for name, kind in RAW_FIELDS if not isinstance(kind, DoubleType)]
 
 
 def filter_paid(df: DataFrame) -> DataFrame:
@@ -27,23 +36,41 @@ def filter_paid(df: DataFrame) -> DataFrame:
     return df.where(F.col("cost") > 0)
 
 
-def deduplicate(df: DataFrame, ignore_id: bool = True) -> DataFrame:
+def deduplicate(
+    df: DataFrame, ignore_id: bool = True, task_rows: int = DEFAULT_TASK_ROWS, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
     """Collapse repeated impressions.
 
     ``ignore_id=True`` (the default): rows equal in all 22 raw columns
     collapse to the one with the lowest ``impression_id``; NULL equals NULL
-    and text compares exactly. The group aggregate combines map-side, so
-    even a group of copies holding a large share of the log is reduced
-    before the shuffle. ``ignore_id=False`` is a whole-row distinct, which
-    removes nothing while ids are unique.
+    and text compares exactly. ``ignore_id=False`` is a whole-row distinct,
+    which removes nothing while ids are unique.
+
+    Most rows have no copy, and a task keeps all different rows it has seen. So
+    rows are counted first and dealt to tasks of about ``task_rows`` each.
+    Rows with more than ``hot_rows`` likely copies are combined before they are
+    dealt, so that even a group holding a large share of the log stays small.
     """
     if not ignore_id:
         return df.distinct()
-    return (
-        df.groupBy(*RAW_COLUMNS)
-        .agg(F.min("impression_id").alias("impression_id"))
-        .select("impression_id", *RAW_COLUMNS)
-    )
+    n = df.count()
+    if n <= task_rows:
+        return _lowest_ids(df)
+    hot = None
+    if n > hot_rows:
+        keyed = df.withColumn("_copies", F.xxhash64(*DEALT_BY))
+        hot = find_hot_keys(keyed, "_copies", hot_rows)
+    if hot is None:
+        return _lowest_ids(df.repartition(ceil(n / task_rows), *DEALT_BY))
+    hot = hot.select("_copies")
+    others = keyed.join(hot, "_copies", "left_anti").repartition(ceil(n / task_rows), *DEALT_BY)
+    return _lowest_ids(others).unionByName(_lowest_ids(keyed.join(hot, "_copies", "left_semi")))
+
+
+def _lowest_ids(df: DataFrame) -> DataFrame:
+    """One row for each group of copies, with its lowest ``impression_id``."""
+    lowest = df.groupBy(*RAW_COLUMNS).agg(F.min("impression_id").alias("impression_id"))
+    return lowest.select("impression_id", *RAW_COLUMNS)
 
 
 def day_hour(bucketing: str = "round") -> tuple[Column, Column]:

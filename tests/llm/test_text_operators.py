@@ -220,8 +220,12 @@ def test_repeats_tell_texts_of_one_id_apart(spark):
 
 
 def test_license_scan_reads_each_text_once(documents):
-    # Made-up texts; the Kelvin sign isn't the letter K, however it is lower-cased.
-    found = license_notices(documents("Released under the ISC LICENSE.", "", None, "one", "CC BY", "ʞ BSD LicenseK cc byK"))
+    # Made-up texts; the Kelvin sign (U+212A) isn't the letter K, however it is lower-cased.
+    work = "This wor{} is licensed under the GNU General Public License version 3"
+    texts = ["Released under the ISC LICENSE.", "", None, "one", "CC BY", work.format("K"), work.format("\u212a")]
+    found = license_notices(documents(*texts))
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
     rows = [(r["n_words"], r["n_base"], r["labels"]) for r in found.orderBy("doc_id").collect()]
-    assert rows == [(5, 0, "isc"), (0, 0, ""), (0, 0, ""), (1, 0, ""), (2, 1, "cc-by"), (5, 0, "")]
+    assert rows[:5] == [(5, 0, "isc"), (0, 0, ""), (0, 0, ""), (1, 0, ""), (2, 1, "cc-by")]
+    assert [r[:2] for r in rows[5:]] == [(12, 1)] * 2
+    assert found.where("doc_id = 5").first()["score"] == found.where("doc_id = 6").first()["score"] == 1
